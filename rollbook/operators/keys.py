@@ -5,13 +5,18 @@ Feeds are full of such keys: placeholder names, shared mailboxes, one very large
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.01
-_COUNTERS = 2000
+MAX_HOT_KEYS = 200
+
+_SAMPLE_BYTES = 1 << 20
+_MIN_SAMPLE_FRACTION = 0.01
+_SALTS_PER_PARTITION = 16
 _SALT = "_salt"
 
 
@@ -39,39 +44,55 @@ def key_values(rows: DataFrame, keys: Sequence[str], *carried: Column | str) ->
     return rows.select(*carried, F.inline(pairs)).where(F.col("key_value").isNotNull())
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a table with one row per key, without sending a hot key to a single task.
 
-    If either side is within Spark's broadcast threshold, this is a plain join. Otherwise one pass
-    over the keys finds those that hold over ``HOT_SHARE`` of the rows. Their rows are spread over all
-    shuffle partitions by a hash of the whole row, and only their entries in ``per_key`` are repeated.
+    If either side is within Spark's broadcast threshold, this is a plain join. Otherwise the keys that
+    would swell a shuffle partition are salted: their rows are spread by a hash of the whole row, and
+    only their entries in ``per_key`` are repeated. The hot keys are found in a sample of ``rows``, or in
+    ``counts``, each key's ``count`` of rows, where that is at hand. Which are found never affects the result.
     """
-    if _is_small(per_key) or _is_small(rows):
+    if is_small(per_key) or is_small(rows):
         return rows.join(per_key, list(keys), how)
     key_hash = F.xxhash64(*keys)
-    hot = _frequent_values(rows, key_hash)
-    if not hot:
+    salts = _salts_of_hot_keys(_sampled(rows) if counts is None else counts, key_hash)
+    if not salts:
         return rows.join(per_key, list(keys), how)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(key_hash.isin(hot), 4 * ways).otherwise(1)
-    spread = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), copies))
-    repeated = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+    by_hash = F.create_map(*map(F.lit, chain.from_iterable(salts.items())))
+    salt_count = F.when(key_hash.isin(*salts), by_hash[key_hash]).otherwise(1)
+    spread = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salt_count))
+    repeated = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def top_items(value: Column, count: int, counters: int) -> Column:
-    """Aggregate: the ``count`` most frequent values, as ``item`` and ``count``, from a mergeable sketch."""
-    return F.call_function("approx_top_k", value, F.lit(count), F.lit(counters))
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a DataFrame's size, which errs on the large side after filters and joins."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
-    total, top = rows.agg(F.count("*"), top_items(value, int(1 / HOT_SHARE), _COUNTERS)).first()
-    return [item for item, count in top if count > max(1, HOT_SHARE * total)]
+def _sampled(rows: DataFrame) -> DataFrame:
+    fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / (estimated_bytes(rows) + 1)))
+    return rows.sample(fraction, seed=0).withColumn("count", F.lit(1))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+def _salts_of_hot_keys(counts: DataFrame, key_hash: Column) -> dict[int, int]:
+    """By key hash, the number of salts for each key that fills over a quarter of an average partition."""
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sums = counts.select(key_hash.alias("key"), "count").rollup("key").agg(F.sum("count").alias("rows"))
+    largest = dict(sums.orderBy(F.desc("rows"), "key").take(MAX_HOT_KEYS + 1))
+    per_partition = largest.pop(None, 0) / partitions
+    return {
+        key: math.ceil(_SALTS_PER_PARTITION * rows / per_partition)
+        for key, rows in largest.items()
+        if rows > max(1, per_partition / 4)
+    }
 
 
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:

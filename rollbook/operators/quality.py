@@ -65,7 +65,8 @@ def quality_report(batch: DataFrame, batch_name: str, target: DataFrame, spec: T
     rules = spec.only(batch.columns)
     row_checks = {f"{name}_not_null": F.isnull(name) for name in rules.required}
     row_checks |= {f"{name}_length": exceeds(name, limit) for name, limit in rules.limits.items()}
-    row_totals = batch.agg(F.count("*").alias("rows"), *(F.count_if(bad).alias(name) for name, bad in row_checks.items()))
+    failures = [F.count_if(fails).alias(name) for name, fails in row_checks.items()]
+    row_totals = batch.agg(F.count("*").alias("rows"), *failures)
 
     # Of the rows that share a value, the first passes unless the target holds the value too.
     refused = F.col("batch_rows") - F.isnull("existing_id").cast("int")

@@ -52,7 +52,7 @@ def overwriting(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 
 
 def update_with_touch(target: DataFrame, changes: DataFrame, key: str, touched_at: datetime | str) -> DataFrame:
-    """Apply one row of changes per ``key``, and reset ``updated_at`` on every row that has one.
+    """The target's rows that have a row of ``changes``, changed and with ``updated_at`` reset, ready to merge.
 
     A column of ``changes`` that the target also has holds a struct with the new ``value``, which may be
     null, or is itself null to leave the target alone. ``touched_at`` is a time or a column of ``changes``.
@@ -65,9 +65,8 @@ def update_with_touch(target: DataFrame, changes: DataFrame, key: str, touched_a
         for name in others
         if name in target.columns
     }
-    updates["updated_at"] = F.when(change.isNotNull(), moment).otherwise(F.col("updated_at"))
-    joined = target.join(changes.select(key, F.struct(*others).alias("_change")), key, "left")
-    return joined.withColumns(updates).select(*target.columns)
+    touched = target.join(changes.select(key, F.struct(*others).alias("_change")), key)
+    return touched.withColumns(updates | {"updated_at": moment}).select(*target.columns)
 
 
 def requests_left_aside(users: DataFrame, requests: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def requests_left_aside(users: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def audit_requests(users: DataFrame, requests: DataFrame) -> DataFrame:
-    """Judge each request alone against the stored users: its ``deliveries`` and its ``verdict``."""
+    """Check each request alone against the stored users: its ``deliveries`` and its ``verdict``."""
     once = requests.groupBy("change_id", "user_id", "column_name", "new_value").agg(F.count("*").alias("deliveries"))
     sets_email = F.col("column_name") == "email"
     emails = key_set(users.select(F.col("email").alias("_email")), "_email", "_held")

@@ -64,9 +64,10 @@ def upsert_users(store: Store, people: DataFrame, run_ts: datetime) -> None:
 
     changes = updates.overwriting(kept, "username", CONTACT_COLUMNS)
     updated = updates.update_with_touch(stored, changes, "username", run_ts)
-    new = assign_ids(kept.join(stored.select("username").distinct(), "username", "left_anti"), users.last_id(), ["row_id"])
-    total = users.replace(updated.unionByName(apply_defaults(new, USERS, run_ts)), label)
-    log.info("%s: users now has %d rows; quarantined %d", label, total, quarantined)
+    unknown = kept.join(stored.select("username").distinct(), "username", "left_anti")
+    new = assign_ids(unknown, users.last_id(), ["row_id"])
+    merged = users.merge(updated.unionByName(apply_defaults(new, USERS, run_ts)), label)
+    log.info("%s: updated or inserted %d users, quarantined %d rows", label, merged, quarantined)
 
 
 def apply_updates(store: Store, requests: DataFrame, run_ts: datetime) -> None:
@@ -74,8 +75,8 @@ def apply_updates(store: Store, requests: DataFrame, run_ts: datetime) -> None:
     users, label = store(USERS), f"update/{run_ts:{STAMP_FORMAT}}"
     stored = users.read()
     left_aside = store(REQUESTS_LEFT_ASIDE).append(updates.requests_left_aside(stored, requests), label)
-    users.replace(updates.update_with_touch(stored, updates.latest_changes(requests), "id", run_ts), label)
-    log.info("%s: left %d requests aside", label, left_aside)
+    updated = users.merge(updates.update_with_touch(stored, updates.latest_changes(requests), "id", run_ts), label)
+    log.info("%s: updated %d users, left %d requests aside", label, updated, left_aside)
 
 
 def record_history(store: Store, requests: DataFrame) -> int:

@@ -105,12 +105,12 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long the values of each loaded column get, to judge the limits of users."""
+    """How long the values of each loaded column get, beside the limits of users."""
     batch = with_username(read_table(spark, data_dir, "people_raw"))
     return estimates.length_quantiles(batch, USERS.only(batch.columns).limits)
 
 
-LENGTH_QUANTILES_SQL = f"""
+APPROX_LENGTH_QUANTILES_SQL = f"""
 WITH ranked AS (
     SELECT column_name, length(rtrim(v, ' '))::INT AS size, count(*) OVER (PARTITION BY column_name) AS n,
            row_number() OVER (PARTITION BY column_name ORDER BY size) AS place

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.values import stored_length
-from rollbook.operators.keys import top_items
 from rollbook.sources.literal import seed_rows
 
+# Each task's sketch is merged in one of this many groups first, so that no task has to merge them all.
+_MERGE_GROUPS = 256
+
 
 def distinct_keys_by_day(batch: DataFrame, keys: Sequence[str], precision: int = 14) -> DataFrame:
     """Estimated distinct values of each key on each delivery day and up to it.
@@ -39,14 +41,16 @@ def hot_keys(batch: DataFrame, keys: Sequence[str], share: float = 0.003) -> Dat
     A frequent-items sketch with n counters is off by at most 3.5/n of the rows; n is chosen to keep that
     within a tenth of ``share``.
     """
-    counters = math.ceil(35 / share)
-    tops = [
-        F.struct(F.lit(key).alias("key_name"), top_items(F.col(key), math.ceil(2 / share), counters).alias("top"))
-        for key in keys
-    ]
+    counters, reported = F.lit(math.ceil(35 / share)), F.lit(math.ceil(2 / share))
+    sketches = [F.call_function("approx_top_k_accumulate", F.col(key), counters).alias(key) for key in keys]
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    top = F.call_function("approx_top_k_estimate", merged, reported)
     return (
-        batch.agg(F.count("*").alias("total_rows"), F.array(*tops).alias("tops"))
-        .select("total_rows", F.inline("tops"))
+        batch.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(keys), "key_name", "sketch")
+        .groupBy("key_name")
+        .agg(F.sum("rows").alias("total_rows"), top.alias("top"))
         .select("key_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
         .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= share * F.col("total_rows")))
     )

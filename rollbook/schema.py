@@ -39,11 +39,12 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, purpose and columns."""
+    """A table's name, purpose and columns. ``natural_key`` identifies a row where there is no id."""
 
     name: str
     comment: str
     fields: tuple[Field, ...]
+    natural_key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -57,6 +58,10 @@ class TableSpec:
     def id_column(self) -> str | None:
         return next((field.name for field in self.fields if field.serial), None)
 
+    @property
+    def primary_key(self) -> list[str]:
+        return [self.id_column] if self.id_column else list(self.natural_key)
+
     @property
     def required(self) -> list[str]:
         return [field.name for field in self.fields if field.required]
@@ -87,7 +92,7 @@ class TableSpec:
             "name": self.name,
             "comment": self.comment,
             "columns": {field.name: field.type.simpleString() for field in self.fields},
-            "primary_key": self.id_column,
+            "primary_key": self.primary_key,
             "required": self.required,
             "unique_keys": self.unique_keys,
             "limits": self.limits,
@@ -170,10 +175,10 @@ QUARANTINE = TableSpec(
     "quarantine",
     "Input rows that a load did not store, with the batch they came in and the reason",
     (
-        Field("batch", required=True),
+        Field("batch", required=True, max_length=400),
         Field("file_name"),
         Field("row_id", BIGINT),
         *text_fields(*PERSON_COLUMNS, "username"),
-        Field("outcome", required=True),
+        Field("outcome", required=True, max_length=50),
     ),
 )

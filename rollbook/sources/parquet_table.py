@@ -19,15 +19,23 @@ from rollbook.errors import ConcurrentWriteError
 from rollbook.schema import TableSpec
 from rollbook.sources import files
 from rollbook.sources.literal import seed_rows
-from rollbook.sources.table import Table
+from rollbook.sources.table import Table, WriteMode
+
+# Merged rows are kept beside the table while their keys are few enough to broadcast to its readers.
+PATCH_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``folders`` maps a batch or partition name to where its files lie."""
+    """One state of a table.
+
+    ``folders`` maps a batch or partition name to where its files lie. ``patch`` is a folder of rows that
+    stand in for those with the same primary key, which spares a small update the rewrite of a large table.
+    """
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
+    patch: str | None = None
     labels: dict[str, int] = field(default_factory=dict)
     last_id: int | None = None
 
@@ -68,15 +76,15 @@ class ParquetTable(Table):
         return self
 
     def read(self) -> DataFrame:
-        return self.read_partitions(self._version.folders)
+        rows = self._read_folders(self._version.folders.values())
+        if self._version.patch is None:
+            return rows
+        patch, key = self._read_folders([self._version.patch]), self.spec.primary_key
+        return patch.unionByName(rows.join(F.broadcast(patch.select(*key)), key, "left_anti"))
 
     def read_partitions(self, values: Iterable[str]) -> DataFrame:
-        """The rows stored under the given partition values. No other folder is even listed."""
-        stored = self._version.folders
-        paths = [files.escape_glob(self._resolve(stored[value])) for value in values if value in stored]
-        if not paths:
-            return seed_rows(self.spark, [], self.spec.schema)
-        return self.spark.read.schema(self.spec.schema).parquet(*paths)
+        """The rows that :meth:`replace_partitions` stored under these values. No other folder is even listed."""
+        return self._read_folders(self._version.folders[value] for value in values)
 
     def last_id(self) -> int:
         """The largest id ever stored. It is kept with the version, so a purged id is not given out again."""
@@ -102,25 +110,54 @@ class ParquetTable(Table):
 
     def unused_folders(self) -> list[str]:
         """Folders of failed or superseded writes, for the storage's own clean-up to expire."""
-        in_use = [f"{self._resolve(folder)}/" for folder in self._version.folders.values()]
+        current = filter(None, (*self._version.folders.values(), self._version.patch))
+        in_use = [f"{self._resolve(folder)}/" for folder in current]
         written = files.list_entries(self.spark, f"{self.path}/data")
         return [entry.path for entry in written if not any(path.startswith(f"{entry.path}/") for path in in_use)]
 
-    def _write(self, rows: DataFrame, label: str | None, keep_stored: bool) -> int:
-        folder = self._new_folder()
+    def _write(self, rows: DataFrame, label: str | None, mode: WriteMode) -> int:
+        folder, count, last_id = self._write_folder(rows)
+        if mode is WriteMode.REPLACE:
+            version = Version(folders={folder: folder})
+        elif not count:
+            version = self._version
+        elif mode is WriteMode.APPEND:
+            version = replace(self._version, folders=self._version.folders | {folder: folder})
+        else:
+            version = self._merged(folder, count)
+        labels = self._version.labels | ({label: count} if label else {})
+        self._publish(replace(version, labels=labels, last_id=last_id))
+        return count
+
+    def _merged(self, patch: str, count: int) -> Version:
+        """The version with ``patch`` laid over the old patch, and over the table too once it is too large."""
+
+        def laid_over(folders: Iterable[str]) -> DataFrame:
+            changed = self._read_folders([patch])
+            return changed.unionByName(self._read_folders(folders).join(changed, self.spec.primary_key, "left_anti"))
+
+        if self._version.patch:
+            patch, count, _ = self._write_folder(laid_over([self._version.patch]))
+        if count <= PATCH_ROWS:
+            return replace(self._version, patch=patch)
+        folder, _, _ = self._write_folder(laid_over(self._version.folders.values()))
+        return Version(folders={folder: folder})
+
+    def _write_folder(self, rows: DataFrame) -> tuple[str, int, int | None]:
+        """Write to a new folder. Returns it, its row count, and the table's last id once it is published."""
+        folder, observation = self._new_folder(), Observation()
         measures = [F.count("*").alias("rows")]
         if self.spec.id_column:
             measures.append(F.greatest(F.max(self.spec.id_column), F.lit(self.last_id())).alias("last_id"))
-        observation = Observation()
         rows.observe(observation, *measures).write.parquet(self._resolve(folder))
         measured = observation.get
+        return folder, measured["rows"], measured.get("last_id")
 
-        folders = dict(self._version.folders) if keep_stored else {}
-        if measured["rows"]:
-            folders[folder] = folder
-        labels = self._version.labels | ({label: measured["rows"]} if label else {})
-        self._publish(Version(folders=folders, labels=labels, last_id=measured.get("last_id")))
-        return measured["rows"]
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        paths = [files.escape_glob(self._resolve(folder)) for folder in folders]
+        if not paths:
+            return seed_rows(self.spark, [], self.spec.schema)
+        return self.spark.read.schema(self.spec.schema).parquet(*paths)
 
     def _publish(self, version: Version) -> None:
         version = replace(version, number=self._version.number + 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,14 @@ from pyspark.sql import functions as F
 from rollbook.schema import TableSpec
 
 
+class WriteMode(Enum):
+    APPEND = auto()
+    MERGE = auto()
+    REPLACE = auto()
+
+
 class Table(ABC):
-    """A table whose writes are all or nothing.
+    """A table whose writes are all or nothing. They match columns by name and may derive from the table itself.
 
     A write may carry a ``label``, which is stored in the same step as its rows. A second write with
     that label does nothing and reports the first one's count, so a job can be restarted or a stream
@@ -40,20 +47,26 @@ class Table(ABC):
         """How many rows the write with this label stored; None if there was no such write."""
 
     @abstractmethod
-    def _write(self, rows: DataFrame, label: str | None, keep_stored: bool) -> int:
+    def _write(self, rows: DataFrame, label: str | None, mode: WriteMode) -> int:
         """Store ``rows`` in one step, creating the table if need be, and return their count."""
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
-        """Add ``rows``, matching columns by name, and return their count."""
-        return self._write_once(rows, label, keep_stored=True)
+        """Add ``rows`` and return their count."""
+        return self._write_once(rows, label, WriteMode.APPEND)
+
+    def merge(self, rows: DataFrame, label: str | None = None) -> int:
+        """Put each row in place of the stored one with its primary key, or add it. Returns their count."""
+        if not self.spec.primary_key:
+            raise ValueError(f"{self.spec.name} has no key to merge by")
+        return self._write_once(rows, label, WriteMode.MERGE)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
-        """Make ``rows``, which may derive from this table, its only rows, and return their count."""
-        return self._write_once(rows, label, keep_stored=False)
+        """Make ``rows`` the table's only rows, and return their count."""
+        return self._write_once(rows, label, WriteMode.REPLACE)
 
-    def _write_once(self, rows: DataFrame, label: str | None, keep_stored: bool) -> int:
+    def _write_once(self, rows: DataFrame, label: str | None, mode: WriteMode) -> int:
         written = self.rows_written(label) if label else None
-        return self._write(self._conform(rows), label, keep_stored) if written is None else written
+        return self._write(self._conform(rows), label, mode) if written is None else written
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.type.simpleString()) for field in self.spec.fields))

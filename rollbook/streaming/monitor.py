@@ -13,19 +13,20 @@ from rollbook.sources.table import Table
 from rollbook.streaming.runner import drain_aggregate
 
 DEADLINE = timedelta(hours=1)
-RUN = ["dag_id", "execution_date"]
+RUN = ("dag_id", "execution_date")
 
 RUN_STATES = TableSpec(
     "run_states",
     "Each run of a daily load: open, finished on time or finished late",
     (
-        Field("dag_id"),
+        Field("dag_id", max_length=100),
         Field("execution_date", TIME),
         Field("last_logged_at", TIME),
         Field("failed_attempts", BIGINT),
         Field("finished_at", TIME),
         Field("run_state"),
     ),
+    natural_key=RUN,
 )
 
 
@@ -46,8 +47,4 @@ def run_states(metrics: DataFrame, deadline: timedelta = DEADLINE) -> DataFrame:
 
 def monitor_runs(metrics: DataFrame, table: Table, checkpoint_dir: str, deadline: timedelta = DEADLINE) -> None:
     """Keep ``table`` equal to :func:`run_states` of all rows so far, however late they are logged."""
-
-    def merge(changed: DataFrame, label: str) -> None:
-        table.replace(table.read().join(changed, RUN, "left_anti").unionByName(changed), label)
-
-    drain_aggregate(run_states(metrics, deadline), merge, checkpoint_dir, "update")
+    drain_aggregate(run_states(metrics, deadline), table.merge, checkpoint_dir, "update")

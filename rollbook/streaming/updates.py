@@ -17,6 +17,6 @@ def keep_users_current(requests: DataFrame, users: Table, checkpoint_dir: str) -
     """
 
     def merge(changes: DataFrame, label: str) -> None:
-        users.replace(update_with_touch(users.read(), changes, "id", touched_at="received_at"), label)
+        users.merge(update_with_touch(users.read(), changes, "id", touched_at="received_at"), label)
 
     drain_aggregate(latest_changes(requests), merge, checkpoint_dir, "update")
