@@ -13,17 +13,25 @@ from pyspark.sql import functions as F
 from rollbook.functions.csv_fields import field_value, header_names, is_blank, is_broken, split_fields, without_mark
 from rollbook.operators.keys import lookup
 from rollbook.schema import CONTACT_COLUMNS
+from rollbook.scratch import materialize
 
 BROKEN_QUOTES = "broken_quotes"
 
+# The types that a column can be inferred as, narrowest first. One that fits none is a string.
+INFERRED_TYPES = ("int", "bigint", "double", "date", "boolean")
+
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``header_no``, ``header`` and the number of ``data_lines`` after it."""
-    return lines.groupBy("file_name").agg(
+    """One row per file: ``header_no``, ``header`` and the number of ``data_lines`` after it.
+
+    The result is written out. That shows how small it is, so the lines need no shuffle to meet it.
+    """
+    headers = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_no"),
         F.min_by("line_text", "line_no").alias("header"),
         (F.count("*") - 1).alias("data_lines"),
     )
+    return materialize(headers, "headers")
 
 
 def missing_columns(needed: Sequence[str] = CONTACT_COLUMNS) -> Column:
@@ -84,11 +92,11 @@ def infer_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .select("file_name", "pos", field_value(F.col("col")).alias("value"))
         .where(F.col("value").isNotNull())
     )
-    fits = _type_tests(F.col("value"))
     evidence = cells.groupBy("file_name", "pos").agg(
-        F.count("*").alias("value_count"), *(F.bool_and(test).alias(f"is_{name}") for name, test in fits.items())
+        F.count("*").alias("value_count"), F.bit_and(_fitting_types(F.col("value"))).alias("fitting")
     )
-    inferred = F.coalesce(*(F.when(F.col(f"is_{name}"), name) for name in fits), F.lit("string"))
+    fitting = [F.when(F.col("fitting").bitwiseAND(_flags(name)) != 0, name) for name in INFERRED_TYPES]
+    inferred = F.coalesce(*fitting, F.lit("string"))
     return (
         headers.select("file_name", F.posexplode(names).alias("pos", "column_name"))
         .join(evidence, ["file_name", "pos"], "left")
@@ -102,16 +110,26 @@ def infer_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def _type_tests(value: Column) -> dict[str, Column]:
-    """Whether a value fits each type, narrowest first. The patterns keep out what a cast would forgive."""
-    integer = value.rlike(r"\A[+-]?[0-9]+\z")
-    return {
-        "int": integer & value.try_cast("int").isNotNull(),
-        "bigint": integer & value.try_cast("bigint").isNotNull(),
-        "double": value.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z"),
-        "date": value.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & value.try_cast("date").isNotNull(),
-        "boolean": value.rlike(r"(?i)\A(true|false)\z"),
-    }
+def _fitting_types(value: Column) -> Column:
+    """The types that a value fits, as flags. The patterns keep out what a cast would forgive."""
+    number = value.try_cast("bigint")
+    integer = (
+        F.when(number.between(-(2**31), 2**31 - 1), _flags("int", "bigint", "double"))
+        .when(number.isNotNull(), _flags("bigint", "double"))
+        .otherwise(_flags("double"))
+    )
+    is_date = value.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & value.try_cast("date").isNotNull()
+    return (
+        F.when(value.rlike(r"\A[+-]?[0-9]+\z"), integer)
+        .when(value.rlike(r"\A[+-]?[0-9]+\.[0-9]+\z"), _flags("double"))
+        .when(is_date, _flags("date"))
+        .when(value.rlike(r"\A(?i:true|false)\z"), _flags("boolean"))
+        .otherwise(0)
+    )
+
+
+def _flags(*types: str) -> int:
+    return sum(1 << INFERRED_TYPES.index(name) for name in types)
 
 
 def _lowered_names() -> Column:

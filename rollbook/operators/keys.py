@@ -49,15 +49,15 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, without sending a hot key to a single task.
 
-    If either side is within Spark's broadcast threshold, this is a plain join. Otherwise the keys that
+    If ``per_key`` is within Spark's broadcast threshold, it is broadcast. Otherwise the keys that
     would swell a shuffle partition are salted: their rows are spread by a hash of the whole row, and
     only their entries in ``per_key`` are repeated. The hot keys are found in a sample of ``rows``, or in
     ``counts``, each key's ``count`` of rows, where that is at hand. Which are found never affects the result.
     """
-    if is_small(per_key) or is_small(rows):
-        return rows.join(per_key, list(keys), how)
+    if is_small(per_key):
+        return rows.join(F.broadcast(per_key), list(keys), how)
     key_hash = F.xxhash64(*keys)
-    salts = _salts_of_hot_keys(_sampled(rows) if counts is None else counts, key_hash)
+    salts = {} if is_small(rows) else _salts_of_hot_keys(_sampled(rows) if counts is None else counts, key_hash)
     if not salts:
         return rows.join(per_key, list(keys), how)
     by_hash = F.create_map(*map(F.lit, chain.from_iterable(salts.items())))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.times import STAMP_FORMAT
 from rollbook.operators import updates
 from rollbook.operators.admission import INSERTED, latest_wins
+from rollbook.operators.bloom import candidate_rows
 from rollbook.operators.constraints import apply_defaults, with_fault
 from rollbook.operators.keys import first_per_key, lookup
 from rollbook.operators.ordering import assign_ids
@@ -62,9 +63,10 @@ def upsert_users(store: Store, people: DataFrame, run_ts: datetime) -> None:
     refused = invalid.unionByName(judged.withColumnRenamed("clash", "outcome")).where(F.col("outcome").isNotNull())
     quarantined = quarantine_rows(store, refused, label)
 
+    known = candidate_rows(stored, batch, "username")
     changes = updates.overwriting(kept, "username", CONTACT_COLUMNS)
-    updated = updates.update_with_touch(stored, changes, "username", run_ts)
-    unknown = kept.join(stored.select("username").distinct(), "username", "left_anti")
+    updated = updates.update_with_touch(known, changes, "username", run_ts)
+    unknown = kept.join(known.select("username").distinct(), "username", "left_anti")
     new = assign_ids(unknown, users.last_id(), ["row_id"])
     merged = users.merge(updated.unionByName(apply_defaults(new, USERS, run_ts)), label)
     log.info("%s: updated or inserted %d users, quarantined %d rows", label, merged, quarantined)

@@ -52,12 +52,12 @@ def test_a_small_batch_shuffles_next_to_nothing_of_a_large_table(spark, monkeypa
     users = spark.range(100_000).selectExpr("concat('u', id) AS username", "concat('e', id) AS email")
     rows = [(1, "u7", "new"), (2, "new", "e99999"), (3, "newer", "new")]
     batch = seed_rows(spark, rows, "n int, username string, email string")
-    assert 1 <= bloom.candidate_keys(users, batch, "username").count() < 100
+    assert 1 <= bloom.candidate_rows(users, batch, "username").count() < 100
     expected = {(1, "username_exists"): 1, (2, "email_exists"): 1, (3, "inserted"): 1}
     assert rows_of(insert_if_absent(users, batch, F.col("n")).dispositions(), "n", "outcome") == expected
 
     monkeypatch.setattr(bloom, "BROADCAST_BLOCKS", 0)
-    assert bloom.candidate_keys(users, batch, "username").count() == 100_000
+    assert bloom.candidate_rows(users, batch, "username").count() == 100_000
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
