@@ -87,6 +87,10 @@ def append_transformed(spark: SparkSession, args: Namespace) -> None:
     """Transform every input row, show the first ones, and append all of them to a keyless table."""
     table, rule = _store(spark, args)(USERS_TRANSFORMED.named(args.table)), USERNAME_RULES[args.rule]
     keyless_load.append_transformed(table, args.input, args.run_time, rule, not args.no_preview, dict(args.csv_option))
+    if args.read_back:
+        stored = table.read()
+        stored.show(truncate=False)
+        log.info("%s now holds %d rows", args.table, stored.count())
 
 
 def load_mixed(spark: SparkSession, args: Namespace) -> None:
@@ -122,6 +126,16 @@ def apply_updates(spark: SparkSession, args: Namespace) -> None:
     maintenance.apply_updates(_store(spark, args), spark.read.parquet(args.requests), args.run_time)
 
 
+def change_emails(spark: SparkSession, args: Namespace) -> None:
+    """Apply the email requests, given as Parquet, that keep every address unique."""
+    maintenance.apply_email_changes(_store(spark, args), spark.read.parquet(args.requests), args.run_time)
+
+
+def record_history(spark: SparkSession, args: Namespace) -> None:
+    """Write the history of the values that update requests, given as Parquet, are about to replace."""
+    maintenance.record_history(_store(spark, args), spark.read.parquet(args.requests))
+
+
 def purge(spark: SparkSession, args: Namespace) -> None:
     """Remove the users whose retention period is over."""
     maintenance.purge_expired(_store(spark, args)(USERS), args.run_time).groupBy("decision").count().show()
@@ -206,6 +220,7 @@ def build_parser(environ: Mapping[str, str]) -> ArgumentParser:
     command = add(append_transformed, reads_input=True, table=USERS_TRANSFORMED)
     command.add_argument("--rule", choices=USERNAME_RULES, default="standard")
     command.add_argument("--no-preview", action="store_true")
+    command.add_argument("--read-back", action="store_true", help="count the stored rows afterwards and show some")
 
     add(load_mixed, reads_input=True, table=keyless_load.PEOPLE_BY_FILE)
 
@@ -217,6 +232,8 @@ def build_parser(environ: Mapping[str, str]) -> ArgumentParser:
     add(promote)
     add(compact)
     add(apply_updates).add_argument("requests")
+    add(change_emails).add_argument("requests")
+    add(record_history).add_argument("requests")
     add(purge)
     add(widen).add_argument("older")
     add(merge_store).add_argument("older")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -15,6 +16,13 @@ CZECH_PLAIN = "acdeeinorstuuyz"
 
 SEPARATOR = "_"
 
+# Every small Latin letter that is a plain one with marks, and those with a stroke, which do not decompose.
+_BASE_LETTERS = {
+    letter: base
+    for letter in map(chr, (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)))
+    if "a" <= (base := unicodedata.normalize("NFD", letter)[0]) <= "z"
+} | {"đ": "d", "ł": "l", "ø": "o"}
+
 UsernameRule = Callable[[Column | str, Column | str], Column]
 
 
@@ -57,6 +65,12 @@ def username_lower_first(first: Column | str = "first_name", last: Column | str
     return collapse_whitespace(fold_accents_lower_first(joined), unicode=True)
 
 
+def plain_letters(text: Column | str) -> Column:
+    """Only the letters and digits, in lower case and without any accent, for loose matching. Null if none."""
+    folded = F.translate(lowercase(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.nullif(F.regexp_replace(folded, r"[^\p{L}\p{N}]+", ""), F.lit(""))
+
+
 def mailbox(email: Column | str) -> Column:
     """Where mail to an address ends up: the address without outer spaces, in lower case."""
     return lowercase(F.trim(email))

@@ -13,13 +13,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import StaleDataError
-from rollbook.functions.times import STAMP_FORMAT, utc_now
+from rollbook.functions.times import STAMP_FORMAT, time_value, utc_now
 from rollbook.operators import admission
 from rollbook.operators.constraints import TOO_LONG
 from rollbook.operators.quality import FRESHNESS_CHECK, check_results, freshness_result
 from rollbook.operators.transform import with_username
 from rollbook.plans.user_load import load_users
 from rollbook.plans.writes import insert_records
+from rollbook.reports.runs import has_status
 from rollbook.schema import FAILED, METRICS, QUALITY_RESULTS, QUARANTINE, SUCCESS, TASKS, USERS, TableSpec
 from rollbook.sources import files
 from rollbook.sources.archive import archive_snapshot
@@ -62,11 +63,14 @@ class DailyLoad:
 
     def run(self) -> None:
         """Do the tasks that are still open, raising the first failure."""
-        for task, step in zip(TASKS, (self.check_input, self.load, self.validate, self.archive), strict=True):
-            if self.store(METRICS).rows_written(f"{self.label}/{task}") is None:
-                self._attempt(task, step)
-            else:
-                log.info("%s: %s is done already", self.label, task)
+        steps = dict(zip(TASKS, (self.check_input, self.load, self.validate, self.archive), strict=True))
+        metrics = self.store(METRICS)
+        remaining = [task for task in TASKS if metrics.rows_written(f"{self.label}/{task}") is None]
+        if 0 < len(remaining) < len(TASKS):
+            log.info("%s: resuming at %s", self.label, remaining[0])
+            self._record_interruption(remaining[0])
+        for task in remaining:
+            self._attempt(task, steps[task])
 
     def check_input(self) -> None:
         """Raise ``FileNotFoundError`` unless there is an input file."""
@@ -103,20 +107,26 @@ class DailyLoad:
         started = time.monotonic()
         try:
             records = step()
-        except BaseException as error:
-            self._record(task, started, FAILED, error=f"{type(error).__name__}: {error}")
+        except Exception as error:
+            self._record(task, FAILED, time.monotonic() - started, error=f"{type(error).__name__}: {error}")
             raise
-        self._record(task, started, SUCCESS, records)
+        self._record(task, SUCCESS, time.monotonic() - started, records)
+
+    def _record_interruption(self, task: str) -> None:
+        """A process that was killed could not record its failure, so its successor does."""
+        this_run = (F.col("dag_id") == self.dag_id) & (F.col("execution_date") == time_value(self.run_ts))
+        if self.store(METRICS).read().where(this_run & has_status(task, FAILED)).isEmpty():
+            self._record(task, FAILED, error="The attempt ended without a result")
 
     def _record(
-        self, task: str, started: float, status: str, records: int | None = None, error: str | None = None
+        self, task: str, status: str, seconds: float | None = None, records: int | None = None, error: str | None = None
     ) -> None:
         attempt = {
             "dag_id": self.dag_id,
             "task_id": task,
             "execution_date": self.run_ts,
             "records_processed": records,
-            "execution_time_seconds": Decimal(f"{time.monotonic() - started:.3f}"),
+            "execution_time_seconds": None if seconds is None else Decimal(f"{seconds:.3f}"),
             "status": status,
             "error_message": error,
         }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import time_value
@@ -37,7 +37,7 @@ def export_changes(users: DataFrame, export_dir: str, cutoff: datetime) -> int:
     if saved and cutoff <= saved[-1]:
         return 0
 
-    def in_period(column: str):
+    def in_period(column: str) -> Column:
         before_cutoff = F.col(column) < time_value(cutoff)
         return before_cutoff & (F.col(column) >= time_value(saved[-1])) if saved else before_cutoff
 

@@ -13,12 +13,13 @@ from rollbook.operators import updates
 from rollbook.operators.admission import INSERTED, latest_wins
 from rollbook.operators.bloom import candidate_rows
 from rollbook.operators.constraints import apply_defaults, with_fault
+from rollbook.operators.email_waves import APPLIED, plan_email_changes
 from rollbook.operators.keys import first_per_key, lookup
 from rollbook.operators.ordering import assign_ids
 from rollbook.operators.transform import compact, with_username
 from rollbook.plans.writes import quarantine_rows
 from rollbook.reports.accounts import PURGE, with_retention_decision
-from rollbook.schema import BIGINT, CONTACT_COLUMNS, PERSON_COLUMNS, TIME, USERS, Field, TableSpec, text_fields
+from rollbook.schema import BIGINT, CONTACT_COLUMNS, INT, PERSON_COLUMNS, TIME, USERS, Field, TableSpec, text_fields
 from rollbook.scratch import materialize
 from rollbook.sources.table import Store, Table
 
@@ -29,6 +30,11 @@ REQUESTS_LEFT_ASIDE = TableSpec(
     "Update requests that were not applied, with the reason",
     (Field("change_id", BIGINT), Field("user_id", BIGINT), *text_fields("column_name", "new_value", "reason")),
 )
+EMAIL_CHANGES = TableSpec(
+    "email_changes",
+    "Each user's last request for a new email, and what became of it",
+    (Field("user_id", BIGINT), *text_fields("new_email", "outcome"), Field("wave", INT)),
+)
 USER_HISTORY = TableSpec(
     "user_history",
     "Every value that a user's column has had, with the period in which it held",
@@ -81,6 +87,21 @@ def apply_updates(store: Store, requests: DataFrame, run_ts: datetime) -> None:
     log.info("%s: updated %d users, left %d requests aside", label, updated, left_aside)
 
 
+def apply_email_changes(store: Store, requests: DataFrame, run_ts: datetime) -> None:
+    """Apply the email requests that keep the key unique, and record every outcome in ``email_changes``.
+
+    All waves go into one write, so no reader sees an address on its way from one user to the next.
+    """
+    users, label = store(USERS), f"change-emails/{run_ts:{STAMP_FORMAT}}"
+    stored = users.read()
+    plan = materialize(plan_email_changes(stored, requests), "email-plan")
+    planned = store(EMAIL_CHANGES).append(plan, label)
+    moves = plan.where(F.col("outcome") == APPLIED).withColumnsRenamed({"user_id": "id", "new_email": "email"})
+    changes = updates.overwriting(moves, "id", ["email"])
+    applied = users.merge(updates.update_with_touch(stored, changes, "id", run_ts), label)
+    log.info("%s: applied %d of %d changes", label, applied, planned)
+
+
 def record_history(store: Store, requests: DataFrame) -> int:
     """Rebuild ``user_history`` from the stored users and the requests not yet applied to them."""
     return store(USER_HISTORY).replace(updates.attribute_history(store(USERS).read(), requests))

@@ -89,6 +89,11 @@ FROM files
 """
 
 
+def slipped_email_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of a file where the email column has slipped by a row, which no rule of users catches."""
+    return feed.slipped_emails(read_table(spark, data_dir, "people_raw"))
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 25 rows from each file, for someone to look through."""
     return feed.sample_per_file(read_table(spark, data_dir, "people_raw"))

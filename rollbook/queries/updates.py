@@ -101,3 +101,10 @@ WINDOW w AS (PARTITION BY user_id, column_name ORDER BY changed_at NULLS FIRST,
 def email_change_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which email changes can be applied without ever breaking the unique key."""
     return plan_email_changes(read_table(spark, data_dir, "users"), read_table(spark, data_dir, "user_updates"))
+
+
+def apply_email_changes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Users after every email change that the unique key allows has been applied."""
+    store = trial_store(spark, data_dir, USERS)
+    maintenance.apply_email_changes(store, read_table(spark, data_dir, "user_updates"), as_of)
+    return store(USERS).read()

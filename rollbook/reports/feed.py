@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_fields import is_blank
+from rollbook.functions.names import plain_letters
 from rollbook.functions.times import arrived_late, run_stamp
 from rollbook.functions.values import differing_fields
 from rollbook.operators.keys import last_per_key, lookup
+from rollbook.operators.ordering import OrderedGroups
 from rollbook.schema import CONTACT_COLUMNS, PERSON_COLUMNS
 from rollbook.scratch import materialize
 
@@ -19,7 +21,7 @@ def column_profile(people: DataFrame, columns: Sequence[str] = PERSON_COLUMNS) -
     """Exact counts and length ranges of each text column on each delivery day."""
     value, rows = F.col("value"), F.col("count")
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, rows)))
 
     return (
@@ -125,6 +127,38 @@ def resent_files(people: DataFrame) -> DataFrame:
     )
 
 
+def slipped_emails(people: DataFrame, min_rows: int = 3) -> DataFrame:
+    """The stretches of a file in which each row carries the email of the row before it, or after it.
+
+    Such rows break no rule, so a load would store every one under a stranger's address. They give
+    themselves away because most addresses spell their owner's last name.
+    """
+    letters = F.struct(plain_letters("last_name").alias("name"), plain_letters("email").alias("email"))
+    rows = materialize(people.select("file_name", "row_id", letters.alias("own")), "spellings")
+
+    def spells(row: str) -> Column:
+        return F.col("own.email").contains(F.col(f"{row}.name"))
+
+    email_of = F.when(spells("own"), None).when(spells("before"), "previous_row").when(spells("after"), "next_row")
+    suspects = (
+        OrderedGroups.of(rows, ["file_name"], ["row_id"])
+        .with_previous("before", F.struct("own.name"))
+        .with_next("after", F.struct("own.name"))
+        .with_running_sum("place", F.lit(1))
+        .rows.select("file_name", "row_id", "place", email_of.alias("email_of"))
+        .dropna(subset="email_of")
+    )
+    # Within a stretch, a row's place in its file and its place among the suspects rise in step.
+    return (
+        OrderedGroups.of(materialize(suspects, "suspects"), ["file_name", "email_of"], ["place"])
+        .with_running_sum("suspect_no", F.lit(1))
+        .rows.groupBy("file_name", "email_of", (F.col("place") - F.col("suspect_no")).alias("stretch"))
+        .agg(F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"), F.count("*").alias("rows"))
+        .where(F.col("rows") >= min_rows)
+        .select("file_name", "first_row_id", "last_row_id", F.col("rows").alias("row_count"), "email_of")
+    )
+
+
 def sample_per_file(people: DataFrame, size: int = 25, seed: int = 42) -> DataFrame:
     """``size`` rows of each file, drawn by a hash of ``row_id`` so that a rerun draws the same ones.
 

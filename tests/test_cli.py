@@ -57,9 +57,10 @@ def test_set_up_load_export_restore_and_purge(spark, run, store, tmp_path):
     assert store(USERS).read().count() == 0
 
 
-def test_keyless_commands(run, store):
+def test_keyless_commands(run, store, caplog):
     for day in ("2024-01-01", "2024-01-02"):
-        assert run("append-transformed", "--rule", "lower-first", "--no-preview", "--run-time", day) == 0
+        assert run("append-transformed", "--rule", "lower-first", "--read-back", "--run-time", day) == 0
+    assert "users_transformed now holds 4 rows" in caplog.text
     assert run("compact") == run("promote") == run("load-mixed") == 0
     assert values_of(store(USERS_TRANSFORMED).read(), "username") == ["ida_mala", "ota_cech"]
     assert values_of(store(USERS).read(), "username") == ["ida_mala", "ota_cech"]
@@ -69,7 +70,8 @@ def test_keyless_commands(run, store):
 def test_migration_commands(run, store, odd_dir):
     older = f"{odd_dir}/users_narrow.parquet"
     assert run("widen", older) == run("merge-store", older) == 0
-    assert run("apply-updates", f"{odd_dir}/user_updates.parquet") == 0
+    for command in ("record-history", "apply-updates", "change-emails"):
+        assert run(command, f"{odd_dir}/user_updates.parquet") == 0
     assert run("backfill", "--first-day", "2024-01-01", "--last-day", "2024-01-02") == 0
     assert store(USERS).read().count() == 80
 

@@ -123,3 +123,14 @@ def test_a_run_stopped_at_every_write_ends_like_an_undisturbed_one(spark, job, s
         (VALIDATE_TASK, "success", None),
         (ARCHIVE_TASK, "success", None),
     ]
+
+
+def test_a_killed_attempt_is_recorded_by_the_restart(job, store):
+    class KilledBeforeArchiving(DailyLoad):
+        def archive(self):
+            raise SystemExit
+
+    with pytest.raises(SystemExit):
+        KilledBeforeArchiving(**vars(job)).run()
+    job.run()
+    assert attempts(store)[3:] == [(ARCHIVE_TASK, "failed", None), (ARCHIVE_TASK, "success", None)]

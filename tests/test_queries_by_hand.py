@@ -5,10 +5,12 @@ from itertools import combinations
 
 from rollbook.operators.admission import whole_files
 from rollbook.operators.transform import with_username
-from rollbook.queries import accounts, loads, updates, usernames
+from rollbook.queries import accounts, feed, loads, updates, usernames
+from rollbook.reports.feed import slipped_emails
 from rollbook.sources.dataset import read_table
+from rollbook.sources.literal import seed_rows
 from tests import by_hand
-from tests.helpers import rows_of, table_rows
+from tests.helpers import NOON, rows_of, table_rows
 
 
 def test_two_key_insert(spark, data_dir):
@@ -41,6 +43,31 @@ def test_email_change_waves(spark, data_dir):
     assert rows_of(updates.email_change_waves(spark, data_dir)) == Counter(expected)
 
 
+def test_apply_email_changes(spark, data_dir):
+    users = {user["id"]: user for user in table_rows(data_dir, "users")}
+    for user_id, email, outcome, _ in by_hand.email_waves(users.values(), table_rows(data_dir, "user_updates")):
+        if outcome == "applied":
+            users[user_id] |= {"email": email, "updated_at": NOON}
+    expected = Counter(tuple(user.values()) for user in users.values())
+    assert rows_of(updates.apply_email_changes(spark, data_dir)) == expected
+
+
+def test_slipped_email_stretches(spark, data_dir):
+    expected = by_hand.slipped_emails(table_rows(data_dir, "people_raw"))
+    assert rows_of(feed.slipped_email_stretches(spark, data_dir)) == Counter(expected)
+
+
+def test_slips_in_both_directions_are_found_across_slices(spark, as_if_large):
+    slip = dict.fromkeys(range(10, 150), -1) | dict.fromkeys(range(150, 220), 1) | {250: 1, 251: 1}
+    rows = [("a.csv", 7 * n, f"Žák-{n}x", None if n == 200 else f"zak{n + slip.get(n, 0)}x@x.test") for n in range(300)]
+    people = seed_rows(spark, rows, "file_name string, row_id bigint, last_name string, email string")
+    assert set(rows_of(slipped_emails(people))) == {
+        ("a.csv", 70, 1043, 140, "previous_row"),
+        ("a.csv", 1050, 1393, 50, "next_row"),
+        ("a.csv", 1407, 1533, 19, "next_row"),
+    }
+
+
 def test_near_duplicate_usernames(spark, odd_dir):
     users = sorted((user["id"], user["username"]) for user in table_rows(odd_dir, "users"))
     expected = Counter((a[0], b[0]) for a, b in combinations(users, 2) if by_hand.one_edit_apart(a[1], b[1]))
