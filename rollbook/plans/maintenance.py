@@ -83,7 +83,8 @@ def apply_updates(store: Store, requests: DataFrame, run_ts: datetime) -> None:
     users, label = store(USERS), f"update/{run_ts:{STAMP_FORMAT}}"
     stored = users.read()
     left_aside = store(REQUESTS_LEFT_ASIDE).append(updates.requests_left_aside(stored, requests), label)
-    updated = users.merge(updates.update_with_touch(stored, updates.latest_changes(requests), "id", run_ts), label)
+    changes = materialize(updates.latest_changes(requests), "changes")
+    updated = users.merge(updates.update_with_touch(stored, changes, "id", run_ts), label)
     log.info("%s: updated %d users, left %d requests aside", label, updated, left_aside)
 
 

@@ -10,6 +10,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The streams remember every key they have seen, which is more than an executor's heap can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A job is a series of small queries, whose generated code overflows the default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -19,7 +24,7 @@ SETTINGS = {
 
 
 def build_session(name: str = "rollbook", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. Master, memory and JDBC jars are left to ``spark-submit``."""
+    """Get or start a session with ``SETTINGS``. Master, memory and JDBC jars are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 

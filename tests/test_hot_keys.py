@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rollbook.operators import bloom
-from rollbook.operators.admission import insert_if_absent
+from rollbook.operators.admission import insert_if_absent, insert_one_by_one, latest_wins, whole_files
 from rollbook.operators.components import connected_components
 from rollbook.operators.email_waves import plan_email_changes
 from rollbook.operators.keys import lookup
@@ -18,7 +18,7 @@ from rollbook.operators.ordering import OrderedGroups, assign_ids
 from rollbook.sources.dataset import SCHEMAS
 from rollbook.sources.literal import seed_rows
 from tests import by_hand
-from tests.helpers import NOON, rows_of
+from tests.helpers import NOON, rows_of, values_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -60,6 +60,16 @@ def test_a_small_batch_shuffles_next_to_nothing_of_a_large_table(spark, monkeypa
     assert bloom.candidate_rows(users, batch, "username").count() == 100_000
 
 
+def test_every_policy_screens_a_large_table_by_values_as_stored(spark):
+    users = spark.range(100_000).selectExpr("concat('u', id) AS username", "rpad(concat('e', id), 100) AS email")
+    rows = [("a.csv", 1, "new", "e7".ljust(120)), ("b.csv", 2, "newer", "e7")]
+    batch = seed_rows(spark, rows, "file_name string, row_id bigint, username string, email string")
+    assert values_of(insert_if_absent(users, batch, F.col("row_id")).accepted, "position") == [2]
+    assert values_of(insert_one_by_one(users, batch), "row_id") == [2]
+    assert values_of(latest_wins(users, batch).where("clash IS NULL"), "row_id") == [2]
+    assert values_of(whole_files(users, batch).where("error IS NULL"), "first_row_id") == [2]
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_ids_follow_the_order_however_rows_are_stored(spark, partitions):
     rows = spark.range(ROWS).select((F.col("id") ** 4).cast("bigint").alias("place")).repartition(partitions)

@@ -62,7 +62,7 @@ def test_strict_append_takes_whole_files_only(any_store, tmp_path):
     write_people(tmp_path / "in" / "4.csv", "E,E,e@x.test", "E,E,f@x.test")
     assert set(rows_of(append_strictly(any_store(USERS), str(tmp_path / "in"), NOON))) == {
         ("1.csv", 2, 2, 0, 2, None),
-        ("2.csv", 2, 0, 1, 2, "email_exists"),
+        ("2.csv", 2, 0, 1, 2, "key_in_earlier_file"),
         ("3.csv", 1, 1, 0, 3, None),
         ("4.csv", 2, 0, 1, 3, "username_repeated"),
     }
