@@ -15,7 +15,7 @@ from rollbook.errors import ConstraintError
 from rollbook.functions.names import USERNAME_RULES
 from rollbook.functions.times import utc_now
 from rollbook.plans import exports, keyless_load, maintenance, store_setup, user_load
-from rollbook.plans.daily_load import DailyLoad
+from rollbook.plans.daily_load import DailyLoad, audit_run
 from rollbook.plans.strict_append import append_strictly
 from rollbook.queries.catalog import QUERIES
 from rollbook.schema import USERS, USERS_TRANSFORMED, TableSpec
@@ -65,14 +65,17 @@ def init_store(spark: SparkSession, args: Namespace) -> None:
 
 def manifest(spark: SparkSession, args: Namespace) -> None:
     """List the input files with their sizes and row counts."""
-    for entry in input_manifest(spark, args.input, dict(args.csv_option)).orderBy("file_name").toLocalIterator():
-        print(*entry, sep="\t")
+    _print_by_file(input_manifest(spark, args.input, dict(args.csv_option)))
 
 
 def daily_load(spark: SparkSession, args: Namespace) -> None:
     """Check, load, validate and archive the input. Give the same --run-time again to resume."""
-    store, target = _store(spark, args), USERS.named(args.table)
-    DailyLoad(spark, args.input, store, args.archive, args.run_time, target, args.dag_id, dict(args.csv_option)).run()
+    _daily_job(spark, args).run()
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Count, from what is stored, each file's users and archived rows of the daily load at --run-time."""
+    _print_by_file(audit_run(_daily_job(spark, args)))
 
 
 def strict_append(spark: SparkSession, args: Namespace) -> None:
@@ -198,7 +201,7 @@ def build_parser(environ: Mapping[str, str]) -> ArgumentParser:
     def add(function: Callable, reads_input: bool = False, table: TableSpec | None = None) -> ArgumentParser:
         summary = function.__doc__
         command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
-        command.set_defaults(command=function)
+        command.set_defaults(command=function, database=Database.from_environment(environ))
         command.add_argument("--store", default=environ.get("STORE_PATH"), help="a folder; default: the database")
         command.add_argument("--run-time", type=_utc_time, default=utc_now(), help="ISO format; default: now")
         if reads_input:
@@ -206,7 +209,7 @@ def build_parser(environ: Mapping[str, str]) -> ArgumentParser:
             command.add_argument("--csv-option", action="append", type=_option, default=[], metavar="NAME=VALUE")
         if table:
             command.add_argument("table", nargs="?", default=environ.get("OUTPUT_TABLE", table.name))
-        if function in (daily_load, stream_load, restore):
+        if function in (daily_load, audit, stream_load, restore):
             command.add_argument("--archive", default=environ.get("ARCHIVE_PATH", DEFAULT_ARCHIVE))
         if function in (stream_load, stream):
             command.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
@@ -214,7 +217,8 @@ def build_parser(environ: Mapping[str, str]) -> ArgumentParser:
 
     add(init_store).add_argument("--samples", action="store_true", help="add three sample accounts too")
     add(manifest, reads_input=True)
-    add(daily_load, reads_input=True, table=USERS).add_argument("--dag-id", default=DailyLoad.dag_id)
+    for function in (daily_load, audit):
+        add(function, reads_input=True, table=USERS).add_argument("--dag-id", default=DailyLoad.dag_id)
     add(strict_append, reads_input=True, table=USERS)
 
     command = add(append_transformed, reads_input=True, table=USERS_TRANSFORMED)
@@ -254,7 +258,17 @@ def build_parser(environ: Mapping[str, str]) -> ArgumentParser:
 
 
 def _store(spark: SparkSession, args: Namespace) -> Store:
-    return FolderStore(spark, args.store) if args.store else DatabaseStore(spark, Database.from_environment())
+    return FolderStore(spark, args.store) if args.store else DatabaseStore(spark, args.database)
+
+
+def _daily_job(spark: SparkSession, args: Namespace) -> DailyLoad:
+    store, target = _store(spark, args), USERS.named(args.table)
+    return DailyLoad(spark, args.input, store, args.archive, args.run_time, target, args.dag_id, dict(args.csv_option))
+
+
+def _print_by_file(report: DataFrame) -> None:
+    for line in (report.columns, *sorted(report.collect())):
+        print(*line, sep="\t")
 
 
 def _people(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -47,7 +47,7 @@ def link_by_keys(rows: DataFrame, row_key: str, left: str, right: str, task_edge
     """
     anchored = materialize(_with_anchor(rows, left, row_key, "group_id"), "anchored")
     sharing = anchored.where(F.col(right).isNotNull()).select(right, F.col("group_id").alias("a"))
-    edges = _with_anchor(sharing, right, "a", "b")
+    edges = _with_anchor(materialize(sharing.distinct(), "sharing"), right, "a", "b")
     return _renamed(anchored, "group_id", connected_components(edges, task_edges))
 
 

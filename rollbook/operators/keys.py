@@ -49,10 +49,10 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, without sending a hot key to a single task.
 
-    If ``per_key`` is within Spark's broadcast threshold, it is broadcast. Otherwise the keys that
-    would swell a shuffle partition are salted: their rows are spread by a hash of the whole row, and
-    only their entries in ``per_key`` are repeated. The hot keys are found in a sample of ``rows``, or in
-    ``counts``, each key's ``count`` of rows, where that is at hand. Which are found never affects the result.
+    If ``per_key`` is within Spark's broadcast threshold, it is broadcast. Otherwise the keys that would
+    swell a shuffle partition are salted, and only their entries in ``per_key`` are repeated. The salt is a
+    hash of the whole row, so merge exact copies first. Hot keys are found in a sample of ``rows`` or, where
+    it is at hand, in ``counts``, each key's ``count`` of rows. Which are found never affects the result.
     """
     if is_small(per_key):
         return rows.join(F.broadcast(per_key), list(keys), how)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,13 +36,44 @@ def assign_ids(rows: DataFrame, start: Column | int, order_by: Sequence[str], na
     return number_rows(ordered, name, [_SLICE]).withColumn(name, F.col(name) + start).drop(_SLICE)
 
 
+class GroupFunction(NamedTuple):
+    """A window function in two halves: what a slice takes over from the others, and a row's result given that."""
+
+    carried: Callable[[Column, WindowSpec], Column]
+    result: Callable[[WindowSpec, Column], Column]
+
+
+def previous(value: Column) -> GroupFunction:
+    """``value``, which must not be null, as of the group's row before; null for its first row."""
+    return GroupFunction(
+        carried=lambda place, across: F.lag(F.max_by(value, place)).over(across),
+        result=lambda within, carried: F.coalesce(F.lag(value).over(within), carried),
+    )
+
+
+def following(value: Column) -> GroupFunction:
+    """``value``, which must not be null, as of the group's row after; null for its last row."""
+    return GroupFunction(
+        carried=lambda place, across: F.lead(F.min_by(value, place)).over(across),
+        result=lambda within, carried: F.coalesce(F.lead(value).over(within), carried),
+    )
+
+
+def running_sum(value: Column) -> GroupFunction:
+    """The sum of ``value``, which must not be null, over the group's rows up to this one."""
+    return GroupFunction(
+        carried=lambda _, across: F.sum(F.sum(value)).over(across.rowsBetween(Window.unboundedPreceding, -1)),
+        result=lambda within, carried: F.sum(value).over(within) + F.zeroifnull(carried),
+    )
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Window functions over groups of any size.
 
     The rows are cut into slices of similar size by key and order, so a large group spans several.
     Each function runs within a group's slices and is then corrected by what the neighbouring slices
-    hold. Only one group can cross each cut, so there are fewer corrections than shuffle partitions.
+    hold. Only one group can cross each cut, so there are at most two corrections per shuffle partition.
     """
 
     sliced: DataFrame
@@ -61,38 +93,20 @@ class OrderedGroups:
         """Keep some rows; later functions see only those."""
         return replace(self, sliced=materialize(self.sliced.where(condition), "slices"))
 
-    def with_previous(self, name: str, value: Column) -> OrderedGroups:
-        """Add ``value``, which must not be null, as of the group's row before; null for its first row."""
-        edge = F.lag(F.max_by(value, F.struct(*self.order))).over(self._across_slices())
-        return self._corrected(name, edge, F.coalesce(F.lag(value).over(self._within_slice()), "_carried"))
-
-    def with_next(self, name: str, value: Column) -> OrderedGroups:
-        """Add ``value``, which must not be null, as of the group's row after; null for its last row."""
-        edge = F.lead(F.min_by(value, F.struct(*self.order))).over(self._across_slices())
-        return self._corrected(name, edge, F.coalesce(F.lead(value).over(self._within_slice()), "_carried"))
-
-    def with_running_sum(self, name: str, value: Column) -> OrderedGroups:
-        """Add the sum of ``value``, which must not be null, over the group's rows up to this one."""
-        earlier = F.sum(F.sum(value)).over(self._across_slices().rowsBetween(Window.unboundedPreceding, -1))
-        local = F.sum(value).over(self._within_slice().rowsBetween(Window.unboundedPreceding, 0))
-        return self._corrected(name, earlier, local + F.coalesce("_carried", F.lit(0)))
-
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-    def _corrected(self, name: str, carried: Column, result: Column) -> OrderedGroups:
-        part = F.struct(*self.keys, _SLICE)
+    def with_columns(self, **functions: GroupFunction) -> OrderedGroups:
+        """Add a column for each function. They share one shuffle, so none can use another's result."""
+        within = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        place, part = F.struct(*self.order), F.struct(*self.keys, _SLICE)
         corrections = (
             self.sliced.groupBy(*self.keys, _SLICE)
-            .agg(carried.alias("_carried"))
-            .where(F.col("_carried").isNotNull())
-            .select(part.alias("_part"), "_carried")
+            .agg(*(function.carried(place, across).alias(name) for name, function in functions.items()))
+            .dropna(how="all", subset=list(functions))
+            .select(part.alias("_part"), F.struct(*functions).alias("_carried"))
         )
+        results = {name: function.result(within, F.col("_carried")[name]) for name, function in functions.items()}
         joined = self.sliced.withColumn("_part", part).join(F.broadcast(corrections), "_part", "left")
-        return replace(self, sliced=joined.withColumn(name, result).drop("_part", "_carried"))
+        return replace(self, sliced=joined.withColumns(results).drop("_part", "_carried"))
 
 
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from rollbook.functions.times import time_value
 from rollbook.functions.values import cut_padding, stored_length
 from rollbook.operators.constraints import TOO_LONG
 from rollbook.operators.keys import key_set, lookup
-from rollbook.operators.ordering import OrderedGroups
+from rollbook.operators.ordering import OrderedGroups, following, previous, running_sum
 from rollbook.schema import USERS
 
 # Columns that no unique key covers, so that a request for one cannot collide with another user.
@@ -116,17 +116,16 @@ def attribute_history(users: DataFrame, requests: DataFrame) -> DataFrame:
     value = F.struct("column_value")
     versions = (
         OrderedGroups.of(changes.unionByName(originals, allowMissingColumns=True), key, ["changed_at", "change_id"])
-        .with_previous("previous", value)
-        .where(~F.col("previous").eqNullSafe(value))
-        .with_running_sum("version_no", F.lit(1))
-        .with_next("next", F.struct("changed_at"))
+        .with_columns(before=previous(value))
+        .where(~F.col("before").eqNullSafe(value))
+        .with_columns(version_no=running_sum(F.lit(1)), after=following(F.struct("changed_at")))
     )
     return versions.rows.select(
         *key,
         "version_no",
         "column_value",
         F.col("changed_at").alias("valid_from"),
-        F.col("next.changed_at").alias("valid_to"),
+        F.col("after.changed_at").alias("valid_to"),
     )
 
 

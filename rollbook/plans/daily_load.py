@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import StaleDataError
@@ -22,8 +22,9 @@ from rollbook.plans.user_load import load_users
 from rollbook.plans.writes import insert_records
 from rollbook.reports.runs import has_status
 from rollbook.schema import FAILED, METRICS, QUALITY_RESULTS, QUARANTINE, SUCCESS, TASKS, USERS, TableSpec
+from rollbook.scratch import materialize, scratch_path
 from rollbook.sources import files
-from rollbook.sources.archive import archive_snapshot
+from rollbook.sources.archive import archive_snapshot, restore_snapshot
 from rollbook.sources.csv import CsvOptions, read_people
 from rollbook.sources.table import Store
 
@@ -133,3 +134,24 @@ class DailyLoad:
         label = f"{self.label}/{task}" if status == SUCCESS else None
         insert_records(self.store(METRICS), [attempt], utc_now(), label)
         log.info("%s: %s ended with %s", self.label, task, status)
+
+
+def audit_run(job: DailyLoad) -> DataFrame:
+    """For each file of a finished run, the users ``inserted`` from it and its ``archived_rows``.
+
+    It trusts none of the run's own counts: the archived input is restored and read again, and a row
+    counts as inserted if it is not in the quarantine and its username is stored.
+    """
+    restored = scratch_path(job.spark, "restored")
+    restore_snapshot(job.spark, job.archive_dir, job.run_ts, restored)
+    archived = with_username(read_people(job.spark, restored, job.csv_options))
+    archived = materialize(archived.select("file_name", "row_id", "username"), "archived")
+    refused = job.store(QUARANTINE).read().where(F.col("batch") == job.label)
+    inserted = (
+        archived.join(refused, "row_id", "left_anti")
+        .join(job.store(job.target).read().select("username").distinct(), "username", "left_semi")
+        .groupBy("file_name")
+        .agg(F.count("*").alias("inserted"))
+    )
+    totals = archived.groupBy("file_name").agg(F.count("*").alias("archived_rows"))
+    return inserted.join(totals, "file_name", "right").fillna(0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.keys import last_per_key
-from rollbook.operators.ordering import OrderedGroups
+from rollbook.operators.ordering import OrderedGroups, running_sum
 
 CHECK = ["table_name", "check_name"]
 
@@ -33,7 +33,7 @@ def failure_streaks(results: DataFrame) -> DataFrame:
     history = OrderedGroups.of(_executed(results).drop("records_checked"), CHECK, ["execution_date", "id"])
     first_failure = F.min(F.when(failed, F.struct(when, "id")))
     return (
-        history.with_running_sum("passes", passed.cast("int"))
+        history.with_columns(passes=running_sum(passed.cast("int")))
         .rows.groupBy(*CHECK, (F.col("passes") - passed.cast("int")).alias("passes_before"))
         .agg(
             first_failure["id"].alias("first_id"),

@@ -12,7 +12,7 @@ from rollbook.functions.names import plain_letters
 from rollbook.functions.times import arrived_late, run_stamp
 from rollbook.functions.values import differing_fields
 from rollbook.operators.keys import last_per_key, lookup
-from rollbook.operators.ordering import OrderedGroups
+from rollbook.operators.ordering import OrderedGroups, following, previous, running_sum
 from rollbook.schema import CONTACT_COLUMNS, PERSON_COLUMNS
 from rollbook.scratch import materialize
 
@@ -75,17 +75,17 @@ def delivery_changes(people: DataFrame) -> DataFrame:
     """
     details = [name for name in PERSON_COLUMNS if name != "email"]
     sent = people.where(F.col("email") != "").select("email", "delivery_date", "row_id", *details)
-    version, previous = F.struct("delivery_date", *details), F.col("previous")
+    version, before = F.struct("delivery_date", *details), F.col("before")
     return (
         last_per_key(sent, ["email", "delivery_date"], "row_id")
-        .withColumn("previous", F.lag(version).over(Window.partitionBy("email").orderBy("delivery_date")))
+        .withColumn("before", F.lag(version).over(Window.partitionBy("email").orderBy("delivery_date")))
         .select(
             "email",
             "delivery_date",
             "row_id",
-            F.when(previous.isNull(), "new").otherwise("changed").alias("change_type"),
-            previous["delivery_date"].alias("previous_date"),
-            F.when(previous.isNotNull(), differing_fields(version, previous, details)).alias("changed_columns"),
+            F.when(before.isNull(), "new").otherwise("changed").alias("change_type"),
+            before["delivery_date"].alias("previous_date"),
+            F.when(before.isNotNull(), differing_fields(version, before, details)).alias("changed_columns"),
         )
         .where(~F.col("changed_columns").eqNullSafe(""))
     )
@@ -140,18 +140,17 @@ def slipped_emails(people: DataFrame, min_rows: int = 3) -> DataFrame:
         return F.col("own.email").contains(F.col(f"{row}.name"))
 
     email_of = F.when(spells("own"), None).when(spells("before"), "previous_row").when(spells("after"), "next_row")
+    name = F.struct("own.name")
     suspects = (
         OrderedGroups.of(rows, ["file_name"], ["row_id"])
-        .with_previous("before", F.struct("own.name"))
-        .with_next("after", F.struct("own.name"))
-        .with_running_sum("place", F.lit(1))
+        .with_columns(before=previous(name), after=following(name), place=running_sum(F.lit(1)))
         .rows.select("file_name", "row_id", "place", email_of.alias("email_of"))
         .dropna(subset="email_of")
     )
     # Within a stretch, a row's place in its file and its place among the suspects rise in step.
     return (
         OrderedGroups.of(materialize(suspects, "suspects"), ["file_name", "email_of"], ["place"])
-        .with_running_sum("suspect_no", F.lit(1))
+        .with_columns(suspect_no=running_sum(F.lit(1)))
         .rows.groupBy("file_name", "email_of", (F.col("place") - F.col("suspect_no")).alias("stretch"))
         .agg(F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"), F.count("*").alias("rows"))
         .where(F.col("rows") >= min_rows)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import time_value
 from rollbook.operators.keys import lookup
-from rollbook.operators.ordering import OrderedGroups
+from rollbook.operators.ordering import OrderedGroups, running_sum
 from rollbook.schema import ARCHIVE_TASK, FAILED, LOAD_TASK, SUCCESS, TASKS
+from rollbook.scratch import materialize
 
 
 def has_status(task: str, status: str) -> Column:
@@ -81,7 +82,7 @@ def task_statistics(metrics: DataFrame) -> DataFrame:
 
     throughput = F.try_divide(F.sum("records").cast("double"), F.sum("busy_seconds").cast("double"))
     return (
-        lookup(by_time.with_running_sum("timed_so_far", F.col("timed")).rows, totals, ["task"])
+        lookup(by_time.with_columns(timed_so_far=running_sum(F.col("timed"))).rows, totals, ["task"])
         .groupBy("task.dag_id", "task.task_id")
         .agg(
             F.sum("attempts").alias("attempts"),
@@ -136,7 +137,7 @@ def fit_load_duration(metrics: DataFrame, test_from: datetime) -> DataFrame:
     records, seconds = F.col("records_processed"), F.col("execution_time_seconds").cast("double")
     runs = (
         metrics.where(has_status(LOAD_TASK, SUCCESS))
-        .select("dag_id", "execution_date", "records_processed", "execution_time_seconds")
+        .select("id", "dag_id", "execution_date", "records_processed", "execution_time_seconds")
         .dropna()
     )
     held_out = F.col("execution_date") >= time_value(test_from)
@@ -152,6 +153,7 @@ def fit_load_duration(metrics: DataFrame, test_from: datetime) -> DataFrame:
         .where("varied")
         .drop("varied")
     )
+    lines = materialize(lines, "fitted-lines")
     error = F.abs(seconds - F.col("base_seconds") - F.col("seconds_per_record") * records)
     tests = (
         lookup(runs.where(held_out), lines, ["dag_id"], "inner")

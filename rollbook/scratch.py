@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +13,16 @@ from rollbook.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For each shared folder, the subfolder that this process has made there.
+_own_folders: dict[str, str] = {}
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = files.make_temporary_folder(spark, shared, "rollbook")
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -54,8 +59,3 @@ def _shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
     return context.getCheckpointDir()
-
-
-@cache
-def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    return files.make_temporary_folder(spark, shared_folder, "rollbook")

@@ -6,6 +6,7 @@ from rollbook.cli import build_parser, main
 from rollbook.plans import exports, keyless_load
 from rollbook.schema import USERS, USERS_TRANSFORMED
 from rollbook.sources.dataset import read_table
+from rollbook.sources.jdbc import jdbc_scan
 from rollbook.streaming.monitor import RUN_STATES
 from tests.helpers import NOON, values_of, write_people
 
@@ -57,6 +58,15 @@ def test_set_up_load_export_restore_and_purge(spark, run, store, tmp_path):
     assert store(USERS).read().count() == 0
 
 
+def test_without_a_folder_the_store_is_the_database(spark, database, tmp_path, capsys):
+    path = write_people(tmp_path / "people.csv", "Ota,Čech,ota@x.test", "Ida,Malá,")
+    environ = {"JDBC_URL": database.url, "POSTGRES_USER": "app", "ARCHIVE_PATH": str(tmp_path / "archive")}
+    for command in ("daily-load", "audit"):
+        assert main([command, path, "accounts", "--run-time", NOON.isoformat()], environ) == 0
+    assert values_of(jdbc_scan(spark, database, "accounts"), "username") == ["ota_čech"]
+    assert "people.csv\t1\t2" in capsys.readouterr().out
+
+
 def test_keyless_commands(run, store, caplog):
     for day in ("2024-01-01", "2024-01-02"):
         assert run("append-transformed", "--rule", "lower-first", "--read-back", "--run-time", day) == 0

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from rollbook.errors import StaleDataError
-from rollbook.plans.daily_load import DailyLoad
+from rollbook.plans.daily_load import DailyLoad, audit_run
 from rollbook.schema import (
     ARCHIVE_TASK,
     CHECK_TASK,
@@ -115,6 +115,7 @@ def test_a_run_stopped_at_every_write_ends_like_an_undisturbed_one(spark, job, s
     assert rows_of(store(QUARANTINE).read(), "row_id", "outcome") == REFUSED
     assert values_of(store(QUALITY_RESULTS).read(), "id") == [1, 2, 3, 4, 5]
     assert len(list_archive(spark, job.archive_dir)) == 1
+    assert rows_of(audit_run(job)) == {("people.csv", 2, len(DELIVERY)): 1}
     assert attempts(store) == [
         (CHECK_TASK, "success", None),
         *[(LOAD_TASK, "failed", None)] * 4,

@@ -14,7 +14,7 @@ from rollbook.operators.components import connected_components
 from rollbook.operators.email_waves import plan_email_changes
 from rollbook.operators.keys import lookup
 from rollbook.operators.matching import first_come_matching
-from rollbook.operators.ordering import OrderedGroups, assign_ids
+from rollbook.operators.ordering import OrderedGroups, assign_ids, following, previous, running_sum
 from rollbook.sources.dataset import SCHEMAS
 from rollbook.sources.literal import seed_rows
 from tests import by_hand
@@ -79,7 +79,7 @@ def test_ids_follow_the_order_however_rows_are_stored(spark, partitions):
 def test_ordered_groups_equal_plain_windows(skewed):
     window, value = Window.partitionBy("key").orderBy("id"), F.col("value")
     groups = OrderedGroups.of(skewed, ["key"], ["id"])
-    found = groups.with_previous("before", value).with_next("after", value).with_running_sum("total", value)
+    found = groups.with_columns(before=previous(value), after=following(value), total=running_sum(value))
     expected = skewed.select("id", *(function(value).over(window) for function in (F.lag, F.lead, F.sum)))
     assert rows_of(found.rows, "id", "before", "after", "total") == rows_of(expected)
     assert largest_share(groups.sliced, "_slice") < 1 / 5
@@ -87,7 +87,8 @@ def test_ordered_groups_equal_plain_windows(skewed):
 
 def test_ordered_groups_reach_across_slices_that_a_filter_emptied(skewed):
     ends = OrderedGroups.of(skewed, ["key"], ["id"]).where(F.col("id").isin(0, ROWS - 3))
-    assert rows_of(ends.with_next("after", F.col("id")).rows, "id", "after") == {(0, ROWS - 3): 1, (ROWS - 3, None): 1}
+    linked = ends.with_columns(after=following(F.col("id")))
+    assert rows_of(linked.rows, "id", "after") == {(0, ROWS - 3): 1, (ROWS - 3, None): 1}
 
 
 @pytest.mark.parametrize("task_edges", [10_000, 60])
