@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rollbook.operators.keys import lookup
 from rollbook.scratch import materialize
 
 _SLICE = "_slice"
@@ -24,10 +25,10 @@ def number_rows(rows: DataFrame, name: str, blocks: Sequence[str], within: Seque
     stored = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()), "numbered")
     block = [*within, *blocks]
     sizes = stored.groupBy(*block).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+    # The window runs over one row per block, about as many as the write had tasks.
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy(*blocks))
-    # One row per block, hence about as many as the write had tasks.
-    shifts = F.broadcast(sizes.select(*block, (rows_so_far - F.col("_last")).alias("_shift")))
-    return stored.join(shifts, block).select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    shifts = materialize(sizes.select(*block, (rows_so_far - F.col("_last")).alias("_shift")), "block-offsets")
+    return lookup(stored, shifts, block).select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
 def assign_ids(rows: DataFrame, start: Column | int, order_by: Sequence[str], name: str = "id") -> DataFrame:

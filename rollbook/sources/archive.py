@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import STAMP_FORMAT
+from rollbook.operators.keys import lookup
+from rollbook.scratch import materialize
 from rollbook.sources import files
 from rollbook.sources.copying import Piece, copy_pieces
 from rollbook.sources.literal import seed_rows
@@ -99,8 +101,7 @@ def read_archive(spark: SparkSession, archive_dir: str, run_ts: datetime | None
         .load(folders, pathGlobFilter=pattern)
         .select("path", F.split(text, r"\r?\n").alias("lines"))
     )
-    # One row per part, as in the listing that Spark holds for the scan anyway.
-    names = F.broadcast(seed_rows(spark, parts, "path string, file_name string, archive_name string"))
+    names = seed_rows(spark, parts, "path string, file_name string, archive_name string")
     earlier = Window.partitionBy("file_name", "archive_name").orderBy("path")
     offsets = (
         contents.select("path", F.size("lines").alias("line_count"))
@@ -108,7 +109,7 @@ def read_archive(spark: SparkSession, archive_dir: str, run_ts: datetime | None
         .withColumn("lines_before", F.sum("line_count").over(earlier) - F.col("line_count"))
     )
     return (
-        contents.join(F.broadcast(offsets), "path")
+        lookup(contents, materialize(offsets, "part-offsets"), ["path"], "inner")
         .select("file_name", "archive_name", "lines_before", F.posexplode("lines").alias("index", "line_text"))
         .withColumn("line_position", F.col("lines_before") + F.col("index") + 1)
         .select("file_name", "archive_name", "line_position", "line_text")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.scratch import materialize
 from rollbook.sources import files
@@ -19,19 +19,19 @@ def stream_extracts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(files.escape_glob(folder))
 
 
-def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:
-    """Process everything that has arrived since the checkpoint, then stop."""
-    writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
-
-
 def drain_in_batches(stream: DataFrame, write: BatchWriter, checkpoint_dir: str, output_mode: str = "append") -> None:
-    """Like :func:`drain`, handing each batch to ``write`` with a label that a replay of it shares."""
+    """Process what has arrived since the checkpoint, then stop.
+
+    Each batch goes to ``write`` with a label that only a replay of it shares. The label holds the
+    checkpoint's id, because batch numbers start from 0 again with every new checkpoint.
+    """
 
     def write_labelled(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stream_id = json.loads(files.read_text(stream.sparkSession, f"{checkpoint_dir}/metadata"))["id"]
         write(batch, f"stream/{stream_id}/{batch_id}")
 
-    drain(stream.writeStream.outputMode(output_mode).foreachBatch(write_labelled), checkpoint_dir)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_labelled)
+    writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
 
 
 def drain_aggregate(aggregate: DataFrame, write: BatchWriter, checkpoint_dir: str, output_mode: str) -> None:

@@ -68,6 +68,11 @@ def test_the_stored_summary_is_small(spark, tmp_path):
     assert answers[False, True] < 300
 
 
+def test_a_small_summary_is_not_swollen_by_file_overhead(spark, tmp_path, as_if_large):
+    BloomFilter.of(spark.range(400), "id").save(str(tmp_path / "summary"))
+    assert sum(path.stat().st_size for path in (tmp_path / "summary").iterdir()) < 4000
+
+
 def test_sample_takes_25_rows_of_each_file(spark, data_dir):
     people = {row["row_id"]: row for row in people_of(data_dir)}
     sizes = Counter(row["file_name"] for row in people.values())

@@ -62,6 +62,15 @@ def test_stops_and_replays_change_nothing(spark, odd_dir, tmp_path, name):
     assert rows_of(store(spec).read()) == expected
 
 
+def test_two_streams_into_one_table_are_not_taken_for_replays(spark, odd_dir, store, tmp_path):
+    rows = read_table(spark, odd_dir, "people_raw")
+    rows.write.parquet(str(tmp_path / "landing"))
+    for checkpoint in ("first", "second"):
+        stream = stream_extracts(spark, str(tmp_path / "landing"), "people_raw")
+        people.append_transformed(stream, store(people.TRANSFORMED_ROWS), str(tmp_path / checkpoint))
+    assert store(people.TRANSFORMED_ROWS).read().count() == 2 * rows.count()
+
+
 def test_loading_files_as_they_come_equals_loading_them_at_once(spark, store, tmp_path):
     folders = [str(tmp_path / name) for name in ("input", "archive", "checkpoint")]
     add_users(store, ("old_hand", "old@x.test"))
