@@ -10,36 +10,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.keys import lookup
-from rollbook.scratch import materialize, materialize_counted
+from rollbook.scratch import materialize, materialize_measured
 
-# A graph that has shrunk to this many edges, 8 MB, is finished in memory.
-TASK_EDGES = 500_000
+_STARS = "node bigint, component bigint, moved boolean"
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """For edges between the integer nodes ``a`` and ``b``: each linked ``node`` and its ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges between the integer nodes ``a`` and ``b``: each ``node`` and its ``component``.
 
-    A component is named by its smallest node. Each pass merges every node into the neighbour with the
-    smallest hash. That removes a constant share of the nodes on average, from long chains as from
-    stars (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    A component is named by its smallest node, which has no row of its own. Every edge points to its
+    smaller end. A pass moves each edge on to the smallest node that its target points to, and then
+    contracts each shuffle partition to stars; the passes end when no edge moves (Kiveris et al.,
+    "Connected components in MapReduce and beyond", 2014). Edges are dealt out by their larger end, which
+    has few of them, so a component of any size stays spread over all partitions.
     """
-    edges, remaining = materialize_counted(_simplified(edges), "edges")
-    merges: list[DataFrame] = []
-    while remaining > task_edges:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
-        half_renamed = materialize(_renamed(edges, "a", merges[-1]).distinct(), "edges")
-        edges, remaining = materialize_counted(_simplified(_renamed(half_renamed, "b", merges[-1])), "edges")
-
-    labels = materialize(edges.coalesce(1).mapInArrow(_label_in_memory, "node bigint, component bigint"), "labels")
-    if not merges:
-        return labels
-    for merge in reversed(merges):
-        labels = materialize(_renamed(merge, "component", labels), "labels")
-    smallest = labels.groupBy(F.col("component").alias("_name")).agg(F.min("node")).toDF("node", "component")
-    return materialize(_renamed(labels, "component", smallest), "labels")
-
-
-def link_by_keys(rows: DataFrame, row_key: str, left: str, right: str, task_edges: int = TASK_EDGES) -> DataFrame:
+    ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")
+    pointing = edges.where(F.col("a") != F.col("b")).select(*ends, F.lit(False).alias("moved"))
+    pointing = pointing.mapInArrow(lambda batches: (_stars([batch]) for batch in batches), _STARS)
+    stars = materialize(_contracted(pointing), "stars")
+    while True:
+        onward = stars.groupBy("node").agg(F.min("component")).toDF("component", "_onward")
+        pointing = lookup(stars, onward, ["component"]).select(
+            "node", F.coalesce("_onward", "component").alias("component"), F.col("_onward").isNotNull().alias("moved")
+        )
+        stars, measured = materialize_measured(_contracted(pointing), "stars", moved=F.count_if("moved"))
+        if not measured["moved"]:
+            return stars.drop("moved")
+
+
+def link_by_keys(rows: DataFrame, row_key: str, left: str, right: str) -> DataFrame:
     """Add ``group_id``: the smallest ``row_key`` reachable through equal ``left`` or ``right`` values.
 
     Null links nothing. Rows sharing a value are tied to one of their number rather than to each other,
@@ -48,7 +47,13 @@ def link_by_keys(rows: DataFrame, row_key: str, left: str, right: str, task_edge
     anchored = materialize(_with_anchor(rows, left, row_key, "group_id"), "anchored")
     sharing = anchored.where(F.col(right).isNotNull()).select(right, F.col("group_id").alias("a"))
     edges = _with_anchor(materialize(sharing.distinct(), "sharing"), right, "a", "b")
-    return _renamed(anchored, "group_id", connected_components(edges, task_edges))
+    return to_component(anchored, "group_id", connected_components(edges))
+
+
+def to_component(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its component, given the result of :func:`connected_components`."""
+    names = components.select(F.col("node").alias(column), F.col("component").alias("_name"))
+    return lookup(rows, names, [column]).withColumn(column, F.coalesce("_name", column)).select(*rows.columns)
 
 
 def _with_anchor(rows: DataFrame, key: str, member: str, name: str) -> DataFrame:
@@ -58,34 +63,26 @@ def _with_anchor(rows: DataFrame, key: str, member: str, name: str) -> DataFrame
     return lookup(rows, shared, [key]).withColumn(name, F.coalesce(name, member))
 
 
-def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its component in ``labels``, if it has one there."""
-    names = labels.select(F.col("node").alias(column), F.col("component").alias("_name"))
-    return lookup(rows, names, [column]).withColumn(column, F.coalesce("_name", column)).select(*rows.columns)
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
-
+def _contracted(pointing: DataFrame) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if partition := list(batches):
+            yield _stars(partition)
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer.node", "offer.hash").alias("component"))
+    return pointing.repartition("node").mapInArrow(contract, _STARS)
 
 
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-    ends = ends.reshape(-1, 2)
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Point each node of these edges straight at the smallest node that they connect it with."""
+    sources, targets, moved = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    nodes, edges = np.unique(np.concatenate([sources, targets]).astype(np.int64), return_inverse=True)
+    ends = edges = edges.reshape(2, -1)
     root = np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root[root], root):
             root = root[root]
         ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+        ends = ends[:, ends[0] != ends[1]]
+    changed = np.zeros(len(nodes), bool)
+    changed[edges[0, moved | (root[edges[0]] != edges[1])]] = True
+    return pa.record_batch({"node": nodes, "component": nodes[root], "moved": changed}).filter(nodes != nodes[root])

@@ -60,6 +60,16 @@ def following(value: Column) -> GroupFunction:
     )
 
 
+def latest(value: Column) -> GroupFunction:
+    """The last ``value`` that is not null, among the group's rows up to this one."""
+    return GroupFunction(
+        carried=lambda place, across: F.last(F.max_by(value, F.when(value.isNotNull(), place)), True).over(
+            across.rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        result=lambda within, carried: F.coalesce(F.last(value, True).over(within), carried),
+    )
+
+
 def running_sum(value: Column) -> GroupFunction:
     """The sum of ``value``, which must not be null, over the group's rows up to this one."""
     return GroupFunction(
