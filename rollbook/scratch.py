@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +18,23 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # For each shared folder, the subfolder that this process has made there.
 _own_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    shared = _shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = files.make_temporary_folder(spark, shared, "rollbook")
-    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new path under ``spark.checkpoint.dir``. It lasts until its :func:`scratch_scope` or the application ends."""
+    return f"{_scope_folder.get() or _own_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back, when the block ends, the scratch space that was taken inside it."""
+    with files.temporary_folder(spark, _own_folder(spark), "scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -31,10 +43,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, freezes anything that depends on partitioning, and gives the optimizer
     the true size of the result.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def materialize_and_release(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Like :func:`materialize` for the result of ``build``, whose own intermediate results are then removed."""
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(files.escape_glob(path))
+    with scratch_scope(spark):
+        return _written(build(), path)
 
 
 def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict]:
@@ -50,6 +66,18 @@ def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"]
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(path))
+
+
+def _own_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = files.make_temporary_folder(spark, shared, "rollbook")
+    return _own_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

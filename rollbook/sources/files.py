@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 class Entry(NamedTuple):
-    """A file or folder. ``path`` is fully qualified and not URL-encoded."""
+    """A file or folder. ``path`` is fully qualified and not URL-encoded; ``modified`` is in epoch milliseconds."""
 
     path: str
     name: str
     size: int
-    is_folder: bool
+    modified: int
+    is_folder: bool = False
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -48,7 +53,7 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
         found = status.getPath().toString()
         name = found.rsplit("/", 1)[-1]
         if not name.startswith(("_", ".")):
-            entries.append(Entry(found, name, status.getLen(), status.isDirectory()))
+            entries.append(Entry(found, name, status.getLen(), status.getModificationTime(), status.isDirectory()))
     return sorted(entries)
 
 
@@ -89,6 +94,21 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+@contextmanager
+def published_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden draft folder, which becomes ``path`` in one step if the block ends well and is removed if not.
+
+    Raises ``FileExistsError`` rather than replace anything.
+    """
+    file_system, location = _locate(spark, qualified(spark, path))
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    with temporary_folder(spark, location.getParent().toString(), "_draft") as draft:
+        yield draft
+        if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+            raise FileExistsError(path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder of a new name in ``parent``. That folder alone is removed when the JVM exits."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
@@ -98,6 +118,25 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Like :func:`make_temporary_folder`, but the new folder is removed as soon as the block ends."""
+    path = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
+
+
+@cache
+def _hadoop(context: SparkContext):
+    """Looking these up takes half a dozen calls into the JVM."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
