@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.llm.arrays import text_slices
-from rollbook.llm.frames import ROW_KEY, count_slots, join_findings, row_key, utf8
+from rollbook.llm.frames import ROW_KEY, count_slots, join_findings, map_texts, row_key, utf8
 from rollbook.llm.words import ALPHANUMERIC, ngrams, slots, spelled, split_words
 from rollbook.operators.keys import lookup
 from rollbook.scratch import materialize
@@ -156,7 +156,7 @@ def _probe(texts: DataFrame, screen: Broadcast, widths: Sequence[int], window_wo
             keys = {name: batch[name] for name in ("doc_id", *ROW_KEY)}
             yield pa.record_batch(keys | {"n_words": lengths, "probes": pa.array(probes, probes_type)})
 
-    return texts.mapInArrow(probe, schema)
+    return map_texts(texts, probe, schema)
 
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:

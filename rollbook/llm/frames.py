@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.llm.arrays import text_slices
 from rollbook.scratch import materialize_measured
@@ -19,6 +20,7 @@ BROADCAST_BYTES = 32 << 20
 ROW_KEY = ["id", "tag"]
 
 _STRIPE_SLOTS = 1 << 12
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def utf8(text: Column | str) -> Column:
@@ -36,6 +38,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def map_texts(texts: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows of text.
+
+    Spark's default batch of 64 MB is held several times over on its way to each worker. Unless the session
+    has chosen a size of its own, this sets it to 4 MB.
+    """
+    conf = texts.sparkSession.conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return texts.mapInArrow(function, schema)
+
+
 def join_findings(texts: DataFrame, findings: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join wide rows to narrow findings about them, leaving the wide rows in place if the findings are small.
 
@@ -72,7 +86,7 @@ def count_slots(texts: DataFrame, slots_of: Callable[[pa.RecordBatch], np.ndarra
         yield from stripes(sums)
 
     schema = "first bigint, counts binary"
-    summed = texts.mapInArrow(count, schema).repartition("first").mapInArrow(add, schema).toArrow()
+    summed = map_texts(texts, count, schema).repartition("first").mapInArrow(add, schema).toArrow()
     totals = np.zeros(width, np.int64)
     for first, counts in zip(summed["first"].to_pylist(), summed["counts"]):
         totals[first : first + _STRIPE_SLOTS] = np.frombuffer(counts.as_buffer(), np.int64)

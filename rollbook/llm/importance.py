@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import run_bounds, text_slices
-from rollbook.llm.frames import ROW_KEY, count_slots, join_findings, row_key, utf8
+from rollbook.llm.frames import ROW_KEY, count_slots, join_findings, map_texts, row_key, utf8
 from rollbook.llm.words import WITH_PUNCTUATION, ngrams, slots, split_words
 from rollbook.operators.ordering import assign_ids
 from rollbook.scratch import materialize_measured
@@ -133,7 +133,7 @@ def _log_weights(texts: DataFrame, log_ratios: np.ndarray, weighting: Weighting)
             weights = sums * (example_ngrams / np.maximum(counts, 1) if example_ngrams else 1.0)
             yield batch.drop_columns("text").append_column("log_weight", pa.array(weights, mask=counts == 0))
 
-    return texts.mapInArrow(weigh, texts.drop("text").withColumn("log_weight", F.lit(None).cast("double")).schema)
+    return map_texts(texts, weigh, texts.drop("text").withColumn("log_weight", F.lit(None).cast("double")).schema)
 
 
 def _best_size(ranked: DataFrame, scored: int) -> int:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.llm.arrays import text_slices
+from rollbook.llm.frames import map_texts
 from rollbook.llm.packing_plan import Recipe, plan_sequences
 from rollbook.llm.vocabulary import ChunkCache, Vocabulary, broadcast_vocabulary
 from rollbook.operators.ordering import number_rows
@@ -68,7 +69,7 @@ def cut_pieces(
 
     texts = docs.select(F.col(id_col), F.coalesce(text_col, F.lit(""))).toDF("id", "text")
     piece_fields = StructType.fromDDL("piece int, start bigint, length bigint, ids binary")
-    return texts.mapInArrow(cut, StructType([texts.schema["id"], *piece_fields])).withColumnRenamed("id", id_col)
+    return map_texts(texts, cut, StructType([texts.schema["id"], *piece_fields])).withColumnRenamed("id", id_col)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

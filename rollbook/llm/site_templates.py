@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.llm.arrays import text_slices
-from rollbook.llm.frames import ROW_KEY, join_findings, row_key
+from rollbook.llm.frames import ROW_KEY, join_findings, map_texts, row_key
 from rollbook.llm.html_outline import Outline
 from rollbook.llm.urls import host_of
 from rollbook.operators.keys import lookup
@@ -75,7 +75,7 @@ def _subtree_hashes(sources: DataFrame) -> DataFrame:
             yield pa.record_batch(keys | {"version": versions, "subtrees": pa.array(subtrees, subtrees_type)})
 
     schema = "id bigint, tag int, host bigint, version bigint, subtrees array<struct<digest: bigint, is_prose: boolean>>"
-    return sources.mapInArrow(hash_subtrees, schema)
+    return map_texts(sources, hash_subtrees, schema)
 
 
 def _recurring(outlines: DataFrame, min_pages: int, layout_share: float, prose_share: float) -> DataFrame:
@@ -97,7 +97,7 @@ def _main_texts(marked: DataFrame) -> DataFrame:
             yield pa.record_batch({"page": batch["page"], "text": texts, "n_template_subtrees": list(map(len, templates))})
 
     schema = StructType([marked.schema["page"]]).add("text", "string").add("n_template_subtrees", "long")
-    return marked.select("page", "host", "text", "templates").mapInArrow(extract, schema)
+    return map_texts(marked.select("page", "host", "text", "templates"), extract, schema)
 
 
 def _without_templates(outline: Outline, templates: set[int]) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.llm.arrays import text_slices
+from rollbook.llm.frames import map_texts
 from rollbook.llm.vocabulary import ChunkCache, Vocabulary, broadcast_vocabulary
 
 
@@ -39,7 +40,7 @@ def count_tokens(
     text = F.coalesce(text_col, F.lit(""))
     texts = docs.select(F.col(id_col), F.octet_length(text).cast("long"), text).toDF("id", "n_bytes", "text")
     schema = StructType(texts.schema.fields[:2]).add("n_tokens", "long")
-    return texts.mapInArrow(count, schema).withColumnRenamed("id", id_col)
+    return map_texts(texts, count, schema).withColumnRenamed("id", id_col)
 
 
 def merged_length(symbols: list[str | None], ranks: dict[tuple[str, str], int]) -> int:
