@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import GOLDEN, eight_bytes, joined_bytes, ranges, run_bounds, text_slices
-from rollbook.llm.frames import ROW_KEY, join_findings, let, row_key, utf8
+from rollbook.llm.frames import ROW_KEY, join_findings, let, map_texts, row_key, utf8
 from rollbook.operators.keys import lookup
-from rollbook.scratch import materialize, materialize_counted
+from rollbook.scratch import materialize, materialize_and_release, materialize_counted
 
 _ANCHOR_BYTES = 32
 _WINDOWS_AT_A_TIME = 1 << 16
@@ -71,14 +71,8 @@ def find_repeated_spans(
         raise ValueError("min_bytes and bucket_snippets must be positive")
     key = row_key(id_col, text_col)
     texts = docs.select(*key, utf8(text_col))
-    suspects = materialize(_windows_in_shared_buckets(texts, min_bytes), "suspects")
-    snippets = _snippets(join_findings(texts, suspects, ROW_KEY, "inner"), min_bytes)
-    cleared = _bounds(_unique_windows(_in_small_buckets(snippets, min_bytes, bucket_snippets), min_bytes))
-
-    judged = suspects.join(cleared.withColumnRenamed("bounds", "cleared"), ROW_KEY, "left")
-    repeated = _in_exactly_one(F.col("bounds"), F.coalesce("cleared", F.array()))
-    spans = judged.select(*ROW_KEY, let(repeated, lambda bounds: _covered_bytes(bounds, min_bytes)).alias("spans"))
-    rows = join_findings(docs.select(*key, F.struct("*").alias("row")), spans.where(F.size("spans") > 0), ROW_KEY)
+    spans = materialize_and_release(docs.sparkSession, lambda: _spans(texts, min_bytes, bucket_snippets), "spans")
+    rows = join_findings(docs.select(*key, F.struct("*").alias("row")), spans, ROW_KEY)
     return rows.select(F.col("row").withField("spans", F.coalesce("spans", F.array())).alias("row")).select("row.*")
 
 
@@ -140,6 +134,17 @@ def bucket_pointers(data: bytes, depth: int) -> np.ndarray:
     return pointers[: len(data)]
 
 
+def _spans(texts: DataFrame, min_bytes: int, bucket_snippets: int) -> DataFrame:
+    """The ``spans`` of each document that has any: what its suspect windows cover, unless sorting clears them."""
+    suspects = materialize(_windows_in_shared_buckets(texts, min_bytes), "suspects")
+    snippets = _snippets(join_findings(texts, suspects, ROW_KEY, "inner"), min_bytes)
+    cleared = _bounds(_unique_windows(_in_small_buckets(snippets, min_bytes, bucket_snippets), min_bytes))
+    judged = suspects.join(cleared.withColumnRenamed("bounds", "cleared"), ROW_KEY, "left")
+    repeated = _in_exactly_one(F.col("bounds"), F.coalesce("cleared", F.array()))
+    spans = let(repeated, lambda bounds: _covered_bytes(bounds, min_bytes))
+    return judged.where(~F.col("bounds").eqNullSafe(F.col("cleared"))).select(*ROW_KEY, spans.alias("spans"))
+
+
 def _windows_in_shared_buckets(texts: DataFrame, min_bytes: int) -> DataFrame:
     """Per document, the :func:`_bounds` of the windows whose anchor's q-gram is an anchor elsewhere too."""
 
@@ -152,7 +157,7 @@ def _windows_in_shared_buckets(texts: DataFrame, min_bytes: int) -> DataFrame:
                 columns = {"start": runs.start[first], "end": runs.end[last], "bucket": runs.bucket[first]}
                 yield _keyed(batch, runs.row[first], **columns, count=anchors)
 
-    runs = materialize(texts.mapInArrow(anchor, f"{_RUNS}, bucket bigint, count bigint"), "anchors")
+    runs = materialize(map_texts(texts, anchor, f"{_RUNS}, bucket bigint, count bigint"), "anchors")
     sizes = runs.groupBy("bucket").agg(F.sum("count").alias("count"))
     shared = materialize(sizes.where(F.col("count") > 1), "buckets")
     return _bounds(lookup(runs.drop("count"), shared.select("bucket"), ["bucket"], "left_semi", counts=shared))
@@ -175,7 +180,7 @@ def _snippets(suspects: DataFrame, min_bytes: int) -> DataFrame:
                 columns = {"start": starts[runs.row] + runs.start, "bucket": runs.bucket, "lead": runs.lead}
                 yield _keyed(batch, rows[runs.row], **columns, text=[stretches[i][a:b] for i, a, b in places])
 
-    return suspects.mapInArrow(cut, _SNIPPETS).withColumn("copies", F.lit(1))
+    return map_texts(suspects, cut, _SNIPPETS).withColumn("copies", F.lit(1))
 
 
 def _in_small_buckets(snippets: DataFrame, min_bytes: int, limit: int) -> DataFrame:
