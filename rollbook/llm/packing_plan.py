@@ -16,6 +16,8 @@ import numpy as np
 # The fit ends when no pattern's lengths have more pieces than this left over, as rounding would undo the gain.
 _TOLERANCE = 0.5
 _STEPS_PER_LENGTH = 8
+# Added to the fitted repeats before rounding down. Lower ones leave the residual more pieces to choose from.
+_ROUNDINGS = (0.5, 1e-6, -0.5, -1.0, -2.0)
 
 
 class Recipe(NamedTuple):
@@ -29,15 +31,8 @@ def plan_sequences(histogram: np.ndarray) -> list[Recipe]:
     """Recipes with exactly ``histogram[n]`` places of each length n. The histogram's last index is the capacity."""
     patterns = full_patterns(histogram)
     fitted = fit_repeats(patterns, histogram)
-    remaining, recipes = histogram.tolist(), []
-    for index in np.argsort(-fitted, kind="stable")[: np.count_nonzero(fitted)]:
-        contents = Counter(filter(None, patterns[index].tolist()))
-        repeats = min(round(fitted[index]), *(remaining[length] // count for length, count in contents.items()))
-        if repeats:
-            recipes.append(Recipe(tuple(contents.items()), repeats))
-            for length, count in contents.items():
-                remaining[length] -= count * repeats
-    return recipes + pack_residual(remaining)
+    plans = (_rounded(patterns, np.maximum(fitted + shift, 0) * (fitted > 0), histogram) for shift in _ROUNDINGS)
+    return min(plans, key=lambda plan: sum(recipe.repeats for recipe in plan))
 
 
 def full_patterns(histogram: np.ndarray) -> np.ndarray:
@@ -102,6 +97,19 @@ def pack_residual(histogram: list[int]) -> list[Recipe]:
     return [recipe for _, recipe in by_room]
 
 
+def _rounded(patterns: np.ndarray, fitted: np.ndarray, histogram: np.ndarray) -> list[Recipe]:
+    """Whole repeats of each pattern as far as the pieces last, the most used first, and then the residual."""
+    remaining, recipes = histogram.tolist(), []
+    for index in np.argsort(-fitted, kind="stable")[: np.count_nonzero(fitted)]:
+        contents = Counter(filter(None, patterns[index].tolist()))
+        repeats = min(int(fitted[index]), *(remaining[length] // count for length, count in contents.items()))
+        if repeats:
+            recipes.append(Recipe(tuple(contents.items()), repeats))
+            for length, count in contents.items():
+                remaining[length] -= count * repeats
+    return recipes + pack_residual(remaining)
+
+
 class _UpdatedMatrix:
     """A symmetric matrix that gathers its rank-one updates and applies many in one matrix product."""
 
