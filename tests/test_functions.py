@@ -1,6 +1,9 @@
 """The column expressions, value by value."""
 
+import subprocess
+import sys
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -105,3 +108,17 @@ def test_fields_of_any_line(spark, lines):
 def test_very_long_lines_are_parsed_whole(spark):
     lines = ['"' + 'a,""' * 50_000 + '",end', '"a",' * 50_000 + "end"]
     assert parsed(spark, lines) == [['a,"' * 50_000, "end"], ["a"] * 50_000 + ["end"]]
+
+
+@pytest.mark.parametrize("language", ["tr", "lt"])
+def test_usernames_do_not_depend_on_the_locale(language):
+    """A JVM's locale is fixed when it starts, so each is tried in a process of its own."""
+    script = f"""
+from rollbook.functions.names import username
+from rollbook.session import build_session
+spark = build_session(settings={{"spark.driver.extraJavaOptions": "-Duser.language={language}"}})
+people = spark.sql("SELECT 'IVÁN İÍJ\\u0301' AS first_name, 'Novák' AS last_name")
+print(ascii(people.select(username()).first()[0]))
+"""
+    ran = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, cwd=Path(__file__).parents[1])
+    assert ran.stdout.strip() == ascii("iván_i̇íj́_novak")
