@@ -127,34 +127,41 @@ def resent_files(people: DataFrame) -> DataFrame:
     )
 
 
-def slipped_emails(people: DataFrame, min_rows: int = 3) -> DataFrame:
-    """The stretches of a file in which each row carries the email of the row before it, or after it.
+def slipped_emails(people: DataFrame) -> DataFrame:
+    """The stretches of a file in which rows carry the email of the row before them, or after them.
 
     Such rows break no rule, so a load would store every one under a stranger's address. They give
-    themselves away because most addresses spell their owner's last name.
+    themselves away because their address spells more of a neighbour's name than of their own. A stretch
+    goes on across rows that spell nobody and across people who were sent twice in a row, and ends at anyone
+    else with their own address. One borrowed address is only a household, so a stretch has at least two.
+    ``row_count`` is the number of rows with a neighbour's address.
     """
-    letters = F.struct(plain_letters("last_name").alias("name"), plain_letters("email").alias("email"))
-    rows = materialize(people.select("file_name", "row_id", letters.alias("own")), "spellings")
-
-    def spells(row: str) -> Column:
-        return F.col("own.email").contains(F.col(f"{row}.name"))
-
-    email_of = F.when(spells("own"), None).when(spells("before"), "previous_row").when(spells("after"), "next_row")
-    name = F.struct("own.name")
-    suspects = (
-        OrderedGroups.of(rows, ["file_name"], ["row_id"])
-        .with_columns(before=previous(name), after=following(name), place=running_sum(F.lit(1)))
-        .rows.select("file_name", "row_id", "place", email_of.alias("email_of"))
-        .dropna(subset="email_of")
+    name = F.struct(plain_letters("first_name").alias("first"), plain_letters("last_name").alias("last"))
+    spellings = people.select("file_name", "row_id", name.alias("own"), plain_letters("email").alias("email"))
+    rows = OrderedGroups.of(materialize(spellings, "spellings"), ["file_name"], ["row_id"])
+    rows = rows.with_columns(before=previous(F.col("own")), after=following(F.col("own")))
+
+    own, before, after = (
+        sum(F.col("email").contains(F.col(row)[part]).eqNullSafe(True).cast("int") for part in ("first", "last"))
+        for row in ("own", "before", "after")
+    )
+    email_of = F.when(before > F.greatest(own, after), "previous_row").when(after > F.greatest(own, before), "next_row")
+    sent_twice = F.col("own").eqNullSafe(F.col("before")) | F.col("own").eqNullSafe(F.col("after"))
+    ends_stretch = ~sent_twice & (own > F.greatest(before, after))
+    telling = rows.where(email_of.isNotNull() | ends_stretch).with_columns(
+        stretch=running_sum(ends_stretch.cast("int"))
     )
-    # Within a stretch, a row's place in its file and its place among the suspects rise in step.
     return (
-        OrderedGroups.of(materialize(suspects, "suspects"), ["file_name", "email_of"], ["place"])
-        .with_columns(suspect_no=running_sum(F.lit(1)))
-        .rows.groupBy("file_name", "email_of", (F.col("place") - F.col("suspect_no")).alias("stretch"))
-        .agg(F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"), F.count("*").alias("rows"))
-        .where(F.col("rows") >= min_rows)
-        .select("file_name", "first_row_id", "last_row_id", F.col("rows").alias("row_count"), "email_of")
+        telling.rows.where(email_of.isNotNull())
+        .groupBy("file_name", "stretch", email_of.alias("email_of"))
+        .agg(
+            F.min("row_id").alias("first_row_id"),
+            F.max("row_id").alias("last_row_id"),
+            F.count("*").alias("row_count"),
+            (F.min("email") != F.max("email")).alias("several_addresses"),
+        )
+        .where("several_addresses")
+        .select("file_name", "first_row_id", "last_row_id", "row_count", "email_of")
     )
 
 

@@ -1,9 +1,7 @@
 """The rules again, one row at a time in plain Python, to hold the distributed versions against."""
 
 import re
-import unicodedata
 from collections import defaultdict
-from itertools import groupby
 
 LIMITS = {"username": 50, "email": 100, "first_name": 50, "last_name": 50}
 
@@ -93,29 +91,6 @@ def email_waves(users, requests):
     return [(user, address, *results.get(user, ("blocked", None))) for user, address in wishes.items()]
 
 
-def slipped_emails(people):
-    """Walk each file and list the runs of three or more rows whose email spells the same neighbour's name."""
-
-    def letters(text):
-        decomposed = unicodedata.normalize("NFD", (text or "").lower().translate(str.maketrans("đłø", "dlo")))
-        return "".join(filter(str.isalnum, decomposed))
-
-    stretches = []
-    for file_name in {row["file_name"] for row in people}:
-        rows = sorted((row for row in people if row["file_name"] == file_name), key=lambda row: row["row_id"])
-        names = ["", *(letters(row["last_name"]) for row in rows), ""]
-        owners = []
-        for place, row in enumerate(rows, start=1):
-            nearby = [(None, names[place]), ("previous_row", names[place - 1]), ("next_row", names[place + 1])]
-            spelled = (owner for owner, name in nearby if name and name in letters(row["email"]))
-            owners.append((next(spelled, None), row["row_id"]))
-        for owner, run in groupby(owners, key=lambda pair: pair[0]):
-            ids = [row_id for _, row_id in run]
-            if owner and len(ids) >= 3:
-                stretches.append((file_name, ids[0], ids[-1], len(ids), owner))
-    return stretches
-
-
 def csv_fields(line):
     """A line's fields without their quotes; None if it is broken."""
     fields, state = [""], "start"

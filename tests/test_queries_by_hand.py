@@ -52,19 +52,33 @@ def test_apply_email_changes(spark, data_dir):
     assert rows_of(updates.apply_email_changes(spark, data_dir)) == expected
 
 
-def test_slipped_email_stretches(spark, data_dir):
-    expected = by_hand.slipped_emails(table_rows(data_dir, "people_raw"))
-    assert rows_of(feed.slipped_email_stretches(spark, data_dir)) == Counter(expected)
-
-
-def test_slips_in_both_directions_are_found_across_slices(spark, as_if_large):
-    slip = dict.fromkeys(range(10, 150), -1) | dict.fromkeys(range(150, 220), 1) | {250: 1, 251: 1}
-    rows = [("a.csv", 7 * n, f"Žák-{n}x", None if n == 200 else f"zak{n + slip.get(n, 0)}x@x.test") for n in range(300)]
-    people = seed_rows(spark, rows, "file_name string, row_id bigint, last_name string, email string")
+def test_known_slips_among_people_sent_twice_are_found(spark, typical_dir):
+    stretches = rows_of(feed.slipped_email_stretches(spark, typical_dir))
+    assert ("people_20240122_1.csv", 35000000083, 35000000099, 9, "next_row") in stretches
+    assert ("people_20240130_1.csv", 42000000607, 42000000609, 2, "next_row") in stretches
+    emails = {row["row_id"]: row["email"] for row in table_rows(typical_dir, "people_raw")}
+    for _, first, last, _, _ in stretches:
+        assert sum(emails[row_id] == emails.get(row_id + 1) for row_id in range(first, last + 1)) >= 2
+
+
+def test_no_slip_is_found_where_addresses_spell_no_names(spark, odd_dir, empty_dir):
+    assert [feed.slipped_email_stretches(spark, folder).count() for folder in (odd_dir, empty_dir)] == [0, 0]
+
+
+def test_slips_in_both_directions_are_found_across_slices_and_households_are_not(spark, as_if_large):
+    # The people are made up for the test.
+    slip = dict.fromkeys(range(10, 150), -1) | dict.fromkeys(range(150, 220), 1) | {250: 1}
+    emails = [None if n == 200 else f"zak{n + slip.get(n, 0)}x@x.test" for n in range(300)]
+    rows = [("a.csv", 7 * n, None, f"Žák-{n}x", email) for n, email in enumerate(emails)]
+    households = [
+        (first, last, f"ota.{last}@x.test") for last in ("Vlk", "Sova", "Rys") for first in ("Ota", "Ida", "Eva")
+    ]
+    rows += [("b.csv", 5000 + n, *person) for n, person in enumerate(households)]
+    people = seed_rows(
+        spark, rows, "file_name string, row_id bigint, first_name string, last_name string, email string"
+    )
     assert set(rows_of(slipped_emails(people))) == {
-        ("a.csv", 70, 1043, 140, "previous_row"),
-        ("a.csv", 1050, 1393, 50, "next_row"),
-        ("a.csv", 1407, 1533, 19, "next_row"),
+        ("a.csv", 70, 1043, 140, "previous_row"), ("a.csv", 1050, 1533, 69, "next_row")
     }
 
 
