@@ -32,7 +32,7 @@ def table_rows(data_dir, name):
 
 
 def assert_matches_sql(frame, sql, data_dir):
-    """The DataFrame has the columns and rows that DuckDB computes. Only floats may differ, in their last digits."""
+    """The DataFrame has DuckDB's columns and rows, whose number is returned. Floats may differ in their last digits."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
@@ -48,6 +48,7 @@ def assert_matches_sql(frame, sql, data_dir):
     (found_rows, found_numbers), (expected_rows, expected_numbers) = split(frame.collect()), split(expected)
     assert (found_rows - expected_rows, expected_rows - found_rows) == ({}, {})
     assert found_numbers == pytest.approx(expected_numbers, rel=1e-9, abs=1e-9)
+    return len(expected)
 
 
 def write_file(path, *lines):

@@ -16,4 +16,5 @@ def test_query_matches_its_sql(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     if "execution_by" in result.columns:
         assert set(values_of(result, "execution_by")) == {getpass.getuser()}
-    assert_matches_sql(result.drop("execution_by"), SQL[name], data_dir)
+    rows_compared = assert_matches_sql(result.drop("execution_by"), SQL[name], data_dir)
+    assert rows_compared or not data_dir.endswith("sf0.01"), "Typical data has something for every query to find"
