@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.errors import ConstraintError
 from rollbook.functions.names import USERNAME_RULES
 from rollbook.functions.times import utc_now
-from rollbook.plans import exports, keyless_load, maintenance, store_setup, user_load
+from rollbook.plans import erasure, exports, keyless_load, maintenance, store_setup, user_load
 from rollbook.plans.daily_load import DailyLoad, audit_run
+from rollbook.plans.database_load import load_into_database
+from rollbook.plans.sender_load import load_sender_files
 from rollbook.plans.strict_append import append_strictly
 from rollbook.queries.catalog import QUERIES
 from rollbook.schema import USERS, USERS_TRANSFORMED, TableSpec
 from rollbook.session import build_session
 from rollbook.sources.archive import restore_snapshot
 from rollbook.sources.csv import input_manifest, read_people
-from rollbook.sources.database_table import DatabaseStore
+from rollbook.sources.database_table import DatabaseStore, DatabaseTable
 from rollbook.sources.jdbc import Database
 from rollbook.sources.parquet_table import FolderStore
 from rollbook.sources.table import Store
@@ -102,6 +104,17 @@ def load_mixed(spark: SparkSession, args: Namespace) -> None:
     keyless_load.load_mixed_layouts(spark, args.input, _store(spark, args), args.run_time, target)
 
 
+def load_senders(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of files whose headers differ into users, keeping every other line in refused_lines."""
+    load_sender_files(spark, args.input, _store(spark, args), args.run_time).groupBy("outcome").count().show()
+
+
+def load_database(spark: SparkSession, args: Namespace) -> None:
+    """Insert the input's new people into the database, which gives them their ids and defaults."""
+    users = DatabaseTable(spark, args.database, USERS.named(args.table))
+    load_into_database(users, args.input, args.run_time, dict(args.csv_option))
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a range of delivery days in their own order."""
     report = user_load.backfill(_store(spark, args), _people(spark, args), args.first_day, args.last_day, args.run_time)
@@ -144,6 +157,11 @@ def purge(spark: SparkSession, args: Namespace) -> None:
     maintenance.purge_expired(_store(spark, args)(USERS), args.run_time).groupBy("decision").count().show()
 
 
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Write a dataset anew without the people whose retention period is over, with a receipt for each."""
+    log.info("Erased %d people", erasure.erase_expired(spark, args.data_dir, args.target_dir, args.run_time).count())
+
+
 def widen(spark: SparkSession, args: Namespace) -> None:
     """Fill an empty users table from an older store, given as Parquet, keeping its ids."""
     maintenance.widen(_store(spark, args)(USERS), spark.read.parquet(args.older), args.run_time)
@@ -167,7 +185,7 @@ def export_months(spark: SparkSession, args: Namespace) -> None:
 
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Put the input of the run at --run-time back from the archive."""
-    log.info("Restored %d files", len(restore_snapshot(spark, args.archive, args.run_time, args.target_dir)))
+    _print_by_file(restore_snapshot(spark, args.archive, args.run_time, args.target_dir))
 
 
 def stream_load(spark: SparkSession, args: Namespace) -> None:
@@ -227,6 +245,8 @@ def build_parser(environ: Mapping[str, str]) -> ArgumentParser:
     command.add_argument("--read-back", action="store_true", help="count the stored rows afterwards and show some")
 
     add(load_mixed, reads_input=True, table=keyless_load.PEOPLE_BY_FILE)
+    add(load_senders, reads_input=True)
+    add(load_database, reads_input=True, table=USERS)
 
     command = add(backfill, reads_input=True)
     command.add_argument("--first-day", type=date.fromisoformat, required=True)
@@ -246,6 +266,10 @@ def build_parser(environ: Mapping[str, str]) -> ArgumentParser:
     add(restore).add_argument("target_dir")
     add(stream_load, reads_input=True)
 
+    command = add(erase)
+    command.add_argument("data_dir")
+    command.add_argument("target_dir", help="a new folder for the dataset without those people")
+
     command = add(stream)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("landing_dir")

@@ -11,3 +11,11 @@ class StaleDataError(RuntimeError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed a table after it was opened, so the checks made against it are stale."""
+
+
+class InputChangedError(RuntimeError):
+    """A run has stored rows from other input than it is now given."""
+
+
+class UnbalancedLoadError(RuntimeError):
+    """The rows that a load would insert and has quarantined do not add up to the rows it read."""

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.times import time_value, utc_now
 from rollbook.functions.values import any_of, cut_padding, exceeds, stored_length
 from rollbook.operators.keys import key_values
-from rollbook.schema import Computed, Field, TableSpec
+from rollbook.schema import MALFORMED_LINE, Computed, Field, TableSpec
 
+MALFORMED = "malformed"
 TOO_LONG = "too_long"
 
 
@@ -24,8 +25,12 @@ def row_fault(spec: TableSpec) -> Column:
 
 
 def with_fault(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``fault``, judged on the table's columns that ``rows`` has. Defaults will fill the others."""
-    return rows.withColumn("fault", row_fault(spec.only(rows.columns)))
+    """Add ``fault``, judged on the table's columns that ``rows`` has. Defaults will fill the others.
+
+    A row that stands for an unreadable line has the fault ``malformed``.
+    """
+    malformed = F.isnotnull(MALFORMED_LINE) if MALFORMED_LINE in rows.columns else F.lit(False)
+    return rows.withColumn("fault", F.when(malformed, MALFORMED).otherwise(row_fault(spec.only(rows.columns))))
 
 
 def valid_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_fields import field_value, header_names, is_blank, is_broken, split_fields, without_mark
+from rollbook.functions.names import lowercase
+from rollbook.operators.constraints import MALFORMED
 from rollbook.operators.keys import lookup
 from rollbook.schema import CONTACT_COLUMNS
 from rollbook.scratch import materialize
@@ -57,10 +59,25 @@ def scan_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str])
 
     Names match in any case. A value is null if its column is missing, its line too short or it is empty.
     """
-    positions = {f"_{name}_at": F.array_position(_lowered_names(), name).cast("int") - 1 for name in columns}
-    rows = _readable(_data_lines(lines, headers, **positions))
-    values = [field_value(F.get("fields", f"_{name}_at")).alias(name) for name in columns]
-    return rows.select("file_name", "line_no", *values)
+    rows = _readable(_data_lines(lines, headers, **_positions(columns)))
+    return rows.select("file_name", "line_no", *map(_value, columns))
+
+
+def parse_strictly(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every line after a header, with the named columns or with why it is ``unreadable``.
+
+    That is ``missing_columns`` if its header lacks one of them, and ``malformed`` if it has broken quotes, has
+    more or fewer fields than the header, or repeats it. A leading byte-order mark is ignored.
+    """
+    header, line = without_mark(F.col("header")), without_mark(F.col("line_text"))
+    per_file = {"header": header, "width": F.size(_lowered_names()), "loadable": missing_columns(columns) == ""}
+    rows = _data_lines(lines, headers, **per_file, **_positions(columns))
+    rows = rows.withColumn(
+        "fields", F.when(F.col("loadable") & (line != F.col("header")) & ~is_broken(line), split_fields(line))
+    )
+    rows = rows.withColumn("fields", F.when(F.size("fields") == F.col("width"), F.col("fields")))
+    unreadable = F.when(~F.col("loadable"), "missing_columns").when(F.isnull("fields"), MALFORMED)
+    return rows.select("file_name", "line_no", "line_text", unreadable.alias("unreadable"), *map(_value, columns))
 
 
 def bad_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -132,8 +149,16 @@ def _flags(*types: str) -> int:
     return sum(1 << INFERRED_TYPES.index(name) for name in types)
 
 
+def _positions(columns: Sequence[str]) -> dict[str, Column]:
+    return {f"_{name}_at": F.array_position(_lowered_names(), name).cast("int") - 1 for name in columns}
+
+
+def _value(name: str) -> Column:
+    return field_value(F.get("fields", f"_{name}_at")).alias(name)
+
+
 def _lowered_names() -> Column:
-    return header_names(F.lower("header"))
+    return header_names(lowercase("header"))
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame, **per_file: Column) -> DataFrame:

@@ -6,18 +6,23 @@ Feeds are full of such keys: placeholder names, shared mailboxes, one very large
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 200
+from rollbook.scratch import materialize
+from rollbook.sources.literal import seed_rows
 
+# A key is hot if it fills more than one part in so many of an average shuffle partition.
+_HOT_PARTS = 4
 _SAMPLE_BYTES = 1 << 20
 _MIN_SAMPLE_FRACTION = 0.01
 _SALTS_PER_PARTITION = 16
 _SALT = "_salt"
+# The steps of a plan that make it too costly to run a second time.
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Window|Repartition|MapIn|FlatMap)", re.MULTILINE)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -51,22 +56,43 @@ def lookup(
 
     If ``per_key`` is within Spark's broadcast threshold, it is broadcast. Otherwise the keys that would
     swell a shuffle partition are salted, and only their entries in ``per_key`` are repeated. The salt is a
-    hash of the whole row, so merge exact copies first. Hot keys are found in a sample of ``rows`` or, where
-    it is at hand, in ``counts``, each key's ``count`` of rows. Which are found never affects the result.
+    hash of the whole row, so merge exact copies first. Hot keys are found in ``counts``, each key's ``count`` of
+    rows, exact or :func:`sampled`. Without it they are found in a sample of ``rows``, which are written out first
+    unless they are a plain scan, so no join or aggregate runs twice. Which are found never affects the result.
     """
     if is_small(per_key):
         return rows.join(F.broadcast(per_key), list(keys), how)
+    if is_small(rows):
+        return rows.join(per_key, list(keys), how)
+    if counts is None and _COSTLY_STEP.search(rows._jdf.queryExecution().optimizedPlan().toString()):
+        rows = materialize(rows, "lookup")
     key_hash = F.xxhash64(*keys)
-    salts = {} if is_small(rows) else _salts_of_hot_keys(_sampled(rows) if counts is None else counts, key_hash)
+    salts = _salts_of_hot_keys(sampled(rows) if counts is None else counts, key_hash)
     if not salts:
         return rows.join(per_key, list(keys), how)
-    by_hash = F.create_map(*map(F.lit, chain.from_iterable(salts.items())))
-    salt_count = F.when(key_hash.isin(*salts), by_hash[key_hash]).otherwise(1)
-    spread = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salt_count))
-    repeated = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    hot = F.broadcast(seed_rows(rows.sparkSession, salts.items(), "_hash bigint, _salts int"))
+    salt_count = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key_hash == F.col("_hash"), "left").withColumn(_SALT, salt).drop(*hot.columns)
+
+    spread = salted(rows, F.pmod(F.hash(*rows.columns), salt_count))
+    repeated = salted(per_key, F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def candidate_rows(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``stored`` whose ``key`` the batch has, or all of them if its keys are too many to broadcast.
+
+    A day's batch is tiny beside the table that it is checked against. The table is then only scanned, and
+    next to none of it is shuffled for the join that follows.
+    """
+    wanted = batch.select(key)
+    if is_small(stored.select(key)) or not is_small(wanted):
+        return stored
+    return stored.join(F.broadcast(wanted), key, "left_semi").select(*stored.columns)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a DataFrame's size, which errs on the large side after filters and joins."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -77,21 +103,22 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _sampled(rows: DataFrame) -> DataFrame:
+def sampled(rows: DataFrame) -> DataFrame:
+    """A sample of ``rows`` that can serve as the ``counts`` of :func:`lookup`."""
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / (estimated_bytes(rows) + 1)))
     return rows.sample(fraction, seed=0).withColumn("count", F.lit(1))
 
 
 def _salts_of_hot_keys(counts: DataFrame, key_hash: Column) -> dict[int, int]:
-    """By key hash, the number of salts for each key that fills over a quarter of an average partition."""
+    """By key hash, the number of salts for each hot key. There are fewer than ``_HOT_PARTS`` of them per partition."""
     partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sums = counts.select(key_hash.alias("key"), "count").rollup("key").agg(F.sum("count").alias("rows"))
-    largest = dict(sums.orderBy(F.desc("rows"), "key").take(MAX_HOT_KEYS + 1))
+    largest = dict(sums.orderBy(F.desc("rows"), "key").take(_HOT_PARTS * partitions + 1))
     per_partition = largest.pop(None, 0) / partitions
     return {
         key: math.ceil(_SALTS_PER_PARTITION * rows / per_partition)
         for key, rows in largest.items()
-        if rows > max(1, per_partition / 4)
+        if rows > max(1, per_partition / _HOT_PARTS)
     }
 
 

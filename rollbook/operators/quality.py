@@ -35,13 +35,17 @@ def freshness_check(rows: DataFrame, days: Sequence[date], column: str = "create
     )
 
 
-def freshness_result(rows: DataFrame, table_name: str, day: date) -> DataFrame:
-    """The freshness check as a row of the quality table."""
-    return rows.agg(
+def freshness_result(rows: DataFrame, table_name: str, day: date, row_count: int | Column) -> DataFrame:
+    """The freshness check of a table of ``row_count`` rows, as a row of the quality table.
+
+    The date filter reaches the scan, or the database, and one fresh row is enough.
+    """
+    found = created_since(rows, day).limit(1).agg((F.count("*") > 0).alias("passed"))
+    return found.select(
         F.lit(table_name).alias("table_name"),
         F.lit(FRESHNESS_CHECK).alias("check_name"),
-        (F.count_if(F.col("created_at") >= time_value(day)) > 0).alias("passed"),
-        F.count("*").alias("records_checked"),
+        "passed",
+        F.lit(row_count).cast("bigint").alias("records_checked"),
         F.lit(None).cast("bigint").alias("records_failed"),
     )
 
@@ -77,4 +81,4 @@ def quality_report(batch: DataFrame, batch_name: str, target: DataFrame, spec: T
     both = row_totals.unionByName(key_totals, allowMissingColumns=True)
     totals = both.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in both.columns))
     results = check_results(totals, batch_name, F.col("rows"), {name: F.col(name) for name in both.columns[1:]})
-    return results.unionByName(freshness_result(target, spec.name, day))
+    return results.unionByName(freshness_result(target, spec.name, day, target.agg(F.count("*")).scalar()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.times import time_value
 from rollbook.functions.values import cut_padding, stored_length
 from rollbook.operators.constraints import TOO_LONG
-from rollbook.operators.keys import key_set, lookup
+from rollbook.operators.keys import key_set, lookup, sampled
 from rollbook.operators.ordering import OrderedGroups, following, previous, running_sum
 from rollbook.schema import USERS
 
@@ -78,8 +78,8 @@ def requests_left_aside(users: DataFrame, requests: DataFrame) -> DataFrame:
         .when(~F.col("column_name").isin(*PLAIN_COLUMNS), UNKNOWN_COLUMN)
         .when(request_too_long(), TOO_LONG)
     )
-    judged = lookup(requests.distinct(), known, ["user_id"]).select(*requests.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    judged = lookup(requests.distinct(), known, ["user_id"], counts=sampled(requests))
+    return judged.select(*requests.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def audit_requests(users: DataFrame, requests: DataFrame) -> DataFrame:
@@ -88,7 +88,9 @@ def audit_requests(users: DataFrame, requests: DataFrame) -> DataFrame:
     sets_email = F.col("column_name") == "email"
     emails = key_set(users.select(F.col("email").alias("_email")), "_email", "_held")
     stored = users.select(F.col("id").alias("user_id"), F.struct(*EDITABLE_COLUMNS).alias("_user"))
-    screened = lookup(once.withColumn("_email", F.when(sets_email, requested_value())), emails, ["_email"])
+    wanted_email = F.when(sets_email, requested_value())
+    counts = sampled(requests).withColumn("_email", wanted_email)
+    screened = lookup(once.withColumn("_email", wanted_email), emails, ["_email"], counts=counts)
     stored_value = _by_requested_column({name: F.col("_user")[name] for name in EDITABLE_COLUMNS})
     verdict = (
         F.when(F.col("_user").isNull(), UNKNOWN_USER)
@@ -99,7 +101,8 @@ def audit_requests(users: DataFrame, requests: DataFrame) -> DataFrame:
         .when(F.col("_held"), "email_taken")
         .otherwise("ok")
     )
-    return lookup(screened, stored, ["user_id"]).select("change_id", "deliveries", verdict.alias("verdict"))
+    judged = lookup(screened, stored, ["user_id"], counts=counts)
+    return judged.select("change_id", "deliveries", verdict.alias("verdict"))
 
 
 def attribute_history(users: DataFrame, requests: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def attribute_history(users: DataFrame, requests: DataFrame) -> DataFrame:
     )
     stored_value = _by_requested_column({name: F.col(name) for name in EDITABLE_COLUMNS})
     originals = asked.select(*key).distinct().join(stored, "user_id").select(*key, stored_value.alias("column_value"))
-    changes = lookup(asked.distinct(), stored.select("user_id"), ["user_id"], "left_semi")
+    changes = lookup(asked.distinct(), stored.select("user_id"), ["user_id"], "left_semi", counts=sampled(asked))
 
     value = F.struct("column_value")
     versions = (

@@ -4,40 +4,69 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.errors import StaleDataError
+from rollbook.errors import InputChangedError, StaleDataError
 from rollbook.functions.times import STAMP_FORMAT, time_value, utc_now
 from rollbook.operators import admission
-from rollbook.operators.constraints import TOO_LONG
+from rollbook.operators.constraints import MALFORMED, TOO_LONG, as_stored, with_fault
+from rollbook.operators.keys import lookup
 from rollbook.operators.quality import FRESHNESS_CHECK, check_results, freshness_result
 from rollbook.operators.transform import with_username
 from rollbook.plans.user_load import load_users
 from rollbook.plans.writes import insert_records
 from rollbook.reports.runs import has_status
-from rollbook.schema import FAILED, METRICS, QUALITY_RESULTS, QUARANTINE, SUCCESS, TASKS, USERS, TableSpec
-from rollbook.scratch import materialize, scratch_path
+from rollbook.schema import (
+    BIGINT,
+    CONTACT_COLUMNS,
+    FAILED,
+    METRICS,
+    PLACE,
+    QUALITY_RESULTS,
+    QUARANTINE,
+    SUCCESS,
+    TASKS,
+    USERS,
+    Field,
+    TableSpec,
+    text_fields,
+)
+from rollbook.scratch import materialize
 from rollbook.sources import files
-from rollbook.sources.archive import archive_snapshot, restore_snapshot
-from rollbook.sources.csv import CsvOptions, read_people
+from rollbook.sources.archive import PART_BYTES, Copy, archive_snapshot, list_archive, part_names
+from rollbook.sources.csv import CsvOptions, read_people, read_records, spans_lines
+from rollbook.sources.literal import seed_rows
 from rollbook.sources.table import Store
 
 log = logging.getLogger(__name__)
 
 # The checks recorded for each delivery, and the quarantine outcomes that count against them.
 DELIVERY_CHECKS = {
+    "well_formed": [MALFORMED],
     "email_not_null": ["null_email"],
     "within_limits": [TOO_LONG],
     "username_unique": [admission.USERNAME_EXISTS, admission.USERNAME_REPEATED],
     "email_unique": [admission.EMAIL_EXISTS, admission.EMAIL_REPEATED],
 }
 
+RUN_INPUTS = TableSpec(
+    "run_inputs",
+    "The files that each attempt at a daily load set out to read",
+    (
+        Field("batch", required=True, max_length=400),
+        *text_fields("path", "name"),
+        Field("size", BIGINT),
+        Field("modified", BIGINT),
+    ),
+)
+
 
 @dataclass(frozen=True)
 class DailyLoad:
@@ -46,6 +75,9 @@ class DailyLoad:
     Every attempt at a task is recorded in the metrics table, and a failure ends the run. Running it
     again with the same ``run_ts`` resumes at the first task without a recorded success; all writes are
     labelled, so even a task that stopped halfway stores nothing twice.
+
+    From its first stored row on, a run is tied to the files that it listed then. A file that lands later is
+    neither loaded nor archived, and waits for the next run.
     """
 
     spark: SparkSession
@@ -63,16 +95,27 @@ class DailyLoad:
         return f"{self.dag_id}/{self.target.name}/{self.run_ts:{STAMP_FORMAT}}"
 
     def run(self) -> None:
-        """Do the tasks that are still open, raising the first failure."""
+        """Do the tasks that are still open, raising the first failure.
+
+        Raises ``InputChangedError`` if the run has finished and the input has files that it did not load.
+        """
         steps = dict(zip(TASKS, (self.check_input, self.load, self.validate, self.archive), strict=True))
         metrics = self.store(METRICS)
         remaining = [task for task in TASKS if metrics.rows_written(f"{self.label}/{task}") is None]
+        if not remaining and set(self._present()) - set(self.inputs()):
+            raise InputChangedError(f"{self.label} has loaded other files; give these a run time of their own")
         if 0 < len(remaining) < len(TASKS):
             log.info("%s: resuming at %s", self.label, remaining[0])
             self._record_interruption(remaining[0])
         for task in remaining:
             self._attempt(task, steps[task])
 
+    def inputs(self) -> list[files.Entry]:
+        """The files that the run's latest attempt at loading has listed."""
+        labels = self._listings()
+        listed = self.store(RUN_INPUTS).read_batch(labels[-1]).drop("batch").collect() if labels else []
+        return sorted(files.Entry(*row) for row in listed)
+
     def check_input(self) -> None:
         """Raise ``FileNotFoundError`` unless there is an input file."""
         found = files.list_input(self.spark, self.input_path)
@@ -80,19 +123,25 @@ class DailyLoad:
 
     def load(self) -> int:
         """Insert the new people, quarantine the other rows, and return how many were inserted."""
-        batch = with_username(read_people(self.spark, self.input_path, self.csv_options))
-        return load_users(self.store, batch, F.col("row_id"), self.label, self.run_ts, self.target)
+        inserted = self.store(self.target).rows_written(self.label)
+        if inserted is not None:
+            return inserted
+        has_begun = self.store(QUARANTINE).rows_written(self.label) is not None
+        inputs = self._unchanged_inputs() if has_begun else self._list_inputs()
+        batch = with_username(read_people(self.spark, inputs, self.csv_options))
+        return load_users(self.store, batch, F.col(PLACE), self.label, self.run_ts, self.target)
 
     def validate(self) -> None:
         """Record the delivery's checks and the freshness check. Raise ``StaleDataError`` if that fails."""
         users = self.store(self.target)
-        refused = self.store(QUARANTINE).read().where(F.col("batch") == self.label)
+        refused = self.store(QUARANTINE).read_batch(self.label)
         totals = refused.agg(
             (F.count("*") + (users.rows_written(self.label) or 0)).alias("rows"),
             *(F.count_if(F.col("outcome").isin(outcomes)).alias(name) for name, outcomes in DELIVERY_CHECKS.items()),
         )
         delivery = check_results(totals, "input", F.col("rows"), {name: F.col(name) for name in DELIVERY_CHECKS})
-        checks = delivery.unionByName(freshness_result(users.read(), self.target.name, self.run_ts.date())).collect()
+        freshness = freshness_result(users.read(), self.target.name, self.run_ts.date(), users.row_count())
+        checks = delivery.unionByName(freshness).collect()
 
         fresh = any(check.passed for check in checks if check.check_name == FRESHNESS_CHECK)
         label = f"{self.label}/{'fresh' if fresh else 'stale'}"
@@ -101,8 +150,28 @@ class DailyLoad:
             raise StaleDataError(f"No row of {self.target.name} was created on or after {self.run_ts.date()}")
 
     def archive(self) -> None:
-        """Keep a stamped copy of each input file."""
-        archive_snapshot(self.spark, files.list_input(self.spark, self.input_path), self.archive_dir, self.run_ts)
+        """Keep a stamped copy of each file that was loaded."""
+        part_bytes = None if spans_lines(self.csv_options) else PART_BYTES
+        archive_snapshot(self.spark, self._unchanged_inputs(), self.archive_dir, self.run_ts, part_bytes)
+
+    def _present(self) -> list[files.Entry]:
+        return [entry for entry in files.list_entries(self.spark, self.input_path) if not entry.is_folder]
+
+    def _listings(self) -> list[str]:
+        table, labels = self.store(RUN_INPUTS), (f"{self.label}/{attempt}" for attempt in count())
+        return list(takewhile(table.rows_written, labels))
+
+    def _list_inputs(self) -> list[files.Entry]:
+        inputs, label = files.list_input(self.spark, self.input_path), f"{self.label}/{len(self._listings())}"
+        rows = [(label, entry.path, entry.name, entry.size, entry.modified) for entry in inputs]
+        self.store(RUN_INPUTS).append(seed_rows(self.spark, rows, RUN_INPUTS.schema).coalesce(1), label)
+        return inputs
+
+    def _unchanged_inputs(self) -> list[files.Entry]:
+        inputs = self.inputs()
+        if changed := sorted(entry.name for entry in set(inputs) - set(self._present())):
+            raise InputChangedError(f"{', '.join(changed)} changed or went missing after {self.label} began to load")
+        return inputs
 
     def _attempt(self, task: str, step: Callable[[], int | None]) -> None:
         started = time.monotonic()
@@ -137,21 +206,42 @@ class DailyLoad:
 
 
 def audit_run(job: DailyLoad) -> DataFrame:
-    """For each file of a finished run, the users ``inserted`` from it and its ``archived_rows``.
+    """For each file of a run, the users ``inserted`` from it and its ``archived_rows``.
 
-    It trusts none of the run's own counts: the archived input is restored and read again, and a row
-    counts as inserted if it is not in the quarantine and its username is stored.
+    It trusts none of the run's own counts. The archived parts are parsed where they lie, and a valid row
+    counts as inserted if it is not in the quarantine and its username is stored. Raises ``FileNotFoundError``
+    if a file is not archived, unless the run has recorded that its freshness check failed.
     """
-    restored = scratch_path(job.spark, "restored")
-    restore_snapshot(job.spark, job.archive_dir, job.run_ts, restored)
-    archived = with_username(read_people(job.spark, restored, job.csv_options))
-    archived = materialize(archived.select("file_name", "row_id", "username"), "archived")
-    refused = job.store(QUARANTINE).read().where(F.col("batch") == job.label)
-    inserted = (
-        archived.join(refused, "row_id", "left_anti")
-        .join(job.store(job.target).read().select("username").distinct(), "username", "left_semi")
-        .groupBy("file_name")
-        .agg(F.count("*").alias("inserted"))
+    spark, inputs, results = job.spark, set(job.inputs()), job.store(QUALITY_RESULTS)
+    copies = [copy for copy in list_archive(spark, job.archive_dir, job.run_ts) if copy.source in inputs]
+    was_stale = results.rows_written(f"{job.label}/stale") and not results.rows_written(f"{job.label}/fresh")
+    if not inputs or (len(copies) < len(inputs) and not was_stale):
+        raise FileNotFoundError(f"{job.archive_dir} lacks input of {job.label}")
+
+    columns = ["file_name", *CONTACT_COLUMNS]
+    refused = job.store(QUARANTINE).read_batch(job.label).select(*columns, F.lit(-1).alias("sign"))
+    rows = with_username(_archived_records(job, copies).select(*columns, F.lit(1).alias("sign")).union(refused))
+    valid_username = F.when(F.isnull("fault"), F.col("username")).alias("username")
+    balances = as_stored(with_fault(rows, USERS), USERS).groupBy("file_name", valid_username)
+    balances = balances.agg(F.count_if(F.col("sign") > 0).alias("records"), F.sum("sign").alias("not_refused"))
+    balances = materialize(balances, "balances")
+
+    gained = balances.where(F.col("not_refused") > 0).join(job.store(job.target).read(), "username", "left_semi")
+    gained = gained.select("file_name", "not_refused")
+    listed = seed_rows(
+        spark, [(entry.name, 0, 0) for entry in inputs], "file_name string, records long, not_refused long"
     )
-    totals = archived.groupBy("file_name").agg(F.count("*").alias("archived_rows"))
-    return inserted.join(totals, "file_name", "right").fillna(0)
+    everything = listed.unionByName(gained, True).unionByName(balances.select("file_name", "records"), True)
+    data_rows = F.greatest(F.sum("records") - 1, F.lit(0))
+    return everything.groupBy("file_name").agg(F.sum("not_refused").alias("inserted"), data_rows.alias("archived_rows"))
+
+
+def _archived_records(job: DailyLoad, copies: Sequence[Copy]) -> DataFrame:
+    """Every record of the copies with its ``file_name``. Each file's header is among them, as a malformed one."""
+    names = part_names(job.spark, copies)
+    header_path = next((copy.parts[0] for copy in copies if copy.source.size), None)
+    if header_path is None:
+        return seed_rows(job.spark, [], QUARANTINE.schema)
+    parts = [part for copy in copies for part in copy.parts]
+    records = read_records(job.spark, parts, header_path, job.csv_options, skip_headers=False)
+    return lookup(records.drop("file_name"), names, ["path"], "inner")

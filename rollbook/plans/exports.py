@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +24,7 @@ USERS_BY_MONTH = TableSpec(
     "users_by_month",
     "All users, in one folder per month of creation",
     (*(Field(field.name, field.type) for field in USERS.fields), Field("created_month")),
+    partition_by="created_month",
 )
 
 
@@ -53,11 +55,17 @@ def read_changes(spark: SparkSession, export_dir: str) -> DataFrame:
     return ParquetTable(spark, export_dir, CHANGED_USERS).read()
 
 
-def export_by_month(users: DataFrame, export_dir: str) -> None:
-    """Write users to one folder per month of creation. A month that is exported again is replaced."""
+def export_by_month(users: DataFrame, export_dir: str, months: Collection[str] | None = None) -> None:
+    """Write users to one folder per month of creation, in place of the earlier export or of only its ``months``.
+
+    A month that has lost all its users, as after a purge, leaves the export too.
+    """
     month = F.coalesce(F.substring_index(F.col("created_at").cast("string"), "-", 2), F.lit(UNKNOWN_MONTH))
     export = ParquetTable(users.sparkSession, export_dir, USERS_BY_MONTH)
-    export.replace_partitions(users.withColumn("created_month", month), "created_month")
+    if months is None:
+        export.replace(users.withColumn("created_month", month))
+    else:
+        export.replace_partitions(users.withColumn("created_month", month), months)
 
 
 def read_by_month(spark: SparkSession, export_dir: str, since: date | None = None) -> DataFrame:

@@ -8,18 +8,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.times import STAMP_FORMAT
 from rollbook.operators import updates
-from rollbook.operators.admission import INSERTED, latest_wins
-from rollbook.operators.bloom import candidate_rows
+from rollbook.operators.admission import INSERTED, arrival_order, latest_wins
 from rollbook.operators.constraints import apply_defaults, with_fault
 from rollbook.operators.email_waves import APPLIED, plan_email_changes
-from rollbook.operators.keys import first_per_key, lookup
+from rollbook.operators.keys import candidate_rows, first_per_key, lookup
 from rollbook.operators.ordering import assign_ids
 from rollbook.operators.transform import compact, with_username
-from rollbook.plans.writes import quarantine_rows
+from rollbook.plans.writes import quarantine_rows, rows_label
 from rollbook.reports.accounts import PURGE, with_retention_decision
-from rollbook.schema import BIGINT, CONTACT_COLUMNS, INT, PERSON_COLUMNS, TIME, USERS, Field, TableSpec, text_fields
+from rollbook.schema import BIGINT, CONTACT_COLUMNS, INT, TIME, USERS, Field, TableSpec, text_fields
 from rollbook.scratch import materialize
 from rollbook.sources.table import Store, Table
 
@@ -59,11 +57,11 @@ def upsert_users(store: Store, people: DataFrame, run_ts: datetime) -> None:
 
     Invalid rows, and rows whose email would then be held twice, go to the quarantine.
     """
-    users, label = store(USERS), f"upsert/{run_ts:{STAMP_FORMAT}}"
+    users, label = store(USERS), rows_label("upsert", run_ts, people)
     stored = users.read()
-    batch = with_username(people.select("file_name", "row_id", *PERSON_COLUMNS))
+    batch, order = with_username(people.drop("delivery_date", "arrived_at")), arrival_order(people)
     judged = latest_wins(stored, batch)
-    kept = judged.where(F.col("clash").isNull()).select("row_id", "username", *CONTACT_COLUMNS)
+    kept = judged.where(F.col("clash").isNull()).select(order, "username", *CONTACT_COLUMNS)
 
     invalid = with_fault(batch, USERS).withColumnRenamed("fault", "outcome")
     refused = invalid.unionByName(judged.withColumnRenamed("clash", "outcome")).where(F.col("outcome").isNotNull())
@@ -73,14 +71,14 @@ def upsert_users(store: Store, people: DataFrame, run_ts: datetime) -> None:
     changes = updates.overwriting(kept, "username", CONTACT_COLUMNS)
     updated = updates.update_with_touch(known, changes, "username", run_ts)
     unknown = kept.join(known.select("username").distinct(), "username", "left_anti")
-    new = assign_ids(unknown, users.last_id(), ["row_id"])
+    new = assign_ids(unknown, users.last_id(), [order])
     merged = users.merge(updated.unionByName(apply_defaults(new, USERS, run_ts)), label)
     log.info("%s: updated or inserted %d users, quarantined %d rows", label, merged, quarantined)
 
 
 def apply_updates(store: Store, requests: DataFrame, run_ts: datetime) -> None:
     """Apply the requests that need no key check, and list the others in ``requests_left_aside``."""
-    users, label = store(USERS), f"update/{run_ts:{STAMP_FORMAT}}"
+    users, label = store(USERS), rows_label("update", run_ts, requests)
     stored = users.read()
     left_aside = store(REQUESTS_LEFT_ASIDE).append(updates.requests_left_aside(stored, requests), label)
     changes = materialize(updates.latest_changes(requests), "changes")
@@ -93,7 +91,7 @@ def apply_email_changes(store: Store, requests: DataFrame, run_ts: datetime) ->
 
     All waves go into one write, so no reader sees an address on its way from one user to the next.
     """
-    users, label = store(USERS), f"change-emails/{run_ts:{STAMP_FORMAT}}"
+    users, label = store(USERS), rows_label("change-emails", run_ts, requests)
     stored = users.read()
     plan = materialize(plan_email_changes(stored, requests), "email-plan")
     planned = store(EMAIL_CHANGES).append(plan, label)
@@ -133,7 +131,7 @@ def widen(users: Table, narrow: DataFrame, run_ts: datetime) -> int:
 
 def merge_store(store: Store, older: DataFrame, run_ts: datetime) -> None:
     """Merge an older store's accounts into users under new ids, and record in ``merged_ids`` where each went."""
-    users, label = store(USERS), f"merge/{run_ts:{STAMP_FORMAT}}"
+    users, label = store(USERS), rows_label("merge", run_ts, older)
     stored = users.read()
     holders = stored.groupBy("username").agg(F.min("id").alias("holder_id"))
     accounts = materialize(lookup(older.withColumnRenamed("id", "old_id"), holders, ["username"]), "older-accounts")

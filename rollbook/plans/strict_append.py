@@ -1,4 +1,4 @@
-"""The strict load: a file is appended to users whole, or refused whole if any row breaks a rule."""
+"""The strict load: a file is appended to users whole, or refused whole if any line is malformed or breaks a rule."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from rollbook.operators.admission import whole_files
 from rollbook.operators.constraints import as_stored
 from rollbook.operators.keys import lookup
-from rollbook.operators.transform import project_contact, with_username
+from rollbook.operators.transform import with_username
 from rollbook.plans.writes import insert_rows
-from rollbook.scratch import materialize, materialize_counted
+from rollbook.schema import PLACE
+from rollbook.scratch import materialize_measured
 from rollbook.sources.csv import CsvOptions, read_people
 from rollbook.sources.table import Table
 
@@ -26,24 +27,22 @@ def append_strictly(users: Table, input_path: str, run_ts: datetime, csv_options
     The report has ``rows_read``, ``rows_written``, ``exit_code`` (1 if refused), ``users_after`` and the
     ``error``. All files are judged together, so a folder costs one pass rather than one per file.
     """
-    people = project_contact(read_people(users.spark, input_path, csv_options), keep=["file_name", "row_id"])
-    batch, rows_read = materialize_counted(with_username(people), "batch")
-    log.info("Read %d rows from %s", rows_read, input_path)
-
-    stored = users.read()
+    batch = with_username(read_people(users.spark, input_path, csv_options))
     accepted = F.col("error").isNull()
     # The window runs over one row per file.
-    users_after = stored.count() + F.sum("rows_written").over(Window.orderBy("first_row_id"))
-    report = materialize(
-        whole_files(stored, batch)
+    users_after = users.row_count() + F.sum("rows_written").over(Window.orderBy("first_row"))
+    report, measured = materialize_measured(
+        whole_files(users.read(), batch)
         .withColumn("rows_written", F.when(accepted, F.col("rows_read")).otherwise(0))
         .withColumns({"exit_code": (~accepted).cast("int"), "users_after": users_after}),
         "file-report",
+        rows_read=F.zeroifnull(F.sum("rows_read")),
     )
-    for refusal in report.where(~accepted).select("file_name", "error").collect():
+    log.info("Read %d rows from %s", measured["rows_read"], input_path)
+    for refusal in report.where(~accepted).select("file_name", "error").toLocalIterator():
         log.error("Refused %s: %s", refusal.file_name, refusal.error)
 
-    rows = lookup(batch, report.where(accepted).select("file_name", "first_row_id"), ["file_name"], "inner")
-    written = insert_rows(users, as_stored(rows, users.spec), ["first_row_id", "row_id"], run_ts)
+    rows = lookup(batch, report.where(accepted).select("file_name", "first_row"), ["file_name"], "inner")
+    written = insert_rows(users, as_stored(rows, users.spec), ["first_row", PLACE], run_ts)
     log.info("Appended %d rows to %s", written, users.spec.name)
     return report.select("file_name", "rows_read", "rows_written", "exit_code", "users_after", "error")

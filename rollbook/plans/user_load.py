@@ -8,12 +8,11 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.times import STAMP_FORMAT
 from rollbook.functions.values import nulls_last
-from rollbook.operators.admission import Admission, insert_if_absent
+from rollbook.operators.admission import Admission, arrival_order, insert_if_absent
 from rollbook.operators.constraints import as_stored
 from rollbook.operators.transform import with_username
-from rollbook.plans.writes import insert_rows, quarantine_rows
+from rollbook.plans.writes import check_balance, insert_rows, quarantine_rows, rows_label
 from rollbook.schema import USERS, TableSpec
 from rollbook.sources.literal import seed_rows
 from rollbook.sources.table import Store, Table
@@ -24,13 +23,7 @@ BACKFILL_REPORT = "delivery_date date, rows_read bigint, inserted bigint, users_
 
 
 def load_users(
-    store: Store,
-    batch: DataFrame,
-    order: Column,
-    label: str,
-    run_ts: datetime,
-    spec: TableSpec = USERS,
-    taken_usernames: DataFrame | None = None,
+    store: Store, batch: DataFrame, order: Column, label: str, run_ts: datetime, spec: TableSpec = USERS
 ) -> int:
     """Insert the batch's new users, quarantine its other rows, and return how many were inserted.
 
@@ -39,7 +32,7 @@ def load_users(
     users = store(spec)
     inserted = users.rows_written(label)
     if inserted is None:
-        inserted = _store(store, users, insert_if_absent(users.read(), batch, order, taken_usernames), label, run_ts)
+        inserted = store_admission(store, users, insert_if_absent(users.read(), batch, order), label, run_ts)
     return inserted
 
 
@@ -47,7 +40,7 @@ def promote_transformed(store: Store, transformed: DataFrame, run_ts: datetime)
     """Move the rows of a keyless table into users with their own usernames and times, oldest first."""
     order = nulls_last("created_at", "updated_at", "username", "email", "first_name", "last_name")
     batch = as_stored(transformed, USERS).distinct()
-    return load_users(store, batch, order, f"promote/{run_ts:{STAMP_FORMAT}}", run_ts)
+    return load_users(store, batch, order, rows_label("promote", run_ts, transformed), run_ts)
 
 
 def backfill(store: Store, people: DataFrame, first_day: date, last_day: date, run_ts: datetime) -> DataFrame:
@@ -56,14 +49,14 @@ def backfill(store: Store, people: DataFrame, first_day: date, last_day: date, r
     Returns each day's ``rows_read``, ``inserted`` and ``users_after``.
     """
     users = store(USERS)
-    label = f"backfill/{first_day}/{last_day}/{run_ts:{STAMP_FORMAT}}"
-    batch = with_username(people.where(F.col("delivery_date").between(first_day, last_day)))
+    in_range = people.where(F.col("delivery_date").between(first_day, last_day))
+    batch, label = with_username(in_range), rows_label(f"backfill/{first_day}/{last_day}", run_ts, in_range)
     total = users.read().count()
     rows_read = dict(batch.groupBy("delivery_date").count().collect())
     inserted = {}
     if users.rows_written(label) is None:
-        admission = insert_if_absent(users.read(), batch, F.struct("delivery_date", "row_id"))
-        _store(store, users, admission, label, run_ts)
+        admission = insert_if_absent(users.read(), batch, F.struct("delivery_date", arrival_order(batch)))
+        store_admission(store, users, admission, label, run_ts)
         inserted = dict(admission.accepted.groupBy("position.delivery_date").count().collect())
 
     report = []
@@ -75,9 +68,11 @@ def backfill(store: Store, people: DataFrame, first_day: date, last_day: date, r
     return seed_rows(users.spark, report, BACKFILL_REPORT)
 
 
-def _store(store: Store, users: Table, admission: Admission, label: str, run_ts: datetime) -> int:
+def store_admission(store: Store, users: Table, admission: Admission, label: str, run_ts: datetime) -> int:
+    """Quarantine a judged batch's refused rows, insert the others if the counts add up, and return their number."""
     # The quarantine comes first: once the users are stored, the batch would be judged differently.
     refused = quarantine_rows(store, admission.rejected(), label)
+    check_balance(label, admission.rows_read, admission.rows_accepted, refused)
     inserted = insert_rows(users, admission.accepted, ["position"], run_ts, label)
-    log.info("%s: read %d rows, inserted %d, quarantined %d", label, inserted + refused, inserted, refused)
+    log.info("%s: read %d rows, inserted %d, quarantined %d", label, admission.rows_read, inserted, refused)
     return inserted

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -9,13 +10,35 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.errors import UnbalancedLoadError
+from rollbook.functions.times import STAMP_FORMAT
 from rollbook.operators.constraints import apply_defaults
 from rollbook.operators.ordering import assign_ids
-from rollbook.schema import QUALITY_RESULTS, QUARANTINE
+from rollbook.schema import PLACE, QUALITY_RESULTS, QUARANTINE
+from rollbook.sources import files
 from rollbook.sources.literal import seed_rows
 from rollbook.sources.table import Store, Table
 
 
+def files_label(job: str, run_ts: datetime, inputs: Sequence[files.Entry]) -> str:
+    """A label for the writes of a job that a restart on the same files shares, and a run on other files does not."""
+    listing = repr([(entry.path, entry.size, entry.modified) for entry in inputs])
+    return f"{job}/{run_ts:{STAMP_FORMAT}}/{hashlib.sha256(listing.encode()).hexdigest()[:16]}"
+
+
+def rows_label(job: str, run_ts: datetime, rows: DataFrame) -> str:
+    """Like :func:`files_label` for input that is a DataFrame. It takes one scan, and row order does not matter."""
+    values = [part for name in rows.columns if name != PLACE for part in (F.isnull(name), F.col(name))]
+    total = rows.agg(F.sum(F.xxhash64(*values).cast("decimal(28)"))).first()[0] or 0
+    return f"{job}/{run_ts:{STAMP_FORMAT}}/{int(total) % 2**64:016x}"
+
+
+def check_balance(label: str, read: int, accepted: int, quarantined: int) -> None:
+    """Raise ``UnbalancedLoadError`` unless every row that was read is either accepted or quarantined."""
+    if read != accepted + quarantined:
+        raise UnbalancedLoadError(f"{label}: read {read} rows, but accepted {accepted} and quarantined {quarantined}")
+
+
 def insert_rows(
     table: Table, rows: DataFrame, order_by: Sequence[str], run_ts: datetime, label: str | None = None
 ) -> int:

@@ -39,12 +39,17 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, purpose and columns. ``natural_key`` identifies a row where there is no id."""
+    """A table's name, purpose and columns. ``natural_key`` identifies a row where there is no id.
+
+    ``partition_by`` is a SQL expression by which a folder store divides the rows. In a table that is merged
+    into, it must depend on the key alone.
+    """
 
     name: str
     comment: str
     fields: tuple[Field, ...]
     natural_key: tuple[str, ...] = ()
+    partition_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -108,6 +113,10 @@ def text_fields(*names: str) -> tuple[Field, ...]:
 CONTACT_COLUMNS = ("first_name", "last_name", "email")
 PERSON_COLUMNS = (*CONTACT_COLUMNS, "phone", "address")
 
+# Columns that reading a delivery adds: the text of a record that cannot be read, and a row's unique order.
+MALFORMED_LINE = "malformed_line"
+PLACE = "place"
+
 # The tasks of the daily load, in order, and their states, as the metrics table names them.
 CHECK_TASK = "check_data_availability"
 LOAD_TASK = "run_spark_etl_process"
@@ -132,6 +141,8 @@ USERS = TableSpec(
         Field("sensitivity_level", max_length=20, default="low"),
         Field("retention_period", max_length=20, default="1 year"),
     ),
+    # Ranges of ids. They wrap around, so that scattered ids cannot make a folder each.
+    partition_by="pmod(id div 50000000, 1024)",
 )
 
 USERS_TRANSFORMED = TableSpec(
@@ -178,7 +189,7 @@ QUARANTINE = TableSpec(
         Field("batch", required=True, max_length=400),
         Field("file_name"),
         Field("row_id", BIGINT),
-        *text_fields(*PERSON_COLUMNS, "username"),
+        *text_fields(*PERSON_COLUMNS, "username", MALFORMED_LINE),
         Field("outcome", required=True, max_length=50),
     ),
 )

@@ -1,12 +1,15 @@
 """The input archive: a time-stamped, byte-exact copy of every file that a run has loaded.
 
-``people.csv`` is kept as ``people_20240130_120000.csv``. The copy of a large file is a folder of that
-name with numbered parts, cut at line ends, so that many tasks write and read it.
+The run of 2024-01-30 12:00 keeps ``people.csv`` as the folder ``20240130_120000/people_20240130_120000.csv``.
+Whatever its size, a copy consists of numbered parts, cut at line ends, so that many tasks write and read it.
+It counts as archived once a manifest in the run's folder names it.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -18,13 +21,13 @@ from rollbook.functions.times import STAMP_FORMAT
 from rollbook.operators.keys import lookup
 from rollbook.scratch import materialize
 from rollbook.sources import files
-from rollbook.sources.copying import Piece, copy_pieces
+from rollbook.sources.copying import Piece, checksums, copy_pieces
 from rollbook.sources.literal import seed_rows
 
 PART_BYTES = 32 << 20
 
 _SUFFIX = ".csv"
-_COPY_NAME = re.compile(r"(?P<stem>.*)_(?P<stamp>\d{8}_\d{6})\.csv", re.DOTALL)
+_STAMP = re.compile(r"\d{8}_\d{6}")
 _LINES = "file_name string, archive_name string, line_position bigint, line_text string"
 
 # Copies of files not named *.csv lie apart, as "people" and "people.csv" get the same archive name.
@@ -32,80 +35,107 @@ _NO_SUFFIX_FOLDER = "without_suffix"
 
 
 class Copy(NamedTuple):
-    """A complete archived copy. Its ``parts``, one after the other, are the source's bytes."""
+    """A complete archived copy of ``source``. Its ``parts``, one after the other, are the source's bytes."""
 
-    file_name: str
+    source: files.Entry
     archive_name: str
     run_ts: datetime
     parts: list[str]
 
+    @property
+    def file_name(self) -> str:
+        return self.source.name
 
-def archive_snapshot(
-    spark: SparkSession, inputs: Sequence[files.Entry], archive_dir: str, run_ts: datetime, part_bytes: int = PART_BYTES
-) -> list[str]:
-    """Copy ``inputs`` to the archive and return where the copies lie.
 
-    Sources and earlier copies stay. What is already there for this run time is not written again,
-    so a repeated or restarted run only completes the archive.
+def archive_snapshot(
+    spark: SparkSession,
+    inputs: Sequence[files.Entry],
+    archive_dir: str,
+    run_ts: datetime,
+    part_bytes: int | None = PART_BYTES,
+) -> None:
+    """Copy ``inputs`` to the archive. Files whose records span lines need ``part_bytes`` None, which never cuts.
+
+    Sources and earlier copies stay, and a file that this run has archived is not copied again. Raises
+    ``FileExistsError`` if the run has archived another file under the same name.
     """
-    root = files.qualified(spark, archive_dir)
-    present = {part for _, parts in _contents(spark, root) for part in parts}
-    targets = [_copy_path(root, entry.name, run_ts) for entry in inputs]
-    pieces = [piece for entry, target in zip(inputs, targets) for piece in _pieces(entry, target, part_bytes)]
-    copy_pieces(spark, [piece for piece in pieces if piece.target not in present])
-    return targets
+    archived = {copy.file_name: copy.source for copy in list_archive(spark, archive_dir, run_ts)}
+    if clashes := [entry.name for entry in inputs if archived.get(entry.name, entry) != entry]:
+        raise FileExistsError(f"{archive_dir} holds other copies of {', '.join(clashes)} from {run_ts}")
+    folder, pieces, manifest = _run_folder(spark, archive_dir, run_ts), [], []
+    for entry in inputs:
+        if entry.name not in archived:
+            step = part_bytes or entry.size + 1
+            starts = range(0, max(entry.size, 1), step)
+            parts = _copy(folder, entry, run_ts, len(starts)).parts
+            pieces += [Piece(part, [entry.path], start, start + step) for part, start in zip(parts, starts)]
+            manifest.append({"source": entry._asdict(), "parts": len(parts)})
+    if manifest:
+        copy_pieces(spark, pieces)
+        files.publish_text(spark, f"{folder}/manifests/{uuid.uuid4().hex}.json", json.dumps(manifest))
 
 
 def list_archive(spark: SparkSession, archive_dir: str, run_ts: datetime | None = None) -> list[Copy]:
-    """The complete copies of one run, or of all runs."""
-    root = files.qualified(spark, archive_dir)
-    copies = []
-    for entry, parts in _contents(spark, root):
-        stem, stamp = _COPY_NAME.fullmatch(entry.name).groups()
-        complete = not entry.is_folder or (parts and parts == _part_paths(entry.path, len(parts)))
-        if complete and (run_ts is None or stamp == run_ts.strftime(STAMP_FORMAT)):
-            source = stem + _SUFFIX if entry.path == f"{root}/{entry.name}" else stem
-            copies.append(Copy(source, entry.name, datetime.strptime(stamp, STAMP_FORMAT), parts))
-    return copies
-
-
-def restore_snapshot(spark: SparkSession, archive_dir: str, run_ts: datetime, target_dir: str) -> list[str]:
-    """Put a run's input back under its own names, and return those. No existing file is replaced."""
+    """The complete copies of one run, for which no other run's folder is opened, or of all runs."""
+    if run_ts is None:
+        stamps = [entry.name for entry in files.list_entries(spark, archive_dir) if _STAMP.fullmatch(entry.name)]
+        runs = (datetime.strptime(stamp, STAMP_FORMAT) for stamp in stamps)
+        return [copy for run in runs for copy in list_archive(spark, archive_dir, run)]
+    folder = _run_folder(spark, archive_dir, run_ts)
+    return sorted(
+        _copy(folder, files.Entry(**listed["source"]), run_ts, listed["parts"])
+        for manifest in files.list_entries(spark, f"{folder}/manifests")
+        for listed in json.loads(files.read_text(spark, manifest.path))
+    )
+
+
+def restore_snapshot(spark: SparkSession, archive_dir: str, run_ts: datetime, target_dir: str) -> DataFrame:
+    """Put a run's input back under its own names. Returns each ``file_name``, ``byte_count`` and CRC-32 ``checksum``.
+
+    These are measured on the restored files. Restoring again completes the folder and changes nothing that
+    is there. Raises ``FileNotFoundError`` for an unknown run and ``FileExistsError`` if another file is in the way.
+    """
     copies = list_archive(spark, archive_dir, run_ts)
     if not copies:
         raise FileNotFoundError(f"{archive_dir} holds no copies from {run_ts}")
     target = files.qualified(spark, target_dir)
-    names = [copy.file_name for copy in copies]
-    in_the_way = sorted({entry.name for entry in files.list_entries(spark, target)}.intersection(names))
-    if in_the_way:
-        raise FileExistsError(f"{target_dir} already holds {', '.join(in_the_way)}")
-    copy_pieces(spark, [Piece(f"{target}/{copy.file_name}", copy.parts) for copy in copies])
-    return names
+    present = {entry.name for entry in files.list_entries(spark, target)}
+
+    def restored(chosen: Sequence[Copy]) -> DataFrame:
+        return checksums(spark, {copy.file_name: [f"{target}/{copy.file_name}"] for copy in chosen})
+
+    if there := [copy for copy in copies if copy.file_name in present]:
+        differing = restored(there).subtract(checksums(spark, {copy.file_name: copy.parts for copy in there})).first()
+        if differing:
+            raise FileExistsError(f"{target_dir} already holds another {differing.file_name}")
+    missing = [copy for copy in copies if copy.file_name not in present]
+    copy_pieces(spark, [Piece(f"{target}/{copy.file_name}", copy.parts) for copy in missing])
+    return restored(copies)
+
+
+def part_names(spark: SparkSession, copies: Sequence[Copy]) -> DataFrame:
+    """For the ``path`` of each part, the ``file_name`` of its source and the ``archive_name`` of its copy."""
+    parts = [(part, copy.file_name, copy.archive_name) for copy in copies for part in copy.parts]
+    return seed_rows(spark, parts, "path string, file_name string, archive_name string")
 
 
 def read_archive(spark: SparkSession, archive_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """The archived lines exactly as delivered, each with its file, its copy and its position there."""
-    parts = [
-        (part, copy.file_name, copy.archive_name)
-        for copy in list_archive(spark, archive_dir, run_ts)
-        for part in copy.parts
-    ]
-    if not parts:
+    copies = list_archive(spark, archive_dir, run_ts)
+    if not copies:
         return seed_rows(spark, [], _LINES)
     # A part is about PART_BYTES at most, so it can be read whole, which keeps its byte-order mark.
-    pattern = f"{{*_{run_ts.strftime(STAMP_FORMAT) if run_ts else '*'}{_SUFFIX},part-*}}"
-    folders = sorted({files.escape_glob(path.rsplit("/", 1)[0]) for path, _, _ in parts})
+    folders = [files.escape_glob(_run_folder(spark, archive_dir, run)) for run in {copy.run_ts for copy in copies}]
     text = F.regexp_replace(F.col("content").cast("string"), r"\r?\n\z", "")
     contents = (
         spark.read.format("binaryFile")
-        .load(folders, pathGlobFilter=pattern)
+        .load(folders, pathGlobFilter="part-*", recursiveFileLookup=True)
         .select("path", F.split(text, r"\r?\n").alias("lines"))
     )
-    names = seed_rows(spark, parts, "path string, file_name string, archive_name string")
     earlier = Window.partitionBy("file_name", "archive_name").orderBy("path")
     offsets = (
         contents.select("path", F.size("lines").alias("line_count"))
-        .join(names, "path")
+        .join(part_names(spark, copies), "path")
         .withColumn("lines_before", F.sum("line_count").over(earlier) - F.col("line_count"))
     )
     return (
@@ -116,27 +146,11 @@ def read_archive(spark: SparkSession, archive_dir: str, run_ts: datetime | None
     )
 
 
-def _copy_path(root: str, file_name: str, run_ts: datetime) -> str:
-    folder = root if file_name.endswith(_SUFFIX) else f"{root}/{_NO_SUFFIX_FOLDER}"
-    return f"{folder}/{file_name.removesuffix(_SUFFIX)}_{run_ts.strftime(STAMP_FORMAT)}{_SUFFIX}"
-
-
-def _part_paths(folder: str, count: int) -> list[str]:
-    return [f"{folder}/part-{number + 1:07d}-of-{count:07d}" for number in range(count)]
-
-
-def _pieces(source: files.Entry, target: str, part_bytes: int) -> list[Piece]:
-    if source.size <= part_bytes:
-        return [Piece(target, [source.path])]
-    starts = range(0, source.size, part_bytes)
-    paths = _part_paths(target, len(starts))
-    return [Piece(path, [source.path], start, start + part_bytes) for path, start in zip(paths, starts)]
+def _run_folder(spark: SparkSession, archive_dir: str, run_ts: datetime) -> str:
+    return files.qualified(spark, f"{archive_dir}/{run_ts:{STAMP_FORMAT}}")
 
 
-def _contents(spark: SparkSession, root: str) -> list[tuple[files.Entry, list[str]]]:
-    entries = files.list_entries(spark, root) + files.list_entries(spark, f"{root}/{_NO_SUFFIX_FOLDER}")
-    return [
-        (entry, [part.path for part in files.list_entries(spark, entry.path)] if entry.is_folder else [entry.path])
-        for entry in entries
-        if _COPY_NAME.fullmatch(entry.name)
-    ]
+def _copy(run_folder: str, source: files.Entry, run_ts: datetime, parts: int) -> Copy:
+    name = f"{source.name.removesuffix(_SUFFIX)}_{run_ts:{STAMP_FORMAT}}{_SUFFIX}"
+    folder = run_folder if source.name.endswith(_SUFFIX) else f"{run_folder}/{_NO_SUFFIX_FOLDER}"
+    return Copy(source, name, run_ts, [f"{folder}/{name}/part-{number:07d}" for number in range(1, parts + 1)])

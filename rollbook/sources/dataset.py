@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.schema import METRICS, QUALITY_RESULTS, USERS, USERS_TRANSFORMED, TableSpec
 from rollbook.scratch import scratch_path
+from rollbook.sources import files
 from rollbook.sources.parquet_table import FolderStore
 
 SCHEMAS: dict[str, StructType | str] = {
@@ -39,6 +42,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
+def write_dataset(spark: SparkSession, tables: Mapping[str, DataFrame], data_dir: str) -> None:
+    """Write tables by name as a new dataset, which appears with all of them or not at all."""
+    with files.published_folder(spark, data_dir) as draft:
+        for name, rows in tables.items():
+            rows.write.parquet(_path(draft, name))
+
+
 def trial_store(spark: SparkSession, data_dir: str, *specs: TableSpec) -> FolderStore:
     """A scratch store whose tables start as the dataset's, so a job can run without changing them."""
     store = FolderStore(spark, scratch_path(spark, "store"))

@@ -1,7 +1,7 @@
 """Parquet tables with all-or-nothing writes.
 
-Spark writes each batch to a new folder under ``data/``. The batch becomes part of the table only
-when a small file under ``_versions/`` names that folder, so a failed write leaves nothing that a
+Spark writes each batch to new folders under ``data/``. The batch becomes part of the table only
+when a small file under ``_versions/`` names those folders, so a failed write leaves nothing that a
 reader could see, and a table can be rewritten from its own rows. Nothing is ever deleted.
 """
 
@@ -9,44 +9,56 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import ConcurrentWriteError
 from rollbook.schema import TableSpec
+from rollbook.scratch import materialize_measured
 from rollbook.sources import files
 from rollbook.sources.literal import seed_rows
 from rollbook.sources.table import Table, WriteMode
 
-# Merged rows are kept beside the table while their keys are few enough to broadcast to its readers.
-PATCH_ROWS = 500_000
+_PARTITION = "part"
+
+
+class Folder(NamedTuple):
+    """Files of one write, with its ``label``. They hold one ``partition`` of the table or, if that is None, any."""
+
+    path: str
+    partition: str | None = None
+    label: str | None = None
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table.
-
-    ``folders`` maps a batch or partition name to where its files lie. ``patch`` is a folder of rows that
-    stand in for those with the same primary key, which spares a small update the rewrite of a large table.
-    """
+    """One state of a table. ``last_id`` and ``row_count`` are None where they must be found from the rows."""
 
     number: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
-    patch: str | None = None
+    folders: Sequence[Folder] = ()
     labels: dict[str, int] = field(default_factory=dict)
-    last_id: int | None = None
+    last_id: int | None = 0
+    row_count: int | None = 0
 
 
 class ParquetTable(Table):
-    """A table in a folder. It shows the version that was current when it was opened, plus its own writes."""
+    """A table in a folder. It shows the version that was current when it was opened, plus its own writes.
+
+    Rows lie in one folder per value of the specification's ``partition_by``. A merge rewrites the partitions
+    that its rows fall in and keeps the others' folders, so reading is always a plain scan.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         super().__init__(spark, spec)
         self.path = files.qualified(spark, path)
-        self._version = Version(**self._latest_record().get("version", {}))
+        stored = Version(**self._latest_record().get("version", {}))
+        self._version = replace(stored, folders=[Folder(*folder) for folder in stored.folders])
 
     @property
     def labels(self) -> list[str]:
@@ -55,8 +67,8 @@ class ParquetTable(Table):
 
     @property
     def partitions(self) -> list[str]:
-        """The values by which :meth:`replace_partitions` has stored rows."""
-        return sorted(self._version.folders)
+        """The partitions that have folders of their own."""
+        return sorted({folder.partition for folder in self._version.folders} - {None})
 
     def description(self) -> dict | None:
         """The comment, columns and rules recorded with the table; None if it does not exist."""
@@ -65,120 +77,147 @@ class ParquetTable(Table):
     def create(self) -> bool:
         if self._version.number:
             return False
-        self._publish(self._version)
+        self._publish()
         return True
 
     def adopt(self, parquet_path: str) -> ParquetTable:
         """Start a new table from existing Parquet data, which is neither copied nor ever changed."""
         if self._version.number:
             raise FileExistsError(f"Table {self.spec.name} already exists at {self.path}")
-        self._publish(Version(folders={"adopted": files.qualified(self.spark, parquet_path)}))
+        self._publish(folders=[Folder(files.qualified(self.spark, parquet_path))], last_id=None, row_count=None)
         return self
 
     def read(self) -> DataFrame:
-        rows = self._read_folders(self._version.folders.values())
-        if self._version.patch is None:
-            return rows
-        patch, key = self._read_folders([self._version.patch]), self.spec.primary_key
-        return patch.unionByName(rows.join(F.broadcast(patch.select(*key)), key, "left_anti"))
+        return self._read_folders(self._version.folders)
+
+    def read_batch(self, label: str) -> DataFrame:
+        """The folders of other labelled writes are not even listed."""
+        folders = [folder for folder in self._version.folders if folder.label in (label, None)]
+        return self._read_folders(folders).where(F.col("batch") == label)
 
-    def read_partitions(self, values: Iterable[str]) -> DataFrame:
-        """The rows that :meth:`replace_partitions` stored under these values. No other folder is even listed."""
-        return self._read_folders(self._version.folders[value] for value in values)
+    def read_partitions(self, values: Collection[str]) -> DataFrame:
+        """The rows of these partitions. The folders of the others are not even listed."""
+        return self._read_folders(self._folders_of(values)).where(self._partition().isin(*values))
 
     def last_id(self) -> int:
         """The largest id ever stored. It is kept with the version, so a purged id is not given out again."""
-        if self._version.last_id is None and self._version.folders:
-            largest = self.read().agg(F.max(self.spec.id_column)).first()[0]
-            self._version = replace(self._version, last_id=largest)
-        return self._version.last_id or 0
+        if self._version.last_id is None:
+            largest, count = self.read().agg(F.zeroifnull(F.max(self.spec.id_column)), F.count("*")).first()
+            self._version = replace(self._version, last_id=largest, row_count=count)
+        return self._version.last_id
+
+    def row_count(self) -> int:
+        if self._version.row_count is None:
+            self._version = replace(self._version, row_count=self.read().count())
+        return self._version.row_count
 
     def rows_written(self, label: str) -> int | None:
         return self._version.labels.get(label)
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
-        """Store ``rows`` in one folder per value of ``column``, in place of what those values held."""
-        folder = self._new_folder()
-        partition = f"by_{column}"
-        keyed = self._conform(rows).withColumn(partition, F.col(column))
-        keyed.hint("rebalance", partition).write.partitionBy(partition).parquet(self._resolve(folder))
-        written = {
-            entry.name.removeprefix(f"{partition}="): f"{folder}/{entry.name}"
-            for entry in files.list_entries(self.spark, self._resolve(folder))
-        }
-        self._publish(replace(self._version, folders=self._version.folders | written))
+    def replace_partitions(self, rows: DataFrame, values: Collection[str]) -> None:
+        """Make the partitions ``values`` hold what ``rows`` has for them, be it nothing, and keep the others."""
+        stale, is_replaced = self._folders_of(values), self._partition().isin(*values)
+        self._rewrite(
+            stale, self._conform(rows).where(is_replaced).union(self._read_folders(stale).where(~is_replaced))
+        )
 
     def unused_folders(self) -> list[str]:
         """Folders of failed or superseded writes, for the storage's own clean-up to expire."""
-        current = filter(None, (*self._version.folders.values(), self._version.patch))
-        in_use = [f"{self._resolve(folder)}/" for folder in current]
-        written = files.list_entries(self.spark, f"{self.path}/data")
-        return [entry.path for entry in written if not any(path.startswith(f"{entry.path}/") for path in in_use)]
+        in_use, unused = {self._resolve(folder.path) for folder in self._version.folders}, []
+        for write in files.list_entries(self.spark, f"{self.path}/data"):
+            if any(path.startswith(f"{write.path}/") for path in in_use):
+                unused += [entry.path for entry in files.list_entries(self.spark, write.path)]
+            else:
+                unused.append(write.path)
+        return [path for path in unused if path not in in_use]
 
     def _write(self, rows: DataFrame, label: str | None, mode: WriteMode) -> int:
-        folder, count, last_id = self._write_folder(rows)
-        if mode is WriteMode.REPLACE:
-            version = Version(folders={folder: folder})
-        elif not count:
-            version = self._version
-        elif mode is WriteMode.APPEND:
-            version = replace(self._version, folders=self._version.folders | {folder: folder})
-        else:
-            version = self._merged(folder, count)
-        labels = self._version.labels | ({label: count} if label else {})
-        self._publish(replace(version, labels=labels, last_id=last_id))
+        if mode is WriteMode.MERGE:
+            return self._merge(rows, label)
+        folders, count, last_id = self._write_folders(rows, label, gather=mode is WriteMode.REPLACE)
+        kept, before = (self._version.folders, self.row_count()) if mode is WriteMode.APPEND else ((), 0)
+        labels = self._labels_with(label, count)
+        self._publish(folders=[*kept, *folders], labels=labels, last_id=last_id, row_count=before + count)
         return count
 
-    def _merged(self, patch: str, count: int) -> Version:
-        """The version with ``patch`` laid over the old patch, and over the table too once it is too large."""
-
-        def laid_over(folders: Iterable[str]) -> DataFrame:
-            changed = self._read_folders([patch])
-            return changed.unionByName(self._read_folders(folders).join(changed, self.spec.primary_key, "left_anti"))
-
-        if self._version.patch:
-            patch, count, _ = self._write_folder(laid_over([self._version.patch]))
-        if count <= PATCH_ROWS:
-            return replace(self._version, patch=patch)
-        folder, _, _ = self._write_folder(laid_over(self._version.folders.values()))
-        return Version(folders={folder: folder})
-
-    def _write_folder(self, rows: DataFrame) -> tuple[str, int, int | None]:
-        """Write to a new folder. Returns it, its row count, and the table's last id once it is published."""
-        folder, observation = self._new_folder(), Observation()
+    def _merge(self, rows: DataFrame, label: str | None) -> int:
+        measures = {"count": F.count("*"), "touched": F.collect_set(self._partition())}
+        batch, measured = materialize_measured(rows, "merge", **measures)
+        stale = self._folders_of(measured["touched"])
+        unchanged = self._read_folders(stale).join(batch, self.spec.primary_key, "left_anti")
+        self._rewrite(stale, batch.unionByName(unchanged), labels=self._labels_with(label, measured["count"]))
+        return measured["count"]
+
+    def _rewrite(self, stale: Collection[Folder], rows: DataFrame, **changes) -> None:
+        folders, count, last_id = self._write_folders(rows, None, gather=True)
+        kept = [folder for folder in self._version.folders if folder not in stale]
+        self._publish(folders=kept + folders, last_id=last_id, row_count=None if kept else count, **changes)
+
+    def _write_folders(self, rows: DataFrame, label: str | None, gather: bool) -> tuple[list[Folder], int, int]:
+        """Write to new folders. Returns them, their row count, and the table's last id once they are published.
+
+        With ``gather``, rows are first brought together by partition, so that not every task writes to every folder.
+        """
+        path, observation = f"data/{uuid.uuid4().hex}", Observation()
         measures = [F.count("*").alias("rows")]
         if self.spec.id_column:
             measures.append(F.greatest(F.max(self.spec.id_column), F.lit(self.last_id())).alias("last_id"))
-        rows.observe(observation, *measures).write.parquet(self._resolve(folder))
+        if self.spec.partition_by:
+            rows = rows.withColumn(_PARTITION, self._partition())
+            rows = rows.hint("rebalance", _PARTITION) if gather else rows
+        partition_by = _PARTITION if self.spec.partition_by else None
+        rows.observe(observation, *measures).write.parquet(self._resolve(path), partitionBy=partition_by)
         measured = observation.get
-        return folder, measured["rows"], measured.get("last_id")
+        if partition_by:
+            names = [entry.name for entry in files.list_entries(self.spark, self._resolve(path))]
+            folders = [Folder(f"{path}/{name}", unquote(name.partition("=")[2]), label) for name in names]
+        else:
+            folders = [Folder(path, None, label)] if measured["rows"] else []
+        return folders, measured["rows"], measured.get("last_id", 0)
+
+    def _partition(self) -> Column:
+        return F.coalesce(F.expr(self.spec.partition_by or "NULL").cast("string"), F.lit("none"))
+
+    def _folders_of(self, partitions: Collection[str]) -> list[Folder]:
+        wanted = {None, *partitions} if partitions else ()
+        return [folder for folder in self._version.folders if folder.partition in wanted]
 
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [files.escape_glob(self._resolve(folder)) for folder in folders]
+    def _read_folders(self, folders: Iterable[Folder]) -> DataFrame:
+        paths = [files.escape_glob(self._resolve(folder.path)) for folder in folders]
         if not paths:
             return seed_rows(self.spark, [], self.spec.schema)
         return self.spark.read.schema(self.spec.schema).parquet(*paths)
 
-    def _publish(self, version: Version) -> None:
-        version = replace(version, number=self._version.number + 1)
-        record = json.dumps({"table": self.spec.describe(), "version": asdict(version)}, indent=1)
+    def _labels_with(self, label: str | None, count: int) -> dict[str, int]:
+        return self._version.labels | ({label: count} if label else {})
+
+    def _publish(self, **changes) -> None:
+        version = replace(self._version, number=self._version.number + 1, **changes)
+        record = json.dumps({"table": self.spec.describe(), "version": asdict(version)})
         try:
-            files.publish_text(self.spark, f"{self.path}/_versions/{version.number:010d}.json", record)
+            files.publish_text(self.spark, self._version_path(version.number), record)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.spec.name} was changed by another writer") from error
         self._version = version
 
     def _latest_record(self) -> dict:
-        versions = files.list_entries(self.spark, f"{self.path}/_versions")
-        return json.loads(files.read_text(self.spark, versions[-1].path)) if versions else {}
+        """Versions are numbered without gaps, so a few probes find the latest however many there are."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._version_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        return json.loads(files.read_text(self.spark, self._version_path(latest))) if latest else {}
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
 
     def _resolve(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
-    @staticmethod
-    def _new_folder() -> str:
-        return f"data/{uuid.uuid4().hex}"
-
 
 @dataclass(frozen=True)
 class FolderStore:

@@ -42,6 +42,10 @@ class Table(ABC):
     def last_id(self) -> int:
         """The id after which new ids continue; 0 for a new table."""
 
+    @abstractmethod
+    def row_count(self) -> int:
+        """How many rows are stored, found without reading them."""
+
     @abstractmethod
     def rows_written(self, label: str) -> int | None:
         """How many rows the write with this label stored; None if there was no such write."""
@@ -50,6 +54,10 @@ class Table(ABC):
     def _write(self, rows: DataFrame, label: str | None, mode: WriteMode) -> int:
         """Store ``rows`` in one step, creating the table if need be, and return their count."""
 
+    def read_batch(self, label: str) -> DataFrame:
+        """In a table with a ``batch`` column, such as the quarantine: the rows that were written under ``label``."""
+        return self.read().where(F.col("batch") == label)
+
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add ``rows`` and return their count."""
         return self._write_once(rows, label, WriteMode.APPEND)

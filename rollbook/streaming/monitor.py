@@ -27,6 +27,7 @@ RUN_STATES = TableSpec(
         Field("run_state"),
     ),
     natural_key=RUN,
+    partition_by="CAST(execution_date AS DATE)",
 )
 
 

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import arrived_late
 from rollbook.functions.values import any_of, exceeds
-from rollbook.operators.admission import EMAIL_EXISTS, EMAIL_REPEATED
+from rollbook.operators.admission import insert_if_absent
 from rollbook.operators.transform import audit_timestamps, transform_users, with_username
-from rollbook.plans.user_load import load_users
+from rollbook.plans.user_load import store_admission
 from rollbook.schema import (
     BIGINT,
     BOOLEAN,
     DATE,
     PERSON_COLUMNS,
-    QUARANTINE,
+    PLACE,
     USERS,
     USERS_TRANSFORMED,
     Field,
@@ -25,11 +25,16 @@ from rollbook.schema import (
     text_fields,
 )
 from rollbook.sources import files
-from rollbook.sources.archive import archive_snapshot, list_archive
-from rollbook.sources.csv import CsvOptions, stream_people, with_row_ids
+from rollbook.sources.archive import PART_BYTES, archive_snapshot
+from rollbook.sources.csv import CsvOptions, read_people, spans_lines
 from rollbook.sources.table import Store, Table
-from rollbook.streaming.runner import drain_aggregate, drain_in_batches
+from rollbook.streaming.runner import drain_aggregate, drain_in_batches, stream_paths
 
+CLOSED_USERNAMES = TableSpec(
+    "closed_usernames",
+    "Usernames whose first row in a stream was refused for its email, and which later rows may not take",
+    (Field("batch", required=True, max_length=400), Field("username")),
+)
 TRANSFORMED_ROWS = TableSpec(
     "transformed_rows",
     "Every delivered row with its username, stamped with the time of its arrival",
@@ -60,19 +65,26 @@ def load_new_files(
     """The incremental daily load: put newly arrived CSV files into users, then archive them.
 
     The outcome is that of loading all files at once. For that, a username whose first row was refused
-    for its email must stay closed in later batches, and the quarantine is what remembers those.
+    for its email must stay closed in later batches, which ``closed_usernames`` remembers. A batch of the
+    stream is a list of files, so the files that it archives are exactly those that it has loaded.
     """
-    arrived = files.list_input(spark, input_dir)
-
-    def load(rows: DataFrame, label: str) -> None:
-        batch = audit_timestamps(with_username(with_row_ids(rows)), F.col("arrived_at"))
-        earlier_batch = F.col("batch").startswith(label.rpartition("/")[0]) & (F.col("batch") != label)
-        closed = store(QUARANTINE).read().where(earlier_batch & F.col("outcome").isin(EMAIL_EXISTS, EMAIL_REPEATED))
-        load_users(store, batch, F.col("row_id"), label, run_ts, taken_usernames=closed.select("username"))
-
-    drain_in_batches(stream_people(spark, input_dir, csv_options), load, checkpoint_dir)
-    archived = {copy.file_name for copy in list_archive(spark, archive_dir)}
-    archive_snapshot(spark, [entry for entry in arrived if entry.name not in archived], archive_dir, run_ts)
+    files.list_input(spark, input_dir)
+
+    def load(paths: DataFrame, label: str) -> None:
+        arrived = {row.path for row in paths.collect()}
+        inputs = [entry for entry in files.list_input(spark, input_dir) if entry.path in arrived]
+        users, closed = store(USERS), store(CLOSED_USERNAMES)
+        if inputs and users.rows_written(label) is None:
+            batch = audit_timestamps(with_username(read_people(spark, inputs, csv_options)), F.col("arrived_at"))
+            earlier = closed.read().where(
+                F.col("batch").startswith(label.rpartition("/")[0]) & (F.col("batch") != label)
+            )
+            admission = insert_if_absent(users.read(), batch, F.col(PLACE), earlier.select("username"))
+            closed.append(admission.closed_usernames.withColumn("batch", F.lit(label)), label)
+            store_admission(store, users, admission, label, run_ts)
+        archive_snapshot(spark, inputs, archive_dir, run_ts, None if spans_lines(csv_options) else PART_BYTES)
+
+    drain_in_batches(stream_paths(spark, input_dir), load, checkpoint_dir)
 
 
 def append_transformed(people: DataFrame, table: Table, checkpoint_dir: str) -> None:

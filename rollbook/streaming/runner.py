@@ -7,28 +7,41 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, scratch_scope
 from rollbook.sources import files
 from rollbook.sources.dataset import SCHEMAS
 
 BatchWriter = Callable[[DataFrame, str], object]
 
+# A backlog is worked off in batches of about this size.
+BATCH_BYTES = 256 << 30
+
 
 def stream_extracts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Parquet files with the columns of the dataset table ``name``, as they land in ``folder``."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(files.escape_glob(folder))
+    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.schema(SCHEMAS[name]).parquet(files.escape_glob(folder))
+
+
+def stream_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file with any content, as it lands in ``folder``. No file is opened."""
+    reader = spark.readStream.format("binaryFile").options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return reader.schema(schema).load(files.escape_glob(folder)).select("path")
 
 
 def drain_in_batches(stream: DataFrame, write: BatchWriter, checkpoint_dir: str, output_mode: str = "append") -> None:
     """Process what has arrived since the checkpoint, then stop.
 
     Each batch goes to ``write`` with a label that only a replay of it shares. The label holds the
-    checkpoint's id, because batch numbers start from 0 again with every new checkpoint.
+    checkpoint's id, because batch numbers start from 0 again with every new checkpoint. A batch's scratch
+    space is given back when it is written.
     """
 
     def write_labelled(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(files.read_text(stream.sparkSession, f"{checkpoint_dir}/metadata"))["id"]
-        write(batch, f"stream/{stream_id}/{batch_id}")
+        with scratch_scope(stream.sparkSession):
+            write(batch, f"stream/{stream_id}/{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_labelled)
     writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()

@@ -1,5 +1,6 @@
 """The archive gives back exactly what went in."""
 
+import zlib
 from datetime import timedelta
 
 import pytest
@@ -40,13 +41,16 @@ def write_times(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def test_restored_files_equal_their_sources(spark, folder, tmp_path):
-    archive.restore_snapshot(spark, str(folder), NOON, str(tmp_path / "restored"))
-    assert contents_of(tmp_path / "restored") == contents_of(tmp_path / "input") == CONTENTS
+def test_restored_files_equal_their_sources_however_often_they_are_restored(spark, folder, tmp_path):
+    for _ in range(2):
+        measured = archive.restore_snapshot(spark, str(folder), NOON, str(tmp_path / "restored"))
+        assert contents_of(tmp_path / "restored") == contents_of(tmp_path / "input") == CONTENTS
+    assert rows_of(measured) == {(name, len(content), zlib.crc32(content)): 1 for name, content in CONTENTS.items()}
 
 
-def test_small_files_are_plain_copies_and_large_ones_are_split(folder):
-    assert (folder / "people_20240130_120000.csv").read_bytes() == CONTENTS["people.csv"]
+def test_small_and_large_files_are_kept_in_the_same_layout(folder):
+    folder /= "20240130_120000"
+    assert contents_of(folder / "people_20240130_120000.csv") == {"part-0000001": CONTENTS["people.csv"]}
     parts = contents_of(folder / "large [1]_20240130_120000.csv").values()
     assert len(parts) > 5
     assert all(part.endswith(b"\n") for part in parts if part)
@@ -76,15 +80,27 @@ def test_archiving_again_adds_nothing_and_a_later_run_keeps_the_earlier(spark, i
 def test_an_unfinished_copy_is_not_listed_until_a_rerun_completes_it(spark, inputs, tmp_path, monkeypatch):
     folder, copy_pieces = str(tmp_path / "archive"), archive.copy_pieces
     large = [entry for entry in inputs if entry.name.startswith("large")]
-    with monkeypatch.context() as patch:
-        patch.setattr(archive, "copy_pieces", lambda session, pieces: copy_pieces(session, pieces[:-1]))
+
+    def stop_before_the_last(session, pieces):
+        copy_pieces(session, pieces[:-1])
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(archive, "copy_pieces", stop_before_the_last)
         archive.archive_snapshot(spark, large, folder, NOON, part_bytes=500)
     assert archive.list_archive(spark, folder) == []
     archive.archive_snapshot(spark, large, folder, NOON, part_bytes=500)
     assert [copy.file_name for copy in archive.list_archive(spark, folder)] == ["large [1].csv"]
 
 
+def test_another_file_cannot_take_an_archived_name_in_the_same_run(spark, folder, tmp_path):
+    (tmp_path / "input" / "people.csv").write_text("other")
+    with pytest.raises(FileExistsError, match="people.csv"):
+        archive.archive_snapshot(spark, files.list_input(spark, str(tmp_path / "input")), str(folder), NOON)
+
+
 def test_restore_replaces_nothing_and_needs_a_known_run(spark, folder, tmp_path):
+    (tmp_path / "input" / "people.csv").write_text("other")
     with pytest.raises(FileExistsError):
         archive.restore_snapshot(spark, str(folder), NOON, str(tmp_path / "input"))
     with pytest.raises(FileNotFoundError):

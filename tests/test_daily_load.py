@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from rollbook.errors import StaleDataError
+from rollbook.errors import InputChangedError, StaleDataError
 from rollbook.plans.daily_load import DailyLoad, audit_run
 from rollbook.schema import (
     ARCHIVE_TASK,
@@ -19,7 +19,7 @@ from rollbook.schema import (
     VALIDATE_TASK,
 )
 from rollbook.sources.archive import list_archive
-from tests.helpers import LONG_AGO, NOON, add_users, rows_of, stopping, values_of, write_people
+from tests.helpers import LONG_AGO, NOON, add_users, rows_of, stopping, values_of, write_file, write_people
 
 DELIVERY = {
     "Vít,Říha,vit@x.test": "inserted",
@@ -69,13 +69,14 @@ def test_a_run_loads_quarantines_records_and_archives(spark, any_store, tmp_path
     ]
     checks = any_store(QUALITY_RESULTS).read()
     assert set(rows_of(checks, "check_name", "passed", "records_checked", "records_failed")) == {
+        ("well_formed", True, 9, 0),
         ("email_not_null", False, 9, 1),
         ("within_limits", False, 9, 1),
         ("username_unique", False, 9, 3),
         ("email_unique", False, 9, 2),
         ("has_data", True, 3, None),
     }
-    copy = tmp_path / "archive" / "people_20240130_120000.csv"
+    copy = tmp_path / "archive" / "20240130_120000" / "people_20240130_120000.csv" / "part-0000001"
     assert copy.read_bytes() == (tmp_path / "input" / "people.csv").read_bytes()
 
 
@@ -99,6 +100,7 @@ def test_stale_input_changes_no_user_and_is_not_archived(spark, job, store):
     ]
     assert values_of(store(QUALITY_RESULTS).read().where("check_name = 'has_data'"), "passed") == [False, True]
     assert [copy.run_ts for copy in list_archive(spark, job.archive_dir)] == [NOON]
+    assert rows_of(audit_run(replace(job, run_ts=NOON + timedelta(days=1)))) == {("people.csv", 0, 0): 1}
 
 
 def test_a_run_stopped_at_every_write_ends_like_an_undisturbed_one(spark, job, store):
@@ -113,7 +115,7 @@ def test_a_run_stopped_at_every_write_ends_like_an_undisturbed_one(spark, job, s
 
     assert rows_of(store(USERS).read()) == USERS_AFTERWARDS
     assert rows_of(store(QUARANTINE).read(), "row_id", "outcome") == REFUSED
-    assert values_of(store(QUALITY_RESULTS).read(), "id") == [1, 2, 3, 4, 5]
+    assert values_of(store(QUALITY_RESULTS).read(), "id") == [1, 2, 3, 4, 5, 6]
     assert len(list_archive(spark, job.archive_dir)) == 1
     assert rows_of(audit_run(job)) == {("people.csv", 2, len(DELIVERY)): 1}
     assert attempts(store) == [
@@ -126,12 +128,60 @@ def test_a_run_stopped_at_every_write_ends_like_an_undisturbed_one(spark, job, s
     ]
 
 
-def test_a_killed_attempt_is_recorded_by_the_restart(job, store):
+def test_a_restart_records_the_killed_attempt_and_archives_only_what_was_loaded(spark, job, store, tmp_path):
     class KilledBeforeArchiving(DailyLoad):
         def archive(self):
             raise SystemExit
 
     with pytest.raises(SystemExit):
         KilledBeforeArchiving(**vars(job)).run()
+    with pytest.raises(FileNotFoundError, match="lacks input"):
+        audit_run(job)
+    write_people(tmp_path / "input" / "late.csv", "Too,Late,late@x.test")
     job.run()
     assert attempts(store)[3:] == [(ARCHIVE_TASK, "failed", None), (ARCHIVE_TASK, "success", None)]
+    assert [copy.file_name for copy in list_archive(spark, job.archive_dir)] == ["people.csv"]
+    with pytest.raises(InputChangedError, match="run time of their own"):
+        job.run()
+
+
+def test_input_may_be_mended_until_the_run_has_stored_rows(job, store, tmp_path):
+    write_file(tmp_path / "input" / "people.csv", "wrong,header")
+    with pytest.raises(ValueError, match="lacks the columns"):
+        job.run()
+    write_people(tmp_path / "input" / "people.csv", *DELIVERY)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        replace(job, store=stopping(store, "quarantine", "after")).run()
+    write_people(tmp_path / "input" / "people.csv", "Someone,Else,else@x.test")
+    with pytest.raises(InputChangedError, match="people.csv changed"):
+        job.run()
+
+
+def test_malformed_lines_are_quarantined_and_never_become_users(job, store, tmp_path):
+    # Broken on purpose: a stray comma, a line break inside quotes, the header again, and a missing field.
+    broken = [
+        "Jan,Novák, Jr.,jan@x.test",
+        'Ida,Malá,"ida@',
+        'byt 2, Brno,x.test"',
+        "First_Name,last_name,email",
+        "Eva,e@x.test",
+    ]
+    write_people(tmp_path / "input" / "people.csv", *broken, '"Ota ""O"", ml.",Vlk,ota@x.test')
+    job.run()
+    assert values_of(store(USERS).read(), "username") == ["old_hand", 'ota_"o",_ml._vlk']
+    assert rows_of(store(QUARANTINE).read(), "malformed_line", "outcome") == {(line, "malformed"): 1 for line in broken}
+    assert rows_of(audit_run(job)) == {("people.csv", 1, 6): 1}
+
+
+def test_colliding_and_missing_row_ids_neither_double_an_email_nor_lose_a_row(job, store, tmp_path):
+    header = "row_id,first_name,last_name,email"
+    write_file(tmp_path / "input" / "people.csv", header, "1,A,A,same", "2,C,C,c", ",D,D,d", "2,C,C,c")
+    write_file(tmp_path / "input" / "second.csv", header, "1,B,B,same", "2,C,C,other", "x,E,E,e")
+    job.load()
+    assert rows_of(store(USERS).read().where("id > 1"), "id", "email") == {(2, "same"): 1, (3, "c"): 1, (4, "d"): 1}
+    assert rows_of(store(QUARANTINE).read(), "file_name", "outcome") == {
+        ("people.csv", "username_repeated"): 1,
+        ("second.csv", "email_repeated"): 1,
+        ("second.csv", "username_repeated"): 1,
+        ("second.csv", "malformed"): 1,
+    }

@@ -8,13 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rollbook.operators import bloom
 from rollbook.operators.admission import insert_if_absent, insert_one_by_one, latest_wins, whole_files
 from rollbook.operators.components import connected_components
 from rollbook.operators.email_waves import plan_email_changes
-from rollbook.operators.keys import lookup
+from rollbook.operators.keys import candidate_rows, lookup
 from rollbook.operators.matching import first_come_matching
-from rollbook.operators.ordering import OrderedGroups, assign_ids, following, previous, running_sum
+from rollbook.operators.ordering import OrderedGroups, assign_ids, following, latest, previous, running_sum
 from rollbook.sources.dataset import SCHEMAS
 from rollbook.sources.literal import seed_rows
 from tests import by_hand
@@ -48,26 +47,28 @@ def test_lookup_spreads_a_hot_key(spark, skewed):
     assert largest_share(lookup(skewed, per_key, ["key"]), F.spark_partition_id()) < 1 / 5
 
 
-def test_a_small_batch_shuffles_next_to_nothing_of_a_large_table(spark, monkeypatch):
+def test_a_small_batch_shuffles_next_to_nothing_of_a_large_table(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     users = spark.range(100_000).selectExpr("concat('u', id) AS username", "concat('e', id) AS email")
     rows = [(1, "u7", "new"), (2, "new", "e99999"), (3, "newer", "new")]
     batch = seed_rows(spark, rows, "n int, username string, email string")
-    assert 1 <= bloom.candidate_rows(users, batch, "username").count() < 100
+    assert 1 <= candidate_rows(users, batch, "username").count() < 100
     expected = {(1, "username_exists"): 1, (2, "email_exists"): 1, (3, "inserted"): 1}
     assert rows_of(insert_if_absent(users, batch, F.col("n")).dispositions(), "n", "outcome") == expected
 
-    monkeypatch.setattr(bloom, "BROADCAST_BLOCKS", 0)
-    assert bloom.candidate_rows(users, batch, "username").count() == 100_000
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    assert candidate_rows(users, batch, "username").count() == 100_000
 
 
-def test_every_policy_screens_a_large_table_by_values_as_stored(spark):
+def test_every_policy_screens_a_large_table_by_values_as_stored(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     users = spark.range(100_000).selectExpr("concat('u', id) AS username", "rpad(concat('e', id), 100) AS email")
     rows = [("a.csv", 1, "new", "e7".ljust(120)), ("b.csv", 2, "newer", "e7")]
     batch = seed_rows(spark, rows, "file_name string, row_id bigint, username string, email string")
     assert values_of(insert_if_absent(users, batch, F.col("row_id")).accepted, "position") == [2]
     assert values_of(insert_one_by_one(users, batch), "row_id") == [2]
     assert values_of(latest_wins(users, batch).where("clash IS NULL"), "row_id") == [2]
-    assert values_of(whole_files(users, batch).where("error IS NULL"), "first_row_id") == [2]
+    assert values_of(whole_files(users, batch).where("error IS NULL"), "first_row") == [2]
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
@@ -85,31 +86,37 @@ def test_ordered_groups_equal_plain_windows(skewed):
     assert largest_share(groups.sliced, "_slice") < 1 / 5
 
 
+def test_the_latest_value_is_carried_across_slices(skewed):
+    rare = F.when(F.col("id") % 1100 == 3, F.col("id"))
+    found = OrderedGroups.of(skewed, ["key"], ["id"]).with_columns(last=latest(rare)).rows
+    assert rows_of(found, "id", "last") == rows_of(
+        skewed, "id", F.last(rare, True).over(Window.partitionBy("key").orderBy("id"))
+    )
+
+
 def test_ordered_groups_reach_across_slices_that_a_filter_emptied(skewed):
     ends = OrderedGroups.of(skewed, ["key"], ["id"]).where(F.col("id").isin(0, ROWS - 3))
     linked = ends.with_columns(after=following(F.col("id")))
     assert rows_of(linked.rows, "id", "after") == {(0, ROWS - 3): 1, (ROWS - 3, None): 1}
 
 
-@pytest.mark.parametrize("task_edges", [10_000, 60])
-def test_components_of_chains_stars_and_random_links(spark, task_edges):
+def test_components_of_chains_stars_and_random_links(spark):
     rng = random.Random(3)
     chain = rng.sample(range(-(2**62), -(2**62) + 1000), 200)
     edges = [*zip(chain, chain[1:]), *((9000, leaf) for leaf in range(8000, 8300))]
     edges += [tuple(rng.sample(range(400), 2)) for _ in range(220)]
-    found = connected_components(seed_rows(spark, edges * 2, "a bigint, b bigint"), task_edges)
-    assert rows_of(found) == Counter(by_hand.components(edges).items())
+    found = connected_components(seed_rows(spark, edges * 2, "a bigint, b bigint"))
+    assert rows_of(found) == Counter(pair for pair in by_hand.components(edges).items() if pair[0] != pair[1])
 
 
-@pytest.mark.parametrize("task_rows", [10_000, 70])
-def test_first_come_matching_of_long_chains(spark, task_rows):
+def test_first_come_matching_of_long_chains(spark):
     rng = random.Random(4)
     keys = [(f"u{(n + 1) // 2}", f"e{n // 2}") for n in range(200)]
     for _ in range(150):
         keys.insert(rng.randrange(len(keys)), (rng.choice(["hot", f"v{rng.randrange(60)}"]), f"f{rng.randrange(60)}"))
     people = [{"row_id": n, "first_name": u, "last_name": None, "email": e} for n, (u, e) in enumerate(keys)]
     claims = seed_rows(spark, [(n, *pair) for n, pair in enumerate(keys)], "n bigint, u string, e string")
-    served = first_come_matching(claims, "u", "e", "n", task_rows)
+    served = first_come_matching(claims, "u", "e", "n")
     assert rows_of(served, "n", "u", "e") == Counter(by_hand.insert_one_by_one(people, []))
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import ConstraintError
 from rollbook.functions.names import username_lower_first
-from rollbook.plans import exports, keyless_load, maintenance, user_load
+from rollbook.plans import erasure, exports, keyless_load, maintenance, user_load
+from rollbook.plans.sender_load import REFUSED_LINES, load_sender_files
 from rollbook.plans.store_setup import init_store
 from rollbook.plans.strict_append import append_strictly
 from rollbook.schema import METRICS, QUALITY_RESULTS, QUARANTINE, USERS, USERS_TRANSFORMED
 from rollbook.sources.csv import read_people
-from rollbook.sources.dataset import read_table, trial_store
+from rollbook.sources.dataset import read_table, trial_store, write_dataset
 from tests.helpers import (
     LONG_AGO,
     NOON,
@@ -60,11 +61,13 @@ def test_strict_append_takes_whole_files_only(any_store, tmp_path):
     write_people(tmp_path / "in" / "2.csv", "C,C,c@x.test", "D,D,a@x.test")
     write_people(tmp_path / "in" / "3.csv", "C,C,c@x.test")
     write_people(tmp_path / "in" / "4.csv", "E,E,e@x.test", "E,E,f@x.test")
+    write_people(tmp_path / "in" / "5.csv", "G,G,g@x.test", "H,H, Jr.,h@x.test")
     assert set(rows_of(append_strictly(any_store(USERS), str(tmp_path / "in"), NOON))) == {
         ("1.csv", 2, 2, 0, 2, None),
         ("2.csv", 2, 0, 1, 2, "key_in_earlier_file"),
         ("3.csv", 1, 1, 0, 3, None),
         ("4.csv", 2, 0, 1, 3, "username_repeated"),
+        ("5.csv", 2, 0, 1, 3, "malformed"),
     }
     stored = rows_of(any_store(USERS).read(), "id", "username", "updated_at", "owner")
     assert stored == {(number, name, NOON, "data_team"): 1 for number, name in [(1, "a_a"), (2, "b_b"), (3, "c_c")]}
@@ -125,6 +128,30 @@ def test_upsert_updates_inserts_and_quarantines(spark, any_store, tmp_path):
     assert refused == {(3, "email_exists"): 1, (4, "email_repeated"): 1, (6, "null_email"): 1}
 
 
+def test_another_batch_at_the_same_run_time_is_stored_and_a_repeated_one_is_not(spark, store, tmp_path):
+    paths = [write_people(tmp_path / f"{name}.csv", f"{name},{name},{name}@x.test", "No,Email,") for name in "ab"]
+    for path in (*paths, paths[0]):
+        maintenance.upsert_users(store, read_people(spark, path), NOON)
+    assert values_of(store(USERS).read(), "username") == ["a_a", "b_b"]
+    assert values_of(store(QUARANTINE).read(), "file_name") == ["a.csv", "b.csv"]
+
+
+def test_every_line_of_senders_files_is_inserted_or_refused(spark, any_store, tmp_path):
+    add_users(any_store, ("old_hand", "old@x.test"))
+    header = "Email,Last_Name,first_name"
+    lines = ["o@x.test,Vlk,Ota", "x,Vlk,Ota", "old@x.test,Malá,Ida", '"",A,A', header, "", 'a"b,c,d', "a,b,c,d"]
+    write_file(tmp_path / "in" / "a.csv", f"\N{BOM}{header}", *lines)
+    write_file(tmp_path / "in" / "b.csv", "first_name,phone", "Ida,1")
+    outcomes = ["username_taken", "email_taken", "invalid", *["malformed"] * 4]
+    expected = {("a.csv", number, outcome, None, None, None) for number, outcome in enumerate(outcomes, start=3)}
+    expected |= {("a.csv", 2, "inserted", "ota_vlk", "o@x.test", 2), ("b.csv", 2, "missing_columns", None, None, None)}
+    for _ in range(2):
+        assert set(rows_of(load_sender_files(spark, str(tmp_path / "in"), any_store, NOON))) == expected
+    assert values_of(any_store(REFUSED_LINES).read(), "line_text") == sorted([*lines[1:], "Ida,1"])
+    load_sender_files(spark, str(tmp_path / "in"), any_store, LATER)
+    assert values_of(any_store(USERS).read(), "username") == ["old_hand", "ota_vlk"]
+
+
 def test_every_request_is_applied_or_reported(spark, odd_dir, odd_store):
     requests, known = read_table(spark, odd_dir, "user_updates"), set(values_of(odd_store(USERS).read(), "id"))
     maintenance.apply_updates(odd_store, requests, NOON)
@@ -144,6 +171,24 @@ def test_purge_removes_only_the_expired(odd_store):
     assert rows_of(odd_store(USERS).read()) == rows_of(before.where(~F.col("id").isin(purged)))
 
 
+def test_erasure_leaves_out_exactly_the_rows_on_its_receipts(spark, odd_dir, tmp_path):
+    target = str(tmp_path / "erased")
+    receipts = erasure.erase_expired(spark, odd_dir, target, NOON)
+    erased = {name: sum(values_of(receipts, count)) for name, (_, count) in erasure.COPIES.items()}
+    for name, count in {"users": receipts.count(), **erased}.items():
+        before, after = (rows_of(read_table(spark, folder, name)) for folder in (odd_dir, target))
+        assert after < before and before.total() - after.total() == count
+    assert not set(values_of(receipts, "id")) & set(values_of(read_table(spark, target, "users"), "id"))
+
+
+def test_a_dataset_appears_with_all_its_tables_or_not_at_all(spark, tmp_path):
+    with pytest.raises(Exception, match="stopped on purpose"):
+        write_dataset(spark, {"first": spark.range(2), "second": failing_midway(spark.range(2))}, str(tmp_path / "new"))
+    assert not (tmp_path / "new").exists()
+    with pytest.raises(FileExistsError):
+        write_dataset(spark, {"first": spark.range(2)}, str(tmp_path))
+
+
 def test_compaction_replaces_the_stored_rows(odd_store):
     compacted = maintenance.compact_table(odd_store(USERS_TRANSFORMED))
     assert rows_of(odd_store(USERS_TRANSFORMED).read()) == rows_of(compacted.drop("copies"))
@@ -184,9 +229,17 @@ def test_a_month_exported_again_is_replaced(spark, odd_dir, tmp_path):
     recent = F.coalesce(F.year("created_at") == 2024, F.lit(False))
     changed = users.where(recent).withColumn("owner", F.lit("someone else"))
     exports.export_by_month(users, folder)
-    exports.export_by_month(changed, folder)
+    exports.export_by_month(changed, folder, months=["2024-01"])
     assert rows_of(exports.read_by_month(spark, folder), *USERS.columns) == rows_of(users.where(~recent).union(changed))
 
     since = exports.read_by_month(spark, folder, since=date(2024, 1, 1))
     assert rows_of(since, *USERS.columns) == rows_of(changed)
-    assert all("month=2024-01/" in path for path in since.inputFiles())
+    assert all("=2024-01/" in path for path in since.inputFiles())
+
+
+def test_a_month_whose_users_were_purged_leaves_the_export(spark, odd_store, tmp_path):
+    folder = str(tmp_path / "export")
+    exports.export_by_month(odd_store(USERS).read(), folder)
+    remaining = odd_store(USERS).read().where(F.year("created_at") == 2024)
+    exports.export_by_month(remaining, folder)
+    assert rows_of(exports.read_by_month(spark, folder), *USERS.columns) == rows_of(remaining)

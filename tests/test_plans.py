@@ -3,9 +3,12 @@
 import pytest
 
 from rollbook import scratch
+from rollbook.operators.quality import freshness_result
 from rollbook.queries import feed, rules, usernames
 from rollbook.queries.catalog import QUERIES
-from tests.helpers import plan_of
+from rollbook.sources import files
+from rollbook.sources.dataset import read_table
+from tests.helpers import NOON, plan_of
 
 READ_ONLY = [name for name, query in QUERIES.items() if query.__module__.endswith(("usernames", "feed", "monitoring"))]
 
@@ -26,6 +29,18 @@ def test_the_date_filter_reaches_the_scan(spark, odd_dir):
     assert "GreaterThanOrEqual(created_at,2024-01-29T00:00)" in plan_of(rules.users_created_since(spark, odd_dir))
 
 
+def test_the_freshness_check_filters_in_the_scan(spark, odd_dir):
+    check = freshness_result(read_table(spark, odd_dir, "users"), "users", NOON.date(), 60)
+    assert "GreaterThanOrEqual(created_at,2024-01-30T00:00)" in plan_of(check)
+
+
+def test_a_scope_gives_back_its_own_scratch_and_no_other(spark):
+    (outside, *_) = scratch.materialize(spark.range(3), "numbers").inputFiles()
+    with scratch.scratch_scope(spark):
+        (inside, *_) = scratch.materialize(spark.range(3), "numbers").inputFiles()
+    assert (files.exists(spark, outside), files.exists(spark, inside)) == (True, False)
+
+
 def test_the_sample_is_limited_before_the_shuffle(spark, odd_dir):
     assert "row_number(), 25, Partial" in plan_of(feed.review_sample(spark, odd_dir))
 

@@ -13,7 +13,7 @@ from rollbook.sources.archive import list_archive
 from rollbook.sources.dataset import read_table, trial_store
 from rollbook.streaming import monitor, people, updates
 from rollbook.streaming.runner import stream_extracts
-from tests.helpers import NOON, add_users, rows_of, stopping, values_of, write_people
+from tests.helpers import LONG_AGO, NOON, add_users, rows_of, stopping, values_of, write_people
 
 
 def updated_at_once(requests, users):
@@ -98,3 +98,11 @@ def test_loading_files_as_they_come_equals_loading_them_at_once(spark, store, tm
     }
     assert [copy.file_name for copy in list_archive(spark, folders[1])] == ["1.csv", "2.csv", "3.csv"]
     assert NOON not in values_of(store(USERS).read(), "created_at")
+
+
+def test_a_file_is_archived_though_an_earlier_run_had_one_of_its_name(spark, store, tmp_path):
+    for sender, run_ts in (("first", LONG_AGO), ("second", NOON)):
+        write_people(tmp_path / sender / "a.csv", f"Made,Up {sender},{sender}@x.test")
+        folders = (str(tmp_path / name) for name in ("archive", f"{sender}-checkpoint"))
+        people.load_new_files(spark, str(tmp_path / sender), store, *folders, run_ts)
+    assert [copy.run_ts for copy in list_archive(spark, str(tmp_path / "archive"))] == [LONG_AGO, NOON]

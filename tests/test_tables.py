@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import ConcurrentWriteError
 from rollbook.schema import BIGINT, USERS, Field, TableSpec
-from rollbook.sources import parquet_table
 from rollbook.sources.literal import seed_rows
-from tests.helpers import add_users, failing_midway, rows_of, values_of
+from tests.helpers import add_users, failing_midway, plan_of, rows_of, values_of
 
-NOTES = TableSpec("notes", "A table for the tests", (Field("id", BIGINT, serial=True), Field("note")))
+NOTES = TableSpec("notes", "A test table", (Field("id", BIGINT, serial=True), Field("note")), partition_by="id div 3")
 
 
 @pytest.fixture
@@ -53,23 +52,24 @@ def test_a_table_can_be_rewritten_from_itself(any_store, notes):
     assert values_of(any_store(NOTES).read(), "id") == [1, 3]
 
 
-def test_merges_replace_rows_by_key_and_add_the_rest(any_store, notes, monkeypatch):
-    monkeypatch.setattr(parquet_table, "PATCH_ROWS", 3)
+def test_merges_replace_rows_by_key_and_add_the_rest(any_store, notes):
     any_store(NOTES).append(notes(1, 2, 3))
     expected = {n: f"note {n}" for n in (1, 2, 3)}
     for text, ids in [("a", [2, 4]), ("b", []), ("c", [2, 3]), ("d", [4, 5]), ("e", [1])]:
         assert any_store(NOTES).merge(notes(*ids).withColumn("note", F.lit(text))) == len(ids)
         expected |= dict.fromkeys(ids, text)
         assert rows_of(any_store(NOTES).read()) == dict.fromkeys(expected.items(), 1)
-    assert any_store(NOTES).last_id() == 5
+    assert (any_store(NOTES).last_id(), any_store(NOTES).row_count()) == (5, 5)
 
 
-def test_a_small_merge_does_not_rewrite_the_table(store, notes):
-    store(NOTES).append(notes(1, 2, 3))
-    before = set(store(NOTES).read().inputFiles())
-    store(NOTES).merge(notes(2))
-    assert set(store(NOTES).read().inputFiles()) > before
-    assert store(NOTES).unused_folders() == []
+def test_a_merge_rewrites_only_the_folders_that_it_touches(spark, store, notes):
+    store(NOTES).append(notes(*range(9)))
+    untouched = set(store(NOTES).read_partitions(["0", "2"]).inputFiles())
+    store(NOTES).merge(notes(4))
+    assert set(store(NOTES).read().inputFiles()) > untouched != set()
+    (superseded,) = store(NOTES).unused_folders()
+    assert values_of(spark.read.parquet(superseded), "id") == [3, 4, 5]
+    assert "Join" not in plan_of(store(NOTES).read())
 
 
 def test_a_stale_writer_is_refused(store, notes):
@@ -80,11 +80,11 @@ def test_a_stale_writer_is_refused(store, notes):
     assert values_of(store(NOTES).read(), "id") == [1]
 
 
-def test_ids_of_removed_rows_are_not_given_out_again(store):
-    add_users(store, ("a", "a@x.test"), ("b", "b@x.test"))
-    store(USERS).replace(store(USERS).read().where("id = 1"))
-    add_users(store, ("c", "c@x.test"))
-    assert values_of(store(USERS).read(), "id") == [1, 3]
+def test_ids_of_removed_rows_are_not_given_out_again(any_store):
+    add_users(any_store, ("a", "a@x.test"), ("b", "b@x.test"))
+    any_store(USERS).replace(any_store(USERS).read().where("id = 1"))
+    add_users(any_store, ("c", "c@x.test"))
+    assert values_of(any_store(USERS).read(), "id") == [1, 3]
 
 
 def test_adopted_data_is_never_changed(store, notes, tmp_path):
