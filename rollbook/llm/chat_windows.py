@@ -78,7 +78,7 @@ def format_windows(
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
-    """Add to formatted windows their ``new_turns``, parsed from the text, and the unescaped ``loss_text`` under the mask."""
+    """Add each window's ``new_turns``, parsed from its text, and the unescaped ``loss_text`` under the mask."""
     new_turns = F.filter(parse_turns(F.col("text")), lambda _, index: index >= F.col("n_repeated"))
     masked = F.transform("loss_spans", lambda span: F.substring("text", span["start"] + 1, span["end"] - span["start"]))
     return windows.withColumns({"new_turns": new_turns, "loss_text": F.array_join(F.transform(masked, unescape), "")})
@@ -91,7 +91,9 @@ def _in_sections(turns: DataFrame, section_tokens: int, history: int) -> DataFra
     whole = {"section": F.lit(0).cast("long"), "origin": F.lit(_OWN)}
     if not count:
         return turns.withColumns(whole)
-    short, to_cut = (lookup(turns, long.select("conversation"), ["conversation"], how, long) for how in ("anti", "semi"))
+    short, to_cut = (
+        lookup(turns, long.select("conversation"), ["conversation"], how, long) for how in ("anti", "semi")
+    )
     return short.withColumns(whole).unionByName(_cut_into_sections(to_cut, section_tokens, history))
 
 
@@ -132,8 +134,9 @@ def _gathered(turns: DataFrame) -> DataFrame:
     opens_conversation = (F.col("section") == 0) & (F.col("start") == 0)
     is_system = (F.col("origin") == _SYSTEM_COPY) | (opens_conversation & (F.col("role") == "system"))
     rendered = render_turn(F.col("role"), F.col("text")).alias("rendered")
+    turn = F.struct("start", "reach", "tokens", "is_target", "is_reply", rendered)
     sections = summed.groupBy("conversation", "section").agg(
-        F.sort_array(F.collect_list(F.struct("start", "reach", "tokens", "is_target", "is_reply", rendered))).alias("turns"),
+        F.sort_array(F.collect_list(turn)).alias("turns"),
         F.sum("tokens").alias("total"),
         F.zeroifnull(F.max(F.when(is_system, F.col("tokens")))).alias("system"),
         F.min(F.when(F.col("origin") == _OWN, F.col("start"))).alias("first_own"),
@@ -171,5 +174,5 @@ def _loss_spans(turns: Column, first_new: Column) -> Column:
         spans = F.when(is_new_target, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
         return F.struct(end.alias("chars"), spans.alias("spans"))
 
-    nothing = F.struct(F.lit(len(BEGIN)), F.array()).cast("struct<chars: int, spans: array<struct<start: int, end: int>>>")
-    return F.aggregate(turns, nothing, advance)["spans"]
+    state = "struct<chars: int, spans: array<struct<start: int, end: int>>>"
+    return F.aggregate(turns, F.struct(F.lit(len(BEGIN)), F.array()).cast(state), advance)["spans"]

@@ -73,7 +73,9 @@ def find_contamination(
 
     covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)))
     hits = _occurrences(probed, prefixes).groupBy(*ROW_KEY)
-    hits = hits.agg(F.size(F.array_distinct(covered)).alias("n_hit"), F.sort_array(F.collect_set("item")).alias("items"))
+    hits = hits.agg(
+        F.size(F.array_distinct(covered)).alias("n_hit"), F.sort_array(F.collect_set("item")).alias("items")
+    )
     return join_findings(probed.drop("probes"), hits, ROW_KEY).select(
         F.col("doc_id").alias(id_col),
         "n_words",

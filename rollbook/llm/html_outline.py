@@ -33,7 +33,9 @@ _ENDED_BY = {
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
 )
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "footer header masthead menu nav navbar navigation newsletter notice pagination popup promo related share "

@@ -62,7 +62,7 @@ def importance_resample(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per row of ``docs``: its id, whether it is ``kept``, and its ``last_pass``, ``log_weight`` and ``rank`` there.
+    """One row per row of ``docs``: its id, ``kept``, its ``last_pass``, and its ``log_weight`` and ``rank`` there.
 
     ``examples`` says for some ids whether the document is ``wanted``; the wanted ones are the target. Each pass
     keeps its top k. The last takes ``k`` if it is given. Otherwise k is the size at which the sample best

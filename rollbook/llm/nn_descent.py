@@ -197,7 +197,9 @@ def _neighbours_of_neighbours(lists: DataFrame, nodes: DataFrame, round_number:
     both_ways = lists.union(lists.select("target", "source", "cosine"))
     draws = (F.xxhash64("target", F.lit(round_number), F.lit(draw)) for draw in range(_SAMPLED_NEIGHBOURS))
     nearest = F.max(F.struct("cosine", "target"))["target"]
-    chosen = both_ways.groupBy("source").agg(F.array(nearest, *(F.min_by("target", draw) for draw in draws)).alias("via"))
+    chosen = both_ways.groupBy("source").agg(
+        F.array(nearest, *(F.min_by("target", draw) for draw in draws)).alias("via")
+    )
     chosen = chosen.select(F.shiftright("source", _TILE_BITS).alias("tile"), F.explode("via").alias("via")).distinct()
     reached = chosen.join(lists.select(F.col("source").alias("via"), F.col("target").alias("node")), "via")
     own_tile = F.shiftright("node", _TILE_BITS)
@@ -216,7 +218,8 @@ def _compare(visits: DataFrame, tile: Column, threshold: float, neighbours: int)
             cuts = np.union1d(run_bounds(tiles, spaces, is_source), np.arange(0, len(batch), _CANDIDATES_AT_A_TIME))
             for start, end in pairwise(cuts):
                 part = batch.slice(start, end - start)
-                yield (tiles[start], spaces[start]), is_source[start], _Vectors(np.array(part["node"]), _unit_vectors(part))
+                vectors = _Vectors(np.array(part["node"]), _unit_vectors(part))
+                yield (tiles[start], spaces[start]), is_source[start], vectors
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tile_parts in groupby(parts(batches), itemgetter(0)):
@@ -279,7 +282,7 @@ def _true_link_counts(nodes: DataFrame, threshold: float, audited: int) -> DataF
 
 
 def _recall(edges: DataFrame, truth: DataFrame) -> float:
-    """The mean share of an audited vector's links that were found; 1 if none has any. ``truth`` is as small as the sample."""
+    """The mean share of an audited vector's links that were found, or 1. The sample bounds the size of ``truth``."""
     found = edges.join(F.broadcast(truth), "source").agg(F.sum(1 / F.col("expected"))).first()[0] or 0.0
     linked = truth.count()
     return round(found / linked, 9) if linked else 1.0

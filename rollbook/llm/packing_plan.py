@@ -21,7 +21,7 @@ _ROUNDINGS = (0.5, 1e-6, -0.5, -1.0, -2.0)
 
 
 class Recipe(NamedTuple):
-    """``repeats`` sequences, each holding for every ``(length, count)`` of ``contents`` so many pieces of that length."""
+    """``repeats`` sequences, each with ``count`` pieces for every ``(length, count)`` of ``contents``."""
 
     contents: tuple[tuple[int, int], ...]
     repeats: int
@@ -80,7 +80,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
 
 
 def pack_residual(histogram: list[int]) -> list[Recipe]:
-    """Best-fit decreasing: longest first, each piece goes where it leaves the least room. Equal sequences fill together."""
+    """Best-fit decreasing: longest first, each piece goes where it leaves least room, many sequences at a time."""
     capacity = len(histogram) - 1
     by_room: list[tuple[int, Recipe]] = []
     for length in range(capacity, 0, -1):
@@ -126,4 +126,5 @@ class _UpdatedMatrix:
 
     def times(self, sparse: np.ndarray) -> np.ndarray:
         rows = np.flatnonzero(sparse)
-        return sparse[rows] @ self._matrix[rows] + (self._vectors[:, rows] @ sparse[rows] * self._weights) @ self._vectors
+        pending = (self._vectors[:, rows] @ sparse[rows] * self._weights) @ self._vectors
+        return sparse[rows] @ self._matrix[rows] + pending

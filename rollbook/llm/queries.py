@@ -110,7 +110,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: the bytes and spans that repeated 200-byte strings cover, and a digest of the rest."""
-    marked = find_repeated_spans(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=200)
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = find_repeated_spans(documents, min_bytes=200)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return marked.select(
         "doc_id",

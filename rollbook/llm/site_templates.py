@@ -74,7 +74,7 @@ def _subtree_hashes(sources: DataFrame) -> DataFrame:
             keys = {name: batch[name] for name in (*ROW_KEY, "host")}
             yield pa.record_batch(keys | {"version": versions, "subtrees": pa.array(subtrees, subtrees_type)})
 
-    schema = "id bigint, tag int, host bigint, version bigint, subtrees array<struct<digest: bigint, is_prose: boolean>>"
+    schema = "id long, tag int, host long, version long, subtrees array<struct<digest: long, is_prose: boolean>>"
     return map_texts(sources, hash_subtrees, schema)
 
 
@@ -94,7 +94,9 @@ def _main_texts(marked: DataFrame) -> DataFrame:
         for batch in text_slices(batches):
             templates = [set(found or ()) for found in batch["templates"].to_pylist()]
             texts = list(map(_without_templates, _outlines(batch), templates))
-            yield pa.record_batch({"page": batch["page"], "text": texts, "n_template_subtrees": list(map(len, templates))})
+            yield pa.record_batch(
+                {"page": batch["page"], "text": texts, "n_template_subtrees": list(map(len, templates))}
+            )
 
     schema = StructType([marked.schema["page"]]).add("text", "string").add("n_template_subtrees", "long")
     return map_texts(marked.select("page", "host", "text", "templates"), extract, schema)

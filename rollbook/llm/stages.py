@@ -35,7 +35,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id among copies and near copies. Rows without an id or words stay, as do repeats of a kept id."""
+    """Keep the smallest id among copies and near copies. Null ids, blank texts and repeats of a kept id stay."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -54,7 +54,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row per piece of every row, with its token ids and its place in a sequence. A null text is the end token alone."""
+    """Every row's pieces, with their token ids and places in sequences. A null text is the end token alone."""
     return pack_pieces(cut_pieces(docs, PACKING_VOCABULARY, SEQUENCE_TOKENS, END_OF_DOCUMENT), SEQUENCE_TOKENS)
 
 

@@ -302,7 +302,11 @@ def _in_exactly_one(left: Column, right: Column) -> Column:
 
 def _covered_bytes(bounds: Column, min_bytes: int) -> Column:
     """The spans that runs of windows cover. Runs less than a window apart cover the gap between them."""
-    starts = F.filter(bounds, lambda at, i: (i % 2 == 0) & F.coalesce(at - F.get(bounds, i - 1) >= min_bytes, F.lit(True)))
-    ends = F.filter(bounds, lambda at, i: (i % 2 == 1) & F.coalesce(F.get(bounds, i + 1) - at >= min_bytes, F.lit(True)))
+
+    def gap_before(index: Column) -> Column:
+        return F.coalesce(F.get(bounds, index) - F.get(bounds, index - 1) >= min_bytes, F.lit(True))
+
+    starts = F.filter(bounds, lambda _, index: (index % 2 == 0) & gap_before(index))
+    ends = F.filter(bounds, lambda _, index: (index % 2 == 1) & gap_before(index + 1))
     spans = F.zip_with(starts, ends, lambda start, end: F.struct(start, end + min_bytes - 1))
     return spans.cast("array<struct<start: int, end: int>>")

@@ -9,7 +9,12 @@ from rollbook.sources.literal import seed_rows
 # Names that the operators also use for columns of their own.
 CLASHING = "id tag row size count start end token block class bucket kept rank wanted host section space at".split()
 
-_WORDS = [a + b + c for a in ("ka", "lo", "mé", "nu", "pi", "ře", "so", "tu") for b in "bdfgklmn" for c in ("", "a", "ek", "ost")]
+_WORDS = [
+    a + b + c
+    for a in ("ka", "lo", "mé", "nu", "pi", "ře", "so", "tu")
+    for b in "bdfgklmn"
+    for c in ("", "a", "ek", "ost")
+]
 
 
 def prose(rng: random.Random, words: int) -> str:

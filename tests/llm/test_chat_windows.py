@@ -27,7 +27,9 @@ def test_windows_keep_the_system_turn_repeat_history_and_mask_it(spark):
     first, second = in_order(read_windows(windows))
     assert first.text == "<s>[SYSTEM]s0[/SYSTEM][INST]u1[/INST][REPLY]a2</s>[INST]u3[/INST][REPLY]a4</s>"
     assert second.text == "<s>[SYSTEM]s0[/SYSTEM][INST]u3[/INST][REPLY]a4</s>[INST]u5[/INST][REPLY]a6</s>"
-    assert [(window.loss_text, window.n_repeated, window.n_tokens) for window in (first, second)] == [("a2a4", 0, 51), ("a6", 3, 51)]
+    assert [
+        (window.loss_text, window.n_repeated, window.n_tokens) for window in (first, second)
+    ] == [("a2a4", 0, 51), ("a6", 3, 51)]
     assert "Python" not in plan_of(windows) and "Arrow" not in plan_of(windows)
 
 
@@ -59,7 +61,9 @@ def test_every_turn_is_read_back_once_within_the_budget(spark, either_plan, sect
     for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1], row[2] or "", row[3] or "")):
         expected[conv_id].append((role or "", text or ""))
     assert read == expected
-    assert losses == {key: "".join(text for role, text in turns if role == "assistant") for key, turns in expected.items()}
+    assert losses == {
+        key: "".join(text for role, text in turns if role == "assistant") for key, turns in expected.items()
+    }
 
 
 def test_empty_table(spark):

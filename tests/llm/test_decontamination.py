@@ -35,7 +35,9 @@ def test_hits_are_those_of_brute_force(spark, either_plan, width):
 
 
 def test_lower_containment_finds_a_window_with_a_changed_word(spark):
-    docs = documents(spark, [(1, "x a b c d e ? g h i j y"), (2, "x a b c d e z g h i j y"), (3, "a b z d e f z h i j")])
+    docs = documents(
+        spark, [(1, "x a b c d e ? g h i j y"), (2, "x a b c d e z g h i j y"), (3, "a b z d e f z h i j")]
+    )
     found = find_contamination(docs, benchmark(spark, [(1, "a b c d e f g h i j")]), containment=0.6)
     assert rows_of(found, "doc_id", "n_hit") == Counter([(1, 0), (2, 10), (3, 0)])
 

@@ -16,7 +16,9 @@ def vectors(spark, rows):
 
 def expected_classes(rows, threshold):
     links = brute_force.cosine_links(rows, threshold)
-    degrees, smallest = Counter(key for link in links for key in link), brute_force.components([row[0] for row in rows], links)
+    degrees, smallest = Counter(
+        key for link in links for key in link
+    ), brute_force.components([row[0] for row in rows], links)
     return Counter((key, degrees[key], smallest[key], key == smallest[key]) for key, _, _ in rows)
 
 

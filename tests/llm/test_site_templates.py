@@ -21,7 +21,9 @@ def test_subtrees_that_recur_on_a_host_go_though_no_markup_betrays_them(spark, e
     rng = random.Random(1)
     stories = [prose(rng, 40) for _ in range(12)]
     layout = "<div class=a{0}><div>Welcome</div><div>Offer {1}</div></div><div><p>{2}<p>Tell a friend</div><div>Imprint</div>"
-    rows = [(key, f"https://One.example/{key}", layout.format(key, key % 2, story)) for key, story in enumerate(stories)]
+    rows = [
+        (key, f"https://One.example/{key}", layout.format(key, key % 2, story)) for key, story in enumerate(stories)
+    ]
     rows.append((12, "https://two.example/", "<div>Imprint</div><p>Tell a friend"))
     assert extracted(spark, rows) == Counter([*enumerate(stories), (12, "Imprint Tell a friend")])
 
@@ -31,7 +33,9 @@ def test_copies_near_copies_and_quotations_keep_their_text(spark):
     story, quote = prose(rng, 60), prose(rng, 8)
     pages = [("copies", [story])] * 6 + [("versions", [story, f"version {key}"]) for key in range(6)]
     pages += [("quotes", [prose(rng, 30), *[quote] * (key % 2)]) for key in range(12)]
-    rows = [(key, f"http://{host}.example/", f"<article><p>{'<p>'.join(parts)}") for key, (host, parts) in enumerate(pages)]
+    rows = [
+        (key, f"http://{host}.example/", f"<article><p>{'<p>'.join(parts)}") for key, (host, parts) in enumerate(pages)
+    ]
     assert extracted(spark, rows) == Counter((key, " ".join(parts)) for key, (_, parts) in enumerate(pages))
 
 
@@ -47,7 +51,10 @@ def test_odd_rows_and_an_empty_table(spark):
     ("html", "text"),
     [
         ('<title>t</title><style>p{}</style><script>x="</p>"</script><!-- <p>no -->Yes', "Yes"),
-        ("<h1> A\n b</h1><p>un<b>bro</b>ken<br>line<P>1 &lt; 2 &amp;amp; &#233; < 3", "A b unbroken line 1 < 2 &amp; é < 3"),
+        (
+            "<h1> A\n b</h1><p>un<b>bro</b>ken<br>line<P>1 &lt; 2 &amp;amp; &#233; < 3",
+            "A b unbroken line 1 < 2 &amp; é < 3",
+        ),
         ('<p title="a > b">x</p></span></div><p>cut <a href="', "x cut"),
         ("<header>h</header><nav>n</nav><p>x</p><aside>a</aside><form>f</form><footer>f", "x"),
         ('<div class="top-ad">a</div><div class="has-sidebar">x</div><div id=comments><p>c</div>', "x"),
@@ -61,7 +68,9 @@ def test_markup(html, text):
     assert Outline(html, 0).main_text() == text
 
 
-@given(st.lists(st.sampled_from([*"<>/\"'=& a", "<p>", "</p>", "<li>", "<nav>", "<main>", "<!--", "<script>", "&#xD800;"])))
+@given(
+    st.lists(st.sampled_from([*"<>/\"'=& a", "<p>", "</p>", "<li>", "<nav>", "<main>", "<!--", "<script>", "&#xD800;"]))
+)
 def test_any_tag_soup_is_read(parts):
     text = Outline("".join(parts), -1).main_text()
     assert text == " ".join(text.split())

@@ -25,7 +25,9 @@ def corpus():
         texts += [f"1{passage}2", f"3{passage}4", passage[:100], passage[100:]]
     texts += [long_text + long_text[60_000:70_000], long_text[1000:1300]]
     twice = prose(rng, 50)
-    return [*enumerate(texts), (None, prose(rng, 50)), (None, original[:250]), (7, prose(rng, 60)), (-1, twice), (-1, twice)]
+    return [
+        *enumerate(texts), (None, prose(rng, 50)), (None, original[:250]), (7, prose(rng, 60)), (-1, twice), (-1, twice)
+    ]
 
 
 @pytest.mark.parametrize(

@@ -19,23 +19,46 @@ def entries(spark, rows):
 
 
 def captures(spark, rows):
-    return table(spark, [(key, url, day(at)) for key, url, at in rows], "page_id bigint, url string, fetched_at timestamp_ntz")
+    return table(
+        spark, [(key, url, day(at)) for key, url, at in rows], "page_id bigint, url string, fetched_at timestamp_ntz"
+    )
 
 
 def test_entries_become_intervals(spark):
     listed = [("A.example", "block", 1, None), ("a.example.", "remove", 5, None), ("a.example", "allow", 9, 12)]
     listed += [("http://b.example/x/", "allow", 2, None), *[("b.example/x", "block", 2, None)] * 2]
-    listed += [(None, "block", 1, None), ("c", None, 1, None), ("c", "ban", 1, None), ("c", "block", None, None), ("c", "block", 3, 3)]
+    listed += [
+        (None, "block", 1, None),
+        ("c", None, 1, None),
+        ("c", "ban", 1, None),
+        ("c", "block", None, None),
+        ("c", "block", 3, 3),
+    ]
     assert rows_of(validity_intervals(entries(spark, listed))) == Counter(
-        [("a.example", "block", day(1), day(5)), ("a.example", "allow", day(9), day(12)), ("b.example/x", "block", day(2), None)]
+        [
+            ("a.example", "block", day(1), day(5)),
+            ("a.example", "allow", day(9), day(12)),
+            ("b.example/x", "block", day(2), None),
+        ]
     )
 
 
 def test_matching_boundaries_and_odd_rows(spark):
     listed = entries(spark, [("bad.example", "block", 10, 20), ("bad.example/ok", "allow", 0, None)])
-    blocked = [("https://u:p@WWW.Bad.example.:8080/a?b#c", 10), ("bad.example/okay", 19), ("//" + "x." * 50_000 + "bad.example", 15)]
-    passed = [("http://bad.example/", 9), ("http://bad.example/", 20), ("http://bad.example//ok/a", 15), ("http://notbad.example", 15)]
-    passed += [("http://bad.example@good.example/bad.example", 15), (None, 15), ("", 15), (":::", 15), ("bad.example", None)]
+    blocked = [
+        ("https://u:p@WWW.Bad.example.:8080/a?b#c", 10),
+        ("bad.example/okay", 19),
+        ("//" + "x." * 50_000 + "bad.example", 15),
+    ]
+    passed = [
+        ("http://bad.example/", 9),
+        ("http://bad.example/", 20),
+        ("http://bad.example//ok/a", 15),
+        ("http://notbad.example", 15),
+    ]
+    passed += [
+        ("http://bad.example@good.example/bad.example", 15), (None, 15), ("", 15), (":::", 15), ("bad.example", None)
+    ]
     rows = [(None, *row) for row in blocked * 2] + [(1, *row) for row in passed]
     judged = judge_captures(captures(spark, rows), listed)
     assert rows_of(judged, "page_id", "blocked") == {(None, True): 2 * len(blocked), (1, False): len(passed)}
@@ -50,13 +73,17 @@ def test_verdicts_are_those_of_replaying_the_list(spark, either_plan):
 
     def verdict(url, at):
         for pattern in reversed(patterns):
-            history = [(when, ACTIONS.index(action)) for name, action, when, _ in listed if name == pattern and when <= at]
+            history = [
+                (when, ACTIONS.index(action)) for name, action, when, _ in listed if name == pattern and when <= at
+            ]
             if pattern in url and history and (action := ACTIONS[max(history)[1]]) != "remove":
                 return pattern, action == "block"
         return None, False
 
     judged = judge_captures(captures(spark, rows), entries(spark, listed))
-    assert rows_of(judged, "page_id", "pattern", "blocked") == Counter((key, *verdict(url, at)) for key, url, at in rows)
+    assert rows_of(judged, "page_id", "pattern", "blocked") == Counter(
+        (key, *verdict(url, at)) for key, url, at in rows
+    )
 
 
 def test_empty_tables(spark):
