@@ -20,7 +20,8 @@ def extracted(spark, rows):
 def test_subtrees_that_recur_on_a_host_go_though_no_markup_betrays_them(spark, either_plan):
     rng = random.Random(1)
     stories = [prose(rng, 40) for _ in range(12)]
-    layout = "<div class=a{0}><div>Welcome</div><div>Offer {1}</div></div><div><p>{2}<p>Tell a friend</div><div>Imprint</div>"
+    layout = "<div class=a{0}><div>Welcome</div><div>Offer {1}</div></div>"
+    layout += "<div><p>{2}<p>Tell a friend</div><div>Imprint</div>"
     rows = [
         (key, f"https://One.example/{key}", layout.format(key, key % 2, story)) for key, story in enumerate(stories)
     ]
