@@ -55,15 +55,17 @@ def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return bytes(memoryview(data or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], together: str | None = None) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices with about ``SLICE_BYTES`` of ``text``. A text is never cut.
+def text_slices(
+    batches: Iterable[pa.RecordBatch], together: str | None = None, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with about ``size`` bytes of ``text``. A text is never cut.
 
     Adjacent rows with the same value in the column ``together`` stay in one slice.
     """
     for batch in _whole_runs(batches, together) if together else batches:
         offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
         cuts = run_bounds(batch[together].to_numpy()) if together else np.arange(len(offsets))
-        for start, end in pairwise(cuts[run_bounds(offsets[cuts[:-1]] // SLICE_BYTES)]):
+        for start, end in pairwise(cuts[run_bounds(offsets[cuts[:-1]] // size)]):
             yield batch.slice(start, end - start)
 
 

@@ -7,7 +7,6 @@ from the histogram alone, says which numbers of which length go into which seque
 from __future__ import annotations
 
 import math
-import struct
 from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
@@ -19,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.llm.arrays import text_slices
+from rollbook.llm.bulk_encoder import BulkEncoder
 from rollbook.llm.frames import map_texts
 from rollbook.llm.packing_plan import Recipe, plan_sequences
-from rollbook.llm.vocabulary import ChunkCache, Vocabulary, broadcast_vocabulary
+from rollbook.llm.vocabulary import Vocabulary, broadcast_vocabulary
 from rollbook.operators.ordering import number_rows
 from rollbook.sources.literal import seed_rows
 
-_ID_BYTES = 4
+_ENCODED_AT_A_TIME = 8 << 20
 # The plan knows at most so many lengths; with a larger capacity they are rounded up to a multiple.
 _PLANNED_LENGTHS = 1024
 
@@ -50,19 +50,18 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    definition = broadcast_vocabulary(docs.sparkSession, vocabulary, folder)
+    definition = broadcast_vocabulary(docs.sparkSession, vocabulary, folder, BulkEncoder.check)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in text_slices(batches):
-            encoder = _chunk_ids(Vocabulary(definition.value)) if encoder is None else encoder
-            pieces = []
-            for row, text in enumerate(batch["text"].to_pylist()):
-                ids = b"".join(encoder.parts(text)) + _packed([end_id])
-                total = len(ids) // _ID_BYTES
-                cuts = 0, *range((total - 1) % capacity + 1, total + 1, capacity)
+        for batch in text_slices(batches, size=_ENCODED_AT_A_TIME):
+            encoder = encoder or BulkEncoder(Vocabulary(definition.value))
+            (encoded, offsets), pieces = encoder.encode(batch["text"]), []
+            for row, (first, last) in enumerate(pairwise(offsets.tolist())):
+                ids = np.append(encoded[first:last], end_id).astype("<u4")
+                cuts = 0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for number, (start, end) in enumerate(pairwise(cuts)):
-                    pieces.append((row, number, start, end - start, ids[start * _ID_BYTES : end * _ID_BYTES]))
+                    pieces.append((row, number, start, end - start, ids[start:end].tobytes()))
             rows, numbers, starts, lengths, ids = zip(*pieces)
             columns = {"piece": pa.array(numbers, pa.int32()), "start": starts, "length": lengths, "ids": ids}
             yield pa.record_batch({"id": batch["id"].take(list(rows))} | columns)
@@ -81,7 +80,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     empty result. Raises ``ValueError`` if a length is null or not from 1 to ``capacity``.
     """
     grain = math.ceil(capacity / _PLANNED_LENGTHS)
-    size = F.when(F.col("length").between(1, capacity), F.least(F.ceil(F.col("length") / grain), F.lit(capacity // grain)))
+    in_grains = F.least(F.ceil(F.col("length") / grain), F.lit(capacity // grain))
+    size = F.when(F.col("length").between(1, capacity), in_grains)
     rows = pieces.select(F.struct("*").alias("row"), F.zeroifnull(size).alias("size")).sortWithinPartitions("size")
     numbered = number_rows(rows.withColumn("task", F.spark_partition_id()), "number", ["task"], within=["size"])
 
@@ -103,10 +103,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: ``sequence_id``, its ``ids``, and the ``offsets`` at which pieces begin."""
+    """One row per packed sequence: ``sequence_id``, its ``ids``, and the ``offsets`` at which pieces begin."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
-    return packed.groupBy("sequence_id").agg(pieces).select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    sequences = packed.groupBy("sequence_id").agg(pieces)
+    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
 def _places(recipes: list[Recipe]) -> Iterator[tuple[int, ...]]:
@@ -117,16 +118,3 @@ def _places(recipes: list[Recipe]) -> Iterator[tuple[int, ...]]:
             yield length, taken[length] + 1, taken[length] + count * repeats, count, first_sequence
             taken[length] += count * repeats
         first_sequence += repeats
-
-
-def _chunk_ids(vocabulary: Vocabulary) -> ChunkCache:
-    tokenize, encode = vocabulary.tokenizer.model.tokenize, vocabulary.tokenizer.encode
-    return ChunkCache(
-        vocabulary,
-        lambda word: _packed([token.id for token in tokenize(word)]),
-        lambda text: _packed(encode(text, add_special_tokens=False).ids),
-    )
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)

@@ -28,7 +28,7 @@ def count_tokens(
     leftmost merges first. Each row is counted on its own, even if its id is null or repeated. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    definition = broadcast_vocabulary(docs.sparkSession, vocabulary, folder)
+    definition = broadcast_vocabulary(docs.sparkSession, vocabulary, folder, ChunkCache.check)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = None
@@ -74,8 +74,7 @@ def merged_length(symbols: list[str | None], ranks: dict[tuple[str, str], int])
 
 
 def _chunk_counts(vocabulary: Vocabulary) -> ChunkCache:
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in vocabulary.model["merges"])
-    ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+    ranks = {pair: rank for rank, pair in enumerate(vocabulary.merges)}
     word_end = vocabulary.model.get("end_of_word_suffix") or ""
 
     def of_word(word: str) -> int:

@@ -20,6 +20,7 @@ _LONGEST_CACHED = 64
 # Byte-level vocabularies write a visible Latin-1 byte as itself, and the other bytes as the characters from 256 on.
 _INVISIBLE_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
 _BYTE_SYMBOLS = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+_SYMBOL_BYTES = {symbol: byte for byte, symbol in enumerate(_BYTE_SYMBOLS)}
 
 # Latin and Cyrillic letters that Unicode normalization leaves alone and that lower-case one for one.
 _PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]+")
@@ -27,32 +28,34 @@ _ENDINGS = ".,;:!?"
 _TRIAL_TEXT = "One Café,  it's 12 ÉTÉ... \n\n (x) ſĳ end. "
 
 
-def broadcast_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:
-    """The content of a ``tokenizers`` JSON file in ``folder``, by default ``$TOKENIZER_DIR``.
+def broadcast_vocabulary(spark: SparkSession, name: str, folder: str | None, check: Callable) -> Broadcast:
+    """The content of a ``tokenizers`` JSON file in ``folder``, or else ``$TOKENIZER_DIR``, once ``check`` accepts it.
 
-    Only the machine that starts the job needs the file. Raises ``ValueError`` unless it is a byte-level
-    BPE vocabulary whose words never reach across the space before the next word.
+    Only the machine that starts the job needs the file.
     """
     definition = Path(folder or os.environ.get("TOKENIZER_DIR", "."), name).read_text(encoding="utf-8")
-    vocabulary = Vocabulary(definition)
-    by_chunks = ChunkCache(vocabulary, lambda word: [word], vocabulary.words).parts(_TRIAL_TEXT)
-    if vocabulary.model["type"] != "BPE" or list(chain(*by_chunks)) != vocabulary.words(_TRIAL_TEXT):
-        raise ValueError(f"{name} is not a byte-level BPE vocabulary that splits text into words")
+    check(Vocabulary(definition))
     return spark.sparkContext.broadcast(definition)
 
 
+def symbol_bytes(symbols: str) -> bytes:
+    """The bytes that a token of a byte-level vocabulary stands for."""
+    return symbols.translate(_SYMBOL_BYTES).encode("latin-1")
+
+
 class Vocabulary:
     """A tokenizer's definition, and its own way of cutting text into the words within which pairs merge."""
 
     def __init__(self, definition: str) -> None:
         parsed = json.loads(definition)
         self.model = parsed["model"]
+        self.merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in self.model["merges"]]
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._normalizer, self._splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        added = sorted((token["content"] for token in parsed["added_tokens"]), key=len, reverse=True)
-        self.special = re.compile("|".join(map(re.escape, added)) or "(?!)")
+        self.special_strings = sorted((token["content"] for token in parsed["added_tokens"]), key=len, reverse=True)
+        self.special = re.compile("|".join(map(re.escape, self.special_strings)) or "(?!)")
 
     def words(self, text: str) -> list[str]:
         """The words between the special strings of ``text``, normalized and with one symbol per byte."""
@@ -75,6 +78,13 @@ class ChunkCache(dict):
         self._opening_space = re.compile(rf" (?!\s|\Z|{vocabulary.special.pattern})")
         self._other_space = re.compile(rf" (?:\s|\Z|{vocabulary.special.pattern})")
 
+    @classmethod
+    def check(cls, vocabulary: Vocabulary) -> None:
+        """Raise ``ValueError`` unless the vocabulary is byte-level and none of its words reaches across chunks."""
+        by_chunks = cls(vocabulary, lambda word: [word], vocabulary.words).parts(_TRIAL_TEXT)
+        if list(chain(*by_chunks)) != vocabulary.words(_TRIAL_TEXT):
+            raise ValueError("Counting needs a byte-level BPE vocabulary that splits text into words")
+
     def parts(self, text: str) -> Iterator:
         """The results of the chunks of ``text``, in order."""
         chunks = iter(self._opening_space.split(text) if self._other_space.search(text) else text.split(" "))

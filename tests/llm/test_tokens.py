@@ -52,7 +52,10 @@ def test_the_lowest_rank_merges_first_and_then_the_leftmost():
 def test_documents_are_read_back_from_their_sequences(spark, either_plan, tokenizer_dir):
     rows, capacity = odd_texts()[:-3], 64
     packed = pack_pieces(cut_pieces(documents(spark, rows), "byte_bpe_50k.json", capacity, 2, tokenizer_dir), capacity)
-    sequences = {row.sequence_id: struct.unpack(f"<{len(row.ids) // 4}I", row.ids) for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: struct.unpack(f"<{len(row.ids) // 4}I", row.ids)
+        for row in assemble_sequences(packed).collect()
+    }
     read_back = defaultdict(list)
     for piece in packed.orderBy("doc_id", "piece").collect():
         assert piece.start == len(read_back[piece.doc_id]) and (piece.length == capacity or piece.piece == 0)
@@ -74,6 +77,11 @@ def test_null_ids_repeated_rows_and_empty_tables_are_packed(spark, tokenizer_dir
     assert packed([]).count() == 0
 
 
+def test_a_vocabulary_that_drops_white_space_is_refused_for_packing(spark, tokenizer_dir):
+    with pytest.raises(ValueError, match="plain byte-level"):
+        cut_pieces(documents(spark, []), "word_bpe_49k.json", 8, 2, tokenizer_dir)
+
+
 def test_a_large_capacity_is_kept_and_a_piece_beyond_it_is_refused(spark):
     rng = random.Random(1)
     pieces = table(spark, [(rng.randint(1, 5001),) for _ in range(300)] + [(5001,)], "length bigint")
