@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import offsets_of, run_bounds, text_slices
-from rollbook.llm.frames import count_slots, join_findings, utf8
+from rollbook.llm.frames import count_slots, join_findings, map_texts, utf8
 from rollbook.llm.words import BETWEEN_SPACES, Ngrams, ngrams, slots, split_words
 from rollbook.operators.components import connected_components, to_component
 from rollbook.operators.keys import lookup
-from rollbook.scratch import materialize, materialize_counted, materialize_measured
+from rollbook.scratch import materialize, materialize_and_release, materialize_counted, materialize_measured
 
 _HASH_BITS = 57
 # The sets that hold a token are dealt into blocks of about 2 ** _BLOCK_LEVEL, so no token overloads a task.
@@ -70,7 +70,7 @@ class JaccardJoin:
         )
         self._levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(frequencies))
         self._signatures = materialize(self._sign(), "signatures")
-        self._postings = materialize(self._shared_postings(), "postings")
+        self._postings = materialize(self._with_reach(self._shared_postings()), "postings")
 
     def members(self) -> DataFrame:
         """One row per input row: its id, ``n_shingles``, and ``set_id``, the smallest id with the same set."""
@@ -95,8 +95,9 @@ class JaccardJoin:
         copies in linear time. The full join then covers every pair that is still in different classes.
         """
         probes = materialize(self._hub_candidates(), "probes")
-        classes = connected_components(self._verify(probes))
-        postings = materialize(to_component(self._postings.withColumn("class", F.col("id")), "class", classes), "classed")
+        classes = connected_components(materialize(self._verify(probes), "links"))
+        postings = to_component(self._postings.withColumn("class", F.col("id")), "class", classes)
+        postings = materialize(postings, "postings")
         untried = self._candidates(_outside_largest_class(postings), postings).join(probes, ["a", "b"], "left_anti")
         links, found = materialize_counted(self._verify(untried).select("a", "b"), "links")
         if found:
@@ -123,7 +124,7 @@ class JaccardJoin:
                     }
                 )
 
-        return self._texts.mapInArrow(sign, "id bigint, size bigint, digest binary, prefix array<bigint>")
+        return map_texts(self._texts, sign, "id bigint, size bigint, digest binary, prefix array<bigint>")
 
     def _shared_postings(self) -> DataFrame:
         """A row for each prefix token of each distinct set, without the rare tokens that only one set has."""
@@ -134,6 +135,25 @@ class JaccardJoin:
         company = F.count("*").over(Window.partitionBy("token", "block"))
         return postings.withColumn("shared", (company > 1) | (_block_count() > 1)).where("shared").drop("shared")
 
+    def _with_reach(self, postings: DataFrame) -> DataFrame:
+        """Add each set's ``last`` prefix token, and the token by which it is ``spent``, if there is one.
+
+        A set is spent once it has more tokens that no other prefix holds than the smaller of two linked sets
+        may lack. It cannot link with a set of its size or more whose prefix reaches that far. This exact count
+        rules out the pairs that share only a phrase too rare for the frequency table to notice.
+        """
+        above, below = self._threshold.numerator, self._threshold.denominator
+        may_lack = F.expr(f"size * {below - above} div {below + above}")
+        probe = ((may_lack + F.size("prefix") - 1) / 2).cast("int")
+        marks = F.struct(
+            probe.alias("position"), F.get("prefix", probe).alias("token"), F.element_at("prefix", -1).alias("last")
+        )
+        sets = self._signatures.where(_can_link()).groupBy("id")
+        sets = sets.agg(F.when(F.min("digest") == F.max("digest"), F.first(marks)).alias("marks"))
+        shared = F.count_if(F.col("position") <= F.col("marks.position")).over(Window.partitionBy("id"))
+        spent = F.when(F.col("marks.position") + 1 - shared > may_lack, F.col("marks.token"))
+        return postings.join(sets, "id").select(*postings.columns, "marks.last", spent.alias("spent"))
+
     def _hub_candidates(self) -> DataFrame:
         """Pairs of each set with two hubs of its first fitting token of every frequency level.
 
@@ -156,13 +176,15 @@ class JaccardJoin:
         return _once_per_pair(met.select(_meeting().alias("meeting")))
 
     def _may_link(self) -> Column:
-        """The length filter, and the positional filter for a pair that shares no earlier token."""
+        """The length filter, the positional filter for a pair that shares no earlier token, and :meth:`_with_reach`."""
         above, below = self._threshold.numerator, self._threshold.denominator
         size, other_size = F.col("size"), F.col("other.size")
         lengths_fit = below * F.least(size, other_size) >= above * F.greatest(size, other_size)
         remaining = F.least(size - F.col("position"), other_size - F.col("other.position"))
         positions_fit = (above + below) * remaining >= above * (size + other_size)
-        return (F.col("id") != F.col("other.id")) & lengths_fit & positions_fit
+        is_spent = (size <= other_size) & (F.col("spent") <= F.col("other.last"))
+        is_spent |= (other_size <= size) & (F.col("other.spent") <= F.col("last"))
+        return (F.col("id") != F.col("other.id")) & lengths_fit & positions_fit & ~is_spent.eqNullSafe(True)
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """The candidates that link. Pairs that met in the same blocks share a cell, which gets each text once."""
@@ -171,7 +193,8 @@ class JaccardJoin:
         def verify(pairs: pa.Table, texts: pa.Table) -> pa.Table:
             sets = defaultdict(list)
             for batch in text_slices(texts.to_batches()):
-                for key, tokens in zip(batch["id"].to_pylist(), _token_sets(batch["text"], shingle_words, levels.value)):
+                token_sets = _token_sets(batch["text"], shingle_words, levels.value)
+                for key, tokens in zip(batch["id"].to_pylist(), token_sets):
                     sets[key].append(tokens)
             similarities = [
                 max(_jaccard_if_linked(x, y, token, threshold) for x, y in product(sets[a], sets[b]))
@@ -183,7 +206,7 @@ class JaccardJoin:
         candidates, measured = materialize_measured(candidates, "candidates", work=F.zeroifnull(F.sum("shingles")))
         pairs = candidates.select(F.pmod("tile", F.lit(measured["work"] // _CELL_SHINGLES + 1)).alias("cell"), "*")
         wanted = pairs.select("cell", F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = join_findings(self._texts, wanted, ["id"], "inner").distinct()
+        texts = join_findings(self._texts, wanted, ["id"], "inner").repartition("cell").distinct()
         cells = pairs.select("cell", "a", "b", "token").groupBy("cell").cogroup(texts.groupBy("cell"))
         return cells.applyInArrow(verify, "a bigint, b bigint, jaccard double")
 
@@ -193,9 +216,13 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
 
     Rows with a null id stay. Rows that share an id stay or go together.
     """
-    classes = JaccardJoin(docs, id_col=id_col, **options).classes()
-    copies = classes.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return join_findings(docs, copies, [id_col], "left_anti").select(docs["*"])
+
+    def copies() -> DataFrame:
+        classes = JaccardJoin(docs, id_col=id_col, **options).classes()
+        return classes.where(F.col(id_col) != F.col("component_id")).select(id_col)
+
+    dropped = materialize_and_release(docs.sparkSession, copies, "copies")
+    return join_findings(docs, dropped, [id_col], "left_anti").select(docs["*"])
 
 
 def hamming_lower_bound(x: np.ndarray, y: np.ndarray, depth: int) -> int:
@@ -259,7 +286,7 @@ def _once_per_pair(meetings: DataFrame) -> DataFrame:
 
 
 def _to_every_block(per_token: DataFrame) -> DataFrame:
-    """Repeat rows for each block of their token. The hint keeps an estimate made before that from causing a broadcast."""
+    """Repeat rows for each block of their token. Spark's size estimate ignores the repeats, hence the hint."""
     return per_token.withColumn("block", F.explode(F.sequence(F.lit(0), _block_count() - 1))).hint("merge")
 
 
@@ -268,7 +295,7 @@ def _can_link() -> Column:
 
 
 def _posting() -> Column:
-    return F.struct("position", "id", "size", "block")
+    return F.struct("position", "id", "size", "block", "last", "spent")
 
 
 def _meeting() -> Column:
@@ -286,4 +313,5 @@ def _level() -> Column:
 
 
 def _block_count() -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.greatest(_level() - _BLOCK_LEVEL, F.lit(0)).cast("int"))
+    doublings = F.greatest(_level() - _BLOCK_LEVEL, F.lit(0)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), doublings)
