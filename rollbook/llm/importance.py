@@ -6,7 +6,8 @@ Adding Gumbel noise to the log weights and keeping the k largest samples without
 to the weights (Xie et al., "Data selection for language models via importance resampling", 2023).
 
 Junk differs from the target in nearly every n-gram, and drowns out documents that differ in only a few, such
-as those with some abusive words. So the sample is resampled in a second pass, as the new raw text.
+as those with some abusive words. So the sample is resampled in a second pass, as the new raw text. A task can
+tell from a document alone whether an earlier pass has sampled it, so passes need no join with the texts.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,23 @@ WHOLE_STYLE = Weighting(pseudo_count=3.0, example_ngrams=512)
 RARE_MARKERS = Weighting(pseudo_count=0.25, once_per_document=True, min_deviance=12.0, min_log_ratio=1.5)
 
 
+class _Pass(NamedTuple):
+    """A fitted pass. It samples the documents whose log weight, plus the column ``noise``, reaches ``cutoff``."""
+
+    log_ratios: Broadcast
+    example_ngrams: int | None
+    noise: str
+    cutoff: float = np.inf
+
+
+class _Features(NamedTuple):
+    """For each word and each pair of adjacent words in a ``batch``: the number of its row, and its bucket."""
+
+    batch: pa.RecordBatch
+    rows: np.ndarray
+    buckets: np.ndarray
+
+
 def importance_resample(
     docs: DataFrame,
     examples: DataFrame,
@@ -71,26 +90,27 @@ def importance_resample(
 
     Texts are used whole, however long. A null, empty or blank text has a null weight, ranks last and is
     never kept. The noise depends only on ``seed`` and the row, so a task that is run again draws the same.
-    Ties go to the smaller id; repeated rows take consecutive ranks, and leave a pass together unless it is
-    the last. A row with a null id is scored but is never an example. Examples that are null or unknown have
+    Ties go to the smaller id; repeated rows take consecutive ranks, and only the last pass can part
+    them. A row with a null id is scored but is never an example. Examples that are null or unknown have
     no effect, and contradicting ones are unwanted. Other columns are ignored; an empty table gives no rows.
     """
     verdicts = examples.groupBy(F.col(id_col).cast("long").alias("doc_id")).agg(F.bool_and("wanted").alias("wanted"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), *row_key(id_col, text_col), utf8(text_col))
-    texts, rejected = join_findings(texts, verdicts, ["doc_id"]), []
+    texts, earlier, rejected = join_findings(texts, verdicts, ["doc_id"]), [], []
     for number, weighting in enumerate(passes, start=1):
-        weights = _log_weights(texts, _fit_log_ratios(texts, weighting, buckets), weighting)
+        log_ratios = docs.sparkSession.sparkContext.broadcast(_fit_log_ratios(texts, earlier, weighting, buckets))
+        current = _Pass(log_ratios, weighting.example_ngrams, f"noise_{number}")
+        texts = texts.withColumn(current.noise, _gumbel(seed, number))
+        weights = _weighed(texts, earlier, current, buckets)
         weights, measured = materialize_measured(weights, "weights", scored=F.count("log_weight"))
-        order = F.coalesce(-(F.col("log_weight") + _gumbel(seed, number)), F.lit(float("inf")))
-        ranked = assign_ids(weights.withColumn("order", order), 0, ["order", *ROW_KEY], "rank")
+        ranked = assign_ids(weights.withColumn("order", -F.col("key")), 0, ["order", *ROW_KEY], "rank")
         is_last = number == len(passes)
-        size = k if is_last and k is not None else _best_size(ranked, measured["scored"])
-        kept = F.col("rank") <= min(size, measured["scored"])
-        sample = ranked.withColumns({"kept": kept, "last_pass": F.lit(number)})
+        size = min(k if is_last and k is not None else _best_size(ranked, measured["scored"]), measured["scored"])
+        sample = ranked.withColumns({"kept": F.col("rank") <= size, "last_pass": F.lit(number)})
         if not is_last:
-            leaving = sample.where(~kept).select(*ROW_KEY)
-            rejected.append(sample.join(leaving, ROW_KEY, "left_semi").withColumn("kept", F.lit(False)))
-            texts = join_findings(texts, leaving, ROW_KEY, "left_anti")
+            cutoff = sample.where("kept").agg(F.min("key")).first()[0] if size else np.inf
+            rejected.append(sample.where(F.col("key") < cutoff))
+            earlier = [*earlier, current._replace(cutoff=cutoff)]
     everything = reduce(DataFrame.unionByName, rejected, sample)
     return everything.select(F.col("doc_id").alias(id_col), "kept", "last_pass", "log_weight", "rank")
 
@@ -101,12 +121,12 @@ def keep_resampled(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id",
     return join_findings(docs, rejected, [id_col], "left_anti").select(docs["*"])
 
 
-def _fit_log_ratios(texts: DataFrame, weighting: Weighting, buckets: int) -> np.ndarray:
+def _fit_log_ratios(texts: DataFrame, earlier: Sequence[_Pass], weighting: Weighting, buckets: int) -> np.ndarray:
     """Per bucket, the logarithm of its probability in the target documents over that in all documents."""
     once_per_document = weighting.once_per_document
 
     def bucket_by_model(batch: pa.RecordBatch) -> np.ndarray:
-        rows, features = _features(batch["text"], buckets)
+        batch, rows, features = _sampled_features(batch, earlier, buckets)
         if once_per_document:
             pairs = np.sort(rows << 32 | features)
             pairs = pairs[run_bounds(pairs)[:-1]]
@@ -114,7 +134,8 @@ def _fit_log_ratios(texts: DataFrame, weighting: Weighting, buckets: int) -> np.
         return features + buckets * np.asarray(batch["is_target"])[rows]
 
     is_target = (F.col("wanted") & ~_held_out()).eqNullSafe(True).alias("is_target")
-    others, target = count_slots(texts.select("text", is_target), bucket_by_model, 2 * buckets).reshape(2, buckets)
+    marked = texts.select("text", is_target, *(done.noise for done in earlier))
+    others, target = count_slots(marked, bucket_by_model, 2 * buckets).reshape(2, buckets)
     raw = others + target
     expected = raw * (target.sum() / max(raw.sum(), 1))
     log_ratios = np.log((target + weighting.pseudo_count) / (expected + weighting.pseudo_count))
@@ -123,17 +144,18 @@ def _fit_log_ratios(texts: DataFrame, weighting: Weighting, buckets: int) -> np.
     return np.where(differ, log_ratios, 0).astype(np.float32)
 
 
-def _log_weights(texts: DataFrame, log_ratios: np.ndarray, weighting: Weighting) -> DataFrame:
-    model, example_ngrams = texts.sparkSession.sparkContext.broadcast(log_ratios), weighting.example_ngrams
+def _weighed(texts: DataFrame, earlier: Sequence[_Pass], current: _Pass, buckets: int) -> DataFrame:
+    """The documents that the ``earlier`` passes have sampled, with their ``log_weight`` and ``key`` in this one."""
+    carried = ["doc_id", *ROW_KEY, "wanted"]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows, features = _features(batch["text"], len(model.value))
-            counts, sums = (np.bincount(rows, values, len(batch)) for values in (None, model.value[features]))
-            weights = sums * (example_ngrams / np.maximum(counts, 1) if example_ngrams else 1.0)
-            yield batch.drop_columns("text").append_column("log_weight", pa.array(weights, mask=counts == 0))
+            features = _sampled_features(batch, earlier, buckets)
+            weights, keys = _weights_and_keys(features, current)
+            added = {"log_weight": pa.array(weights, mask=np.isinf(weights)), "key": keys}
+            yield pa.record_batch({name: features.batch[name] for name in carried} | added)
 
-    return map_texts(texts, weigh, texts.drop("text").withColumn("log_weight", F.lit(None).cast("double")).schema)
+    return map_texts(texts, weigh, "doc_id bigint, id bigint, tag int, wanted boolean, log_weight double, key double")
 
 
 def _best_size(ranked: DataFrame, scored: int) -> int:
@@ -148,12 +170,26 @@ def _best_size(ranked: DataFrame, scored: int) -> int:
     return width * int(np.flatnonzero(totals == totals.max())[-1])
 
 
-def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word and each pair of adjacent words: the number of its text, and its bucket."""
-    words = split_words(texts, WITH_PUNCTUATION, lower=False)
+def _sampled_features(batch: pa.RecordBatch, earlier: Sequence[_Pass], buckets: int) -> _Features:
+    """The features of those documents that all ``earlier`` passes have sampled."""
+    words = split_words(batch["text"], WITH_PUNCTUATION, lower=False)
     grams = words, ngrams(words, 2)
-    rows = [np.repeat(np.arange(len(texts)), np.diff(gram.offsets)) for gram in grams]
-    return np.concatenate(rows), slots(np.concatenate([gram.hashes for gram in grams]), buckets)
+    rows = np.concatenate([np.repeat(np.arange(len(batch)), np.diff(gram.offsets)) for gram in grams])
+    features = _Features(batch, rows, slots(np.concatenate([gram.hashes for gram in grams]), buckets))
+    for done in earlier:
+        sampled = _weights_and_keys(features, done)[1] >= done.cutoff
+        held, renumbered = sampled[features.rows], np.cumsum(sampled) - 1
+        features = _Features(features.batch.filter(sampled), renumbered[features.rows[held]], features.buckets[held])
+    return features
+
+
+def _weights_and_keys(features: _Features, fitted: _Pass) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's log weight without and with its noise; minus infinity if it has no words."""
+    batch, rows, buckets = features
+    counts, sums = (np.bincount(rows, values, len(batch)) for values in (None, fitted.log_ratios.value[buckets]))
+    scale = fitted.example_ngrams / np.maximum(counts, 1) if fitted.example_ngrams else 1.0
+    weights = np.where(counts > 0, sums * scale, -np.inf)
+    return weights, weights + batch[fitted.noise].to_numpy()
 
 
 def _held_out() -> Column:
