@@ -16,6 +16,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollbook.llm.frames import let
+
 BEGIN = "<s>"
 MARKERS = {"system": ("[SYSTEM]", "[/SYSTEM]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
 _ROLE_OPEN, _ROLE_CLOSE, _TURN_CLOSE = "[ROLE]", "[/ROLE]", "[/TURN]"
@@ -25,12 +27,7 @@ CONTROL_STRINGS = (BEGIN, *_OPENERS, *_CLOSERS, _ROLE_OPEN, _ROLE_CLOSE, _TURN_C
 
 # The first character of a control string, escaped or not.
 _CONTROL_START = "({})".format("|".join(rf"{re.escape(s[0])}(?=\\*+{re.escape(s[1:])})" for s in CONTROL_STRINGS))
-_TURN = "(?s)(?:({})|{}(.*?){})(.*?)(?:{})".format(
-    "|".join(map(re.escape, _OPENERS)),
-    re.escape(_ROLE_OPEN),
-    re.escape(_ROLE_CLOSE),
-    "|".join(map(re.escape, (*_CLOSERS, _TURN_CLOSE))),
-)
+_TURN_END = "|".join(map(re.escape, (*_CLOSERS, _TURN_CLOSE)))
 
 
 def escape(text: Column) -> Column:
@@ -54,14 +51,15 @@ def render_turn(role: Column, text: Column) -> Column:
 def parse_turns(formatted: Column) -> Column:
     """The turns of a formatted text, each with its original ``role`` and ``text``."""
 
-    def turn(found: Column) -> Column:
-        marked = (F.when(found["opener"] == pair[0], name) for name, pair in MARKERS.items())
-        role = F.coalesce(*marked, unescape(found["role"]))
-        return F.struct(role.alias("role"), unescape(found["text"]).alias("text"))
+    def turn(opened: Column) -> Column:
+        marked = (F.when(opened.startswith(pair[0]), name) for name, pair in MARKERS.items())
+        other = F.substr(F.substring_index(opened, _ROLE_CLOSE, 1), F.lit(len(_ROLE_OPEN) + 1))
+        opener_end = F.when(opened.startswith(_ROLE_OPEN), _ROLE_CLOSE).otherwise("]")
+        text = F.substr(opened, F.instr(opened, opener_end) + F.length(opener_end))
+        return F.struct(F.coalesce(*marked, unescape(other)).alias("role"), let(text, unescape).alias("text"))
 
-    names = enumerate(("opener", "role", "text"), start=1)
-    groups = (F.regexp_extract_all(formatted, F.lit(_TURN), group).alias(name) for group, name in names)
-    return F.transform(F.arrays_zip(*groups), turn)
+    pieces = F.split(F.substr(formatted, F.lit(len(BEGIN) + 1)), _TURN_END)
+    return F.transform(F.array_remove(pieces, ""), turn)
 
 
 def _rewritten(text: Column, pattern: str, replacement: str) -> Column:

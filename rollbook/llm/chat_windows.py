@@ -33,7 +33,8 @@ def format_windows(
 
     Columns: ``conv_id``; ``section`` and ``window``, which order a conversation's windows; the formatted ``text``;
     ``loss_spans``, the ``start`` and exclusive ``end`` in code points of each new assistant text; ``n_repeated``, the
-    number of leading turns that an earlier window had; ``n_tokens``; and ``over_budget``.
+    number of leading turns that an earlier window had; ``n_tokens``; ``over_budget``; and ``is_whole``, which says that
+    the window is all of its conversation.
 
     A window has whole turns of at most ``budget`` tokens, markers included, of which up to ``history`` repeat
     the turns before it. A prompt stays with its reply if both fit. A first turn of role ``system`` opens every
@@ -61,7 +62,9 @@ def format_windows(
     sections = sections.withColumn("starts", _window_starts(room, history))
     ends = F.array_append(F.slice("starts", 2, F.size("starts")), F.col("total"))
     contents = F.zip_with("starts", ends, lambda start, end: _window(start, end, room, history))
-    windows = sections.select("conversation", "section", F.posexplode(contents).alias("window", "content"))
+    only_section = (F.col("section") == 0) & (F.col("total") < section_windows * budget)
+    is_whole = (only_section & (F.size("starts") == 1)).alias("is_whole")
+    windows = sections.select("conversation", "section", is_whole, F.posexplode(contents).alias("window", "content"))
 
     held, start = F.col("content.turns"), F.col("content.start")
     n_tokens = F.aggregate(held, F.lit(1).cast("long"), lambda total, turn: total + turn["tokens"])
@@ -74,6 +77,7 @@ def format_windows(
         F.size(F.filter(held, lambda turn: turn["start"] < start)).alias("n_repeated"),
         n_tokens.alias("n_tokens"),
         (n_tokens > budget).alias("over_budget"),
+        "is_whole",
     )
 
 

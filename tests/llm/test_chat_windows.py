@@ -54,6 +54,7 @@ def test_every_turn_is_read_back_once_within_the_budget(spark, either_plan, sect
         assert sum(-(-len(turn.text.encode()) // 3) + 2 for turn in repeated) <= 30
         assert window.new_turns and (window.n_tokens <= 100 or len(window.new_turns) == 1)
         assert window.over_budget == (window.n_tokens > 100)
+        assert not window.is_whole or len(window.turns) == sum(row[0] == window.conv_id for row in rows)
         before += window.new_turns
         losses[window.conv_id] += window.loss_text
 
