@@ -16,8 +16,8 @@ CZECH_PLAIN = "acdeeinorstuuyz"
 
 SEPARATOR = "_"
 
-# The capitals that Turkish, Azeri or Lithuanian lower-case in a way of their own, besides the dotted İ.
-_LOCALE_CAPITALS = "IJÌÍĨĮ"
+# The capitals that Turkish, Azeri or Lithuanian lower-case in a way of their own.
+_LOCALE_CAPITALS = "IJÌÍĨĮİ"
 
 # Every small Latin letter that is a plain one with marks, and those with a stroke, which do not decompose.
 _BASE_LETTERS = {
@@ -31,8 +31,9 @@ UsernameRule = Callable[[Column | str, Column | str], Column]
 
 def lowercase(name: Column | str) -> Column:
     """Unicode lower case, whatever the machine's locale. Spark's own ``lower`` follows the JVM's."""
-    settled = F.translate(name, _LOCALE_CAPITALS, _LOCALE_CAPITALS.lower())
-    return F.lower(F.replace(settled, F.lit("İ"), F.lit("İ".lower())))
+    for capital in _LOCALE_CAPITALS:
+        name = F.replace(name, F.lit(capital), F.lit(capital.lower()))
+    return F.lower(name)
 
 
 def fold_accents(name: Column | str) -> Column:
