@@ -64,11 +64,11 @@ def _with_anchor(rows: DataFrame, key: str, member: str, name: str) -> DataFrame
 
 
 def _contracted(pointing: DataFrame) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if partition := list(batches):
             yield _stars(partition)
 
-    return pointing.repartition("node").mapInArrow(contract, _STARS)
+    return pointing.repartition("node").mapInArrow(to_stars, _STARS)
 
 
 def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

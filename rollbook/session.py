@@ -17,6 +17,11 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A job is a series of small queries, whose generated code overflows the default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Isolation would give each stream a class loader of its own, and have all that code generated again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A day's files are listed sooner one by one than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

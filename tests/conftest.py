@@ -23,8 +23,6 @@ def spark():
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny queries, whose code is not worth the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("rollbook-tests", settings)
     session.sparkContext.setLogLevel("OFF")
