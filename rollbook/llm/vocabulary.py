@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -24,7 +25,6 @@ _SYMBOL_BYTES = {symbol: byte for byte, symbol in enumerate(_BYTE_SYMBOLS)}
 
 # Latin and Cyrillic letters that Unicode normalization leaves alone and that lower-case one for one.
 _PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]+")
-_ENDINGS = ".,;:!?"
 _TRIAL_TEXT = "One Café,  it's 12 ÉTÉ... \n\n (x) ſĳ end. "
 
 
@@ -68,7 +68,7 @@ class ChunkCache(dict):
     """What each *chunk* of text, from one word's leading space to the next's, adds to the text's result.
 
     ``of_word`` takes one word in byte symbols and ``of_text`` any text; their results must add up with
-    ``+``, as counts and lists of ids do. A plain word skips the tokenizer's slow splitting.
+    ``+``, as counts and lists do. A plain word skips the tokenizer's slow splitting.
     """
 
     def __init__(self, vocabulary: Vocabulary, of_word: Callable, of_text: Callable) -> None:
@@ -82,18 +82,20 @@ class ChunkCache(dict):
     def check(cls, vocabulary: Vocabulary) -> None:
         """Raise ``ValueError`` unless the vocabulary is byte-level and none of its words reaches across chunks."""
         by_chunks = cls(vocabulary, lambda word: [word], vocabulary.words).parts(_TRIAL_TEXT)
-        if list(chain(*by_chunks)) != vocabulary.words(_TRIAL_TEXT):
+        special_within_words = any(text[0].isalpha() for text in vocabulary.special_strings)
+        if special_within_words or list(chain(*by_chunks)) != vocabulary.words(_TRIAL_TEXT):
             raise ValueError("Counting needs a byte-level BPE vocabulary that splits text into words")
 
     def parts(self, text: str) -> Iterator:
         """The results of the chunks of ``text``, in order."""
+        text = text if self._space else text.replace("\n", " ")
         chunks = iter(self._opening_space.split(text) if self._other_space.search(text) else text.split(" "))
         return chain([self._of_text(next(chunks))], map(self.__getitem__, chunks))
 
     def __missing__(self, chunk: str):
         if len(chunk) > _LONGEST_CACHED:
             return self._of_text(" " + chunk)
-        word = chunk.rstrip(_ENDINGS)
+        word = chunk.rstrip(string.punctuation)
         if not _PLAIN_WORD.fullmatch(word):
             result = self._of_text(" " + chunk)
         elif ending := chunk[len(word) :]:
