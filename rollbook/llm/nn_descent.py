@@ -1,12 +1,16 @@
 """Near-duplicate embeddings by NN-descent: a neighbour's neighbour is likely to be a neighbour.
 
-Every vector has a list of the most similar ones met so far. Each round joins the lists to the lists of
+Every vector has a list of the most similar ones met so far. Each iteration joins the lists to the lists of
 their members, compares, and keeps the best (Dong, Charikar and Li, "Efficient k-nearest neighbor graph
 construction for generic similarity measures", 2011). The leaves of random-projection trees supply the first
-lists, and new leaves in each round lead out of local optima.
+lists, and new leaves in each iteration lead out of local optima.
 
 Lists are rows of ``source``, ``target`` and ``cosine``. Vectors that lie close are numbered consecutively
 and compared in *tiles*, so a candidate's vector is sent once per tile instead of once per pair.
+
+A list that fills with links is doubled, up to a bound. A vector whose list is full even then lies in a
+*crowd*. Its list keeps its weakest links, as those are the ones that lead to other crowds, and its links
+are counted exactly, block against block, without ever being written out as pairs.
 """
 
 from __future__ import annotations
@@ -33,9 +37,12 @@ from rollbook.scratch import materialize, materialize_measured
 _TILE_BITS = 8
 _CANDIDATES_AT_A_TIME = 4096
 _TREE_DEPTH = 48
-# Beside its nearest neighbour, each vector looks at the lists of so many sampled ones in a round.
+# The first lists come from as many trees as so many iterations plant.
+_SEEDING_ITERATIONS = 3
+_CROWD_BLOCK = 1024
+# Beside its nearest neighbour, each vector looks at the lists of so many sampled ones in an iteration.
 _SAMPLED_NEIGHBOURS = 2
-# The graph has settled when a round adds less than this share to its links and to its linked vectors.
+# The graph has settled when an iteration adds less than this share to its links and to its linked vectors.
 _SETTLED = 0.001
 
 _CONTENT = ["space", "digest", "check"]
@@ -44,19 +51,32 @@ _EDGES = "source bigint, target bigint, cosine double"
 log = logging.getLogger(__name__)
 
 
+class _ListRule(NamedTuple):
+    """Lists hold ``shortest`` entries, and double while links of ``threshold`` or more fill them, up to ``longest``."""
+
+    threshold: float
+    shortest: int
+    longest: int
+
+
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """The result of :func:`nn_descent`. ``recall`` is the mean share of its links that an audited vector has."""
+    """The result of :func:`nn_descent`. ``recall`` is the mean share of its due links that an audited list has."""
 
     rows: DataFrame
     nodes: DataFrame
     edges: DataFrame
+    rule: _ListRule
     id_col: str
     recall: float
 
     def links(self) -> DataFrame:
-        """The links between different vectors, each named by the smallest id that has it: ``a`` < ``b``, ``cosine``."""
-        return self._named_edges().where(F.col("a") < F.col("b")).select("a", "b", "cosine")
+        """The links between different vectors, each named by the smallest id that has it: ``a`` < ``b``, ``cosine``.
+
+        Of the links between two vectors that both lie in a crowd, these are only the ones that their lists keep.
+        """
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        return self._named_edges().groupBy(*ends).agg(F.max("cosine").alias("cosine"))
 
     def classes(self) -> DataFrame:
         """One row per input row: its id, ``n_links`` to other rows, ``component_id`` and whether it is ``kept``.
@@ -64,14 +84,18 @@ class NeighbourGraph:
         The component is the smallest id reachable by links, and that row is the one to keep.
         """
         edges = materialize(self._named_edges().drop("cosine"), "links")
-        others = edges.groupBy(F.col("source").alias("node")).agg(F.sum("copies").alias("others"))
-        n_links = F.col("copies") - 1 + F.zeroifnull("others")
-        found = self.nodes.join(others, "node", "left").select(
-            *_content(), F.col("id").alias("component_id"), n_links.alias("n_links"), F.col("copies").alias("count")
-        )
-        found = to_component(found.where(F.col("n_links") > 0), "component_id", connected_components(edges))
-        found = materialize(found, "classes")
-        component = F.coalesce("component_id", "id")
+        listed = edges.groupBy(F.col("source").alias("node"), "crowded").agg(F.sum("b_copies").alias("listed"))
+        linked = self.nodes.join(listed, "node", "left").where(F.col("listed").isNotNull() | (F.col("copies") > 1))
+        linked = to_component(linked.withColumn("component", F.col("id")), "component", connected_components(edges))
+        linked = materialize(linked, "linked")
+
+        from_outside = edges.where(~F.col("crowded")).select("target", "a_copies")
+        counted = _links_within_crowds(linked.where("crowded"), self.rule.threshold).union(from_outside)
+        counted = counted.groupBy("node").agg(F.sum("links").alias("counted"))
+        others = F.when(F.col("crowded"), F.col("counted")).otherwise(F.zeroifnull("listed"))
+        found = linked.join(counted, "node", "left").withColumn("n_links", F.col("copies") - 1 + others)
+        found = materialize(found.select(*_content(), "component", "n_links", F.col("copies").alias("count")), "found")
+        component = F.coalesce("component", "id")
         return lookup(self.rows, found.drop("count"), _CONTENT, counts=found).select(
             F.col("id").alias(self.id_col),
             F.zeroifnull("n_links").alias("n_links"),
@@ -80,9 +104,9 @@ class NeighbourGraph:
         )
 
     def _named_edges(self) -> DataFrame:
-        sources = self.nodes.select(F.col("node").alias("source"), F.col("id").alias("a"))
-        targets = self.nodes.select(F.col("node").alias("target"), F.col("id").alias("b"), "copies")
-        return self.edges.join(targets, "target").join(sources, "source")
+        names = self.nodes.select("node", "id", "copies")
+        half_named = lookup(self.edges, names.toDF("target", "b", "b_copies"), ["target"], "inner")
+        return half_named.join(names.toDF("source", "a", "a_copies"), "source")
 
 
 class _Vectors(NamedTuple):
@@ -94,20 +118,21 @@ def nn_descent(
     vectors: DataFrame,
     threshold: float,
     neighbours: int = 8,
+    max_neighbours: int = 32,
     trees: int = 4,
     min_recall: float = 0.99,
     audited: int = 1000,
-    max_rounds: int = 20,
+    max_iterations: int = 20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str | None = None,
 ) -> NeighbourGraph:
     """Link the vectors whose cosine, in double precision, is ``threshold`` or more.
 
-    A list holds ``neighbours`` entries. One that is saturated with links is enlarged to hold them all and as
-    many entries again as it had, so no link that was found is ever dropped. Each round plants ``trees`` trees.
-    A sample of ``audited`` vectors is compared with all others by brute force. Rounds go on until the graph
-    has settled and the sample's recall is ``min_recall``; after ``max_rounds`` they end with a warning.
+    A list holds ``neighbours`` entries. One that is saturated with links is doubled, up to ``max_neighbours``;
+    beyond that its vector's links are counted exactly within its component. Each iteration plants ``trees`` trees.
+    A sample of ``audited`` vectors is compared with all others by brute force. Iterations go on until the graph
+    has settled and the sample's recall is ``min_recall``; after ``max_iterations`` they end with a warning.
 
     Only vectors of equal length are compared, and with ``label_col`` only those with equal labels. A row
     links with nothing if its id, label or vector is null, or if the vector is empty, zero or has a null or
@@ -115,33 +140,35 @@ def nn_descent(
     rows that share an id share a component. Ties in a list go to the lower node. Other columns are ignored,
     and an empty table gives empty results.
     """
-    if not -1 < threshold <= 1 or min(neighbours, trees, max_rounds) < 1:
-        raise ValueError("threshold must lie in (-1, 1], and neighbours, trees and max_rounds must be positive")
+    if not (-1 < threshold <= 1 and 0 < neighbours <= max_neighbours and min(trees, max_iterations) > 0):
+        raise ValueError("threshold must lie in (-1, 1], counts be positive, and neighbours at most max_neighbours")
+    rule = _ListRule(threshold, neighbours, max_neighbours)
     rows = _comparable(vectors, id_col, vector_col, label_col)
     nodes = _numbered(rows.where(F.col("space").isNotNull()))
-    truth = materialize(_true_link_counts(nodes, threshold, audited), "audit")
+    truth = materialize(_due_link_counts(nodes, rule, audited), "audit")
 
     def refined(candidates: DataFrame) -> tuple[DataFrame, dict]:
         is_link = F.col("cosine") >= threshold
         sizes = {"links": F.count_if(is_link), "linked": F.count_if(is_link & (F.col("rank") == 1))}
-        lists, measured = materialize_measured(_best_lists(candidates, threshold, neighbours), "lists", **sizes)
+        lists, measured = materialize_measured(_best_lists(candidates, rule), "lists", **sizes)
         return lists.drop("rank"), measured
 
-    def new_leaves(round_number: int) -> DataFrame:
-        seeds = range(1 + round_number * trees, 1 + (round_number + 1) * trees)
-        return _compare(_in_tree_order(nodes, seeds, "place"), F.shiftright("place", _TILE_BITS), threshold, neighbours)
+    def new_leaves(first: int, iterations: int = 1) -> DataFrame:
+        seeds = range(1 + first * trees, 1 + (first + iterations) * trees)
+        return _compare(_in_tree_order(nodes, seeds, "place"), F.shiftright("place", _TILE_BITS), rule)
 
-    lists, sizes = refined(new_leaves(0))
-    for round_number in range(1, max_rounds + 1):
-        onward = _compare(_neighbours_of_neighbours(lists, nodes, round_number), F.col("tile"), threshold, neighbours)
-        before, (lists, sizes) = sizes, refined(lists.union(onward).union(new_leaves(round_number)))
+    lists, sizes = refined(new_leaves(0, _SEEDING_ITERATIONS))
+    for iteration in range(1, max_iterations + 1):
+        onward = _compare(_neighbours_of_neighbours(lists, nodes, iteration), F.col("tile"), rule)
+        candidates = lists.drop("crowded").union(onward).union(new_leaves(_SEEDING_ITERATIONS + iteration))
+        before, (lists, sizes) = sizes, refined(candidates)
         edges = lists.where(F.col("cosine") >= threshold)
         settled = all(sizes[name] <= (1 + _SETTLED) * before[name] for name in sizes)
-        if (settled or round_number == max_rounds) and (recall := _recall(edges, truth)) >= min_recall:
+        if (settled or iteration == max_iterations) and (recall := _recall(edges, truth)) >= min_recall:
             break
     else:
-        log.warning("NN-descent ended after %d rounds with an audited recall of %.3f", max_rounds, recall)
-    return NeighbourGraph(rows.select("id", *_content()), nodes, edges, id_col, recall)
+        log.warning("NN-descent ended after %d iterations with an audited recall of %.3f", max_iterations, recall)
+    return NeighbourGraph(rows.select("id", *_content()), nodes, edges, rule, id_col, recall)
 
 
 def _comparable(vectors: DataFrame, id_col: str, vector_col: str, label_col: str | None) -> DataFrame:
@@ -189,13 +216,13 @@ def _in_tree_order(nodes: DataFrame, seeds: Sequence[int], name: str) -> DataFra
     return placed.select(*nodes.columns, F.monotonically_increasing_id().alias(name), F.lit(True).alias("is_source"))
 
 
-def _neighbours_of_neighbours(lists: DataFrame, nodes: DataFrame, round_number: int) -> DataFrame:
+def _neighbours_of_neighbours(lists: DataFrame, nodes: DataFrame, iteration: int) -> DataFrame:
     """Each tile's sources, followed by the members of the lists of their sampled forward and reverse neighbours.
 
     All vectors sample by the same hash, so a crowd of near copies agrees on a few lists to read.
     """
-    both_ways = lists.union(lists.select("target", "source", "cosine"))
-    draws = (F.xxhash64("target", F.lit(round_number), F.lit(draw)) for draw in range(_SAMPLED_NEIGHBOURS))
+    both_ways = lists.drop("crowded").union(lists.select("target", "source", "cosine"))
+    draws = (F.xxhash64("target", F.lit(iteration), F.lit(draw)) for draw in range(_SAMPLED_NEIGHBOURS))
     nearest = F.max(F.struct("cosine", "target"))["target"]
     chosen = both_ways.groupBy("source").agg(
         F.array(nearest, *(F.min_by("target", draw) for draw in draws)).alias("via")
@@ -209,7 +236,7 @@ def _neighbours_of_neighbours(lists: DataFrame, nodes: DataFrame, round_number:
     return visits.sortWithinPartitions("tile", "space", F.desc("is_source"), "node")
 
 
-def _compare(visits: DataFrame, tile: Column, threshold: float, neighbours: int) -> DataFrame:
+def _compare(visits: DataFrame, tile: Column, rule: _ListRule) -> DataFrame:
     """Compare the sources of each tile with all its rows, which stream past them. ``visits`` is sorted by tile."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -228,39 +255,66 @@ def _compare(visits: DataFrame, tile: Column, threshold: float, neighbours: int)
                 if is_source:
                     sources = part if sources is None else _Vectors(*map(np.concatenate, zip(sources, part)))
                 else:
-                    yield _best_edges(sources, part, threshold, neighbours, both_ways=True)
-            yield _best_edges(sources, sources, threshold, neighbours, both_ways=False)
+                    cosines = sources.units @ part.units.T
+                    yield _best_edges(sources.nodes, part.nodes, cosines, rule)
+                    linked = (cosines >= rule.threshold).any(axis=0)
+                    yield _best_edges(part.nodes[linked], sources.nodes, cosines.T[linked], rule)
+            yield _best_edges(sources.nodes, sources.nodes, sources.units @ sources.units.T, rule)
 
     return visits.select(tile.alias("tile"), "space", "is_source", "node", "vector").mapInArrow(compare, _EDGES)
 
 
-def _best_edges(sources: _Vectors, targets: _Vectors, threshold: float, count: int, both_ways: bool) -> pa.RecordBatch:
-    """All links, and each source's ``count`` best targets below the threshold."""
-    cosines = sources.units @ targets.units.T
-    is_other = sources.nodes[:, None] != targets.nodes
-    is_link = (cosines >= threshold) & is_other
-    distances = np.where(is_other & ~is_link, -cosines, np.inf)
-    chosen = is_link.copy()
-    np.put_along_axis(chosen, np.argpartition(distances, min(count, len(targets.nodes)) - 1)[:, :count], True, axis=1)
-    rows, columns = np.nonzero(chosen & is_other)
-    ends, values = np.stack([sources.nodes[rows], targets.nodes[columns]]), cosines[rows, columns]
-    back = (values >= threshold) & both_ways
-    ends, values = np.hstack([ends, ends[::-1, back]]), np.concatenate([values, values[back]])
-    return pa.record_batch({"source": ends[0], "target": ends[1], "cosine": values})
+def _best_edges(sources: np.ndarray, targets: np.ndarray, cosines: np.ndarray, rule: _ListRule) -> pa.RecordBatch:
+    """The entries that these targets alone would put in each source's list: links, weakest first, then the nearest."""
+    is_other = sources[:, None] != targets
+    is_link = (cosines >= rule.threshold) & is_other
+    order = np.where(is_link, cosines - 4, np.where(is_other, -cosines, np.inf))
+    longest = min(rule.longest, len(targets))
+    best = np.argpartition(order, longest - 1)[:, :longest]
+    best = np.take_along_axis(best, np.argsort(np.take_along_axis(order, best, 1)), 1)
+    lengths = np.minimum(np.maximum(is_link.sum(axis=1), rule.shortest), is_other.sum(axis=1))
+    rows, places = np.nonzero(np.arange(longest) < lengths[:, None])
+    columns = best[rows, places]
+    return pa.record_batch({"source": sources[rows], "target": targets[columns], "cosine": cosines[rows, columns]})
 
 
-def _best_lists(candidates: DataFrame, threshold: float, neighbours: int) -> DataFrame:
-    """Each source's best different candidates, with their ``rank``. A list that links would saturate is enlarged."""
+def _best_lists(candidates: DataFrame, rule: _ListRule) -> DataFrame:
+    """Each source's list from its different candidates, with their ``rank`` and whether the source is ``crowded``."""
     distinct = candidates.repartition("source").groupBy("source", "target").agg(F.max("cosine").alias("cosine"))
-    of_source = Window.partitionBy("source")
-    links = F.count_if(F.col("cosine") >= threshold).over(of_source)
-    rank = F.row_number().over(of_source.orderBy(F.desc("cosine"), "target"))
-    capacity = F.when(links >= neighbours, links + neighbours).otherwise(neighbours)
-    return distinct.withColumns({"rank": rank, "capacity": capacity}).where("rank <= capacity").drop("capacity")
+    of_source, is_link = Window.partitionBy("source"), F.col("cosine") >= rule.threshold
+    rank = F.row_number().over(of_source.orderBy(~is_link, F.abs(F.col("cosine") - rule.threshold), "target"))
+    ranked = distinct.withColumns({"rank": rank, "links": F.count_if(is_link).over(of_source)})
+    lengths = (rule.shortest << doublings for doublings in range((rule.longest // rule.shortest).bit_length()))
+    capacity = F.coalesce(*(F.when(F.col("links") < length, length) for length in lengths), F.lit(rule.longest))
+    return ranked.where(F.col("rank") <= capacity).withColumn("crowded", F.col("links") >= rule.longest).drop("links")
+
+
+def _links_within_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
+    """Partial counts of each ``node``'s ``links`` to the rows of the other crowded vectors of its component."""
+
+    def count(key: tuple, cell: pa.Table) -> pa.Table:
+        (cell,) = cell.combine_chunks().to_batches()
+        units, blocks = _unit_vectors(cell), cell["block"].to_numpy()
+        across = ~np.eye(len(cell), dtype=bool) if key[1] == key[2] else blocks[:, None] != blocks
+        links = ((units @ units.T >= threshold) & across) @ cell["copies"].to_numpy()
+        return pa.table({"node": cell["node"], "links": links})
+
+    sizes = crowded.groupBy("component").count()
+    blocks = F.ceil(F.col("count") / _CROWD_BLOCK)
+    dealt = lookup(crowded, sizes, ["component"], "inner", counts=sizes).select(
+        F.xxhash64("space", "component").alias("crowd"),
+        "node",
+        "copies",
+        "vector",
+        F.pmod(F.xxhash64("node"), blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("facing"),
+    )
+    cells = dealt.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+    return cells.groupBy("crowd", "low", "high").applyInArrow(count, "node bigint, links bigint")
 
 
-def _true_link_counts(nodes: DataFrame, threshold: float, audited: int) -> DataFrame:
-    """For each vector of the audit's sample that has links, their ``expected`` number by brute force."""
+def _due_link_counts(nodes: DataFrame, rule: _ListRule, audited: int) -> DataFrame:
+    """For each vector of the audit's sample that has links, how many are ``expected`` in its list by brute force."""
     sample = nodes.orderBy(F.xxhash64("id", F.lit("audit"))).limit(audited).select("space", "node", "vector").toArrow()
     by_space = {}
     for space in sample["space"].unique().to_pylist():
@@ -274,11 +328,12 @@ def _true_link_counts(nodes: DataFrame, threshold: float, audited: int) -> DataF
             for start, end in pairwise(np.union1d(run_bounds(spaces), np.arange(0, len(batch), _CANDIDATES_AT_A_TIME))):
                 if spaces[start] in queries.value:
                     (sources, units), part = queries.value[spaces[start]], batch.slice(start, end - start)
-                    links = (units @ _unit_vectors(part).T >= threshold) & (sources[:, None] != np.array(part["node"]))
+                    is_other = sources[:, None] != np.array(part["node"])
+                    links = (units @ _unit_vectors(part).T >= rule.threshold) & is_other
                     yield pa.record_batch({"source": sources, "links": links.sum(axis=1)})
 
     counts = nodes.mapInArrow(count, "source bigint, links bigint").where(F.col("links") > 0)
-    return counts.groupBy("source").agg(F.sum("links").alias("expected"))
+    return counts.groupBy("source").agg(F.least(F.sum("links"), F.lit(rule.longest)).alias("expected"))
 
 
 def _recall(edges: DataFrame, truth: DataFrame) -> float:

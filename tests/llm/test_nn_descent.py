@@ -37,9 +37,23 @@ def test_links_are_those_of_brute_force(spark, either_plan):
     assert graph.recall == 1 and graph.links().where("cosine < 0.93 OR a >= b").count() == 0
 
 
+def test_two_tight_crowds_that_barely_touch_are_one_component_without_all_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr("rollbook.llm.nn_descent._CROWD_BLOCK", 150)
+    centres = np.zeros((2, 24))
+    centres[:, :2] = [[1, 0], [0.915, np.sqrt(1 - 0.915**2)]]
+    crowds = np.repeat(centres, 300, axis=0) + 0.012 * np.random.default_rng(3).standard_normal((600, 24))
+    rows = [(key, vector, 0) for key, vector in enumerate([*crowds.tolist(), *crowds[:40].tolist()])]
+    graph = nn_descent(vectors(spark, rows), 0.93)
+    found = rows_of(graph.classes())
+    assert found == expected_classes(rows, 0.93) and {component for _, _, component, _ in found} == {0}
+    assert graph.edges.count() <= 32 * 600
+
+
 def test_the_audit_reports_a_search_that_was_stopped_early(spark, caplog):
     crowd = np.random.default_rng(2).standard_normal((4000, 32)).tolist()
-    graph = nn_descent(vectors(spark, [(key, vector, 0) for key, vector in enumerate(crowd)]), 0.6, 1, 1, max_rounds=1)
+    graph = nn_descent(
+        vectors(spark, [(key, vector, 0) for key, vector in enumerate(crowd)]), 0.6, 1, 1, max_iterations=1
+    )
     assert 0 < graph.recall < 1 and "audited recall" in caplog.text
 
 
