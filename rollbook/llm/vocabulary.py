@@ -7,6 +7,7 @@ import os
 import re
 import string
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -72,7 +73,7 @@ class ChunkCache(dict):
     """
 
     def __init__(self, vocabulary: Vocabulary, of_word: Callable, of_text: Callable) -> None:
-        self._of_word, self._of_text, self._endings = of_word, of_text, {}
+        self._of_word, self._of_text, self._of_ending = of_word, of_text, lru_cache(1024)(of_text)
         sample = "".join(vocabulary.words(" A"))
         self._lowers, self._space = sample.endswith("a"), sample[:-1]
         self._opening_space = re.compile(rf" (?!\s|\Z|{vocabulary.special.pattern})")
@@ -99,9 +100,7 @@ class ChunkCache(dict):
         if not _PLAIN_WORD.fullmatch(word):
             result = self._of_text(" " + chunk)
         elif ending := chunk[len(word) :]:
-            if ending not in self._endings:
-                self._endings[ending] = self._of_text(ending)
-            result = self[word] + self._endings[ending]
+            result = self[word] + self._of_ending(ending)
         elif self._lowers and word != word.lower():
             result = self[word.lower()]
         else:
@@ -109,6 +108,5 @@ class ChunkCache(dict):
             result = self._of_word(self._space + symbols)
         if len(self) >= _CACHED_CHUNKS:
             self.clear()
-            self._endings.clear()
         self[chunk] = result
         return result

@@ -31,7 +31,8 @@ def odd_texts():
 
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_counts_are_the_librarys(spark, tokenizer_dir, vocabulary):
+def test_counts_are_the_librarys(spark, tokenizer_dir, vocabulary, monkeypatch):
+    monkeypatch.setattr("rollbook.llm.vocabulary._CACHED_CHUNKS", 3)
     encode = Tokenizer.from_file(f"{tokenizer_dir}/{vocabulary}").encode
     texts = [(key, text or "") for key, text in odd_texts()]
     expected = Counter((key, len(text.encode()), len(encode(text, add_special_tokens=False))) for key, text in texts)
