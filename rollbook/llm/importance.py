@@ -1,13 +1,15 @@
 """Select documents that resemble a target by importance resampling.
 
-Two bag-of-n-grams models over hashed words and word pairs are counted, one from the target documents and
+Two bag-of-n-grams models over hashed n-grams are counted, one from the target documents and
 one from all raw documents. A document's importance weight is the ratio of its probabilities under the two.
 Adding Gumbel noise to the log weights and keeping the k largest samples without replacement in proportion
 to the weights (Xie et al., "Data selection for language models via importance resampling", 2023).
 
 Junk differs from the target in nearly every n-gram, and drowns out documents that differ in only a few, such
-as those with some abusive words. So the sample is resampled in a second pass, as the new raw text. A task can
-tell from a document alone whether an earlier pass has sampled it, so passes need no join with the texts.
+as those with some abusive words. So the sample is resampled in a second pass, as the new raw text. The first
+pass counts words and word pairs. The second counts words and their stems, because in a language that inflects
+or compounds, each form of a word is too rare to stand out alone. A task can tell from a document alone whether
+an earlier pass has sampled it, so passes need no join with the texts.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import run_bounds, text_slices
 from rollbook.llm.frames import ROW_KEY, count_slots, join_findings, map_texts, row_key, utf8
-from rollbook.llm.words import WITH_PUNCTUATION, ngrams, slots, split_words
+from rollbook.llm.words import WITH_PUNCTUATION, Words, ngrams, slots, split_words, stems
 from rollbook.operators.ordering import assign_ids
 from rollbook.scratch import materialize_measured
 
@@ -48,23 +50,33 @@ class Weighting(NamedTuple):
     # The models share a bucket's probability unless its counts differ by this G statistic and log ratio.
     min_deviance: float = 0.0
     min_log_ratio: float = 0.0
+    # The n-grams: runs of so many words, and the first so many bytes of a word.
+    word_runs: Sequence[int] = (1, 2)
+    stem_bytes: Sequence[int] = ()
 
 
 WHOLE_STYLE = Weighting(pseudo_count=3.0, example_ngrams=512)
-RARE_MARKERS = Weighting(pseudo_count=0.25, once_per_document=True, min_deviance=12.0, min_log_ratio=1.5)
+RARE_MARKERS = Weighting(
+    pseudo_count=0.25,
+    once_per_document=True,
+    min_deviance=12.0,
+    min_log_ratio=1.5,
+    word_runs=(1,),
+    stem_bytes=range(4, 9),
+)
 
 
 class _Pass(NamedTuple):
     """A fitted pass. It samples the documents whose log weight, plus the column ``noise``, reaches ``cutoff``."""
 
     log_ratios: Broadcast
-    example_ngrams: int | None
+    weighting: Weighting
     noise: str
     cutoff: float = np.inf
 
 
 class _Features(NamedTuple):
-    """For each word and each pair of adjacent words in a ``batch``: the number of its row, and its bucket."""
+    """For each n-gram in a ``batch``: the number of its row, and its bucket."""
 
     batch: pa.RecordBatch
     rows: np.ndarray
@@ -99,7 +111,7 @@ def importance_resample(
     texts, earlier, rejected = join_findings(texts, verdicts, ["doc_id"]), [], []
     for number, weighting in enumerate(passes, start=1):
         log_ratios = docs.sparkSession.sparkContext.broadcast(_fit_log_ratios(texts, earlier, weighting, buckets))
-        current = _Pass(log_ratios, weighting.example_ngrams, f"noise_{number}")
+        current = _Pass(log_ratios, weighting, f"noise_{number}")
         texts = texts.withColumn(current.noise, _gumbel(seed, number))
         weights = _weighed(texts, earlier, current, buckets)
         weights, measured = materialize_measured(weights, "weights", scored=F.count("log_weight"))
@@ -123,11 +135,10 @@ def keep_resampled(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id",
 
 def _fit_log_ratios(texts: DataFrame, earlier: Sequence[_Pass], weighting: Weighting, buckets: int) -> np.ndarray:
     """Per bucket, the logarithm of its probability in the target documents over that in all documents."""
-    once_per_document = weighting.once_per_document
 
     def bucket_by_model(batch: pa.RecordBatch) -> np.ndarray:
-        batch, rows, features = _sampled_features(batch, earlier, buckets)
-        if once_per_document:
+        batch, rows, features = _sampled_features(batch, earlier, weighting, buckets)
+        if weighting.once_per_document:
             pairs = np.sort(rows << 32 | features)
             pairs = pairs[run_bounds(pairs)[:-1]]
             rows, features = pairs >> 32, pairs & 0xFFFFFFFF
@@ -150,7 +161,7 @@ def _weighed(texts: DataFrame, earlier: Sequence[_Pass], current: _Pass, buckets
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            features = _sampled_features(batch, earlier, buckets)
+            features = _sampled_features(batch, earlier, current.weighting, buckets)
             weights, keys = _weights_and_keys(features, current)
             added = {"log_weight": pa.array(weights, mask=np.isinf(weights)), "key": keys}
             yield pa.record_batch({name: features.batch[name] for name in carried} | added)
@@ -170,24 +181,30 @@ def _best_size(ranked: DataFrame, scored: int) -> int:
     return width * int(np.flatnonzero(totals == totals.max())[-1])
 
 
-def _sampled_features(batch: pa.RecordBatch, earlier: Sequence[_Pass], buckets: int) -> _Features:
-    """The features of those documents that all ``earlier`` passes have sampled."""
-    words = split_words(batch["text"], WITH_PUNCTUATION, lower=False)
-    grams = words, ngrams(words, 2)
-    rows = np.concatenate([np.repeat(np.arange(len(batch)), np.diff(gram.offsets)) for gram in grams])
-    features = _Features(batch, rows, slots(np.concatenate([gram.hashes for gram in grams]), buckets))
+def _sampled_features(batch: pa.RecordBatch, earlier: Sequence[_Pass], weighting: Weighting, buckets: int) -> _Features:
+    """The features under ``weighting`` of those documents that all ``earlier`` passes have sampled."""
+    words, sampled = split_words(batch["text"], WITH_PUNCTUATION, lower=False), np.ones(len(batch), bool)
     for done in earlier:
-        sampled = _weights_and_keys(features, done)[1] >= done.cutoff
-        held, renumbered = sampled[features.rows], np.cumsum(sampled) - 1
-        features = _Features(features.batch.filter(sampled), renumbered[features.rows[held]], features.buckets[held])
-    return features
+        sampled &= _weights_and_keys(_features(batch, words, done.weighting, buckets), done)[1] >= done.cutoff
+    features = _features(batch, words, weighting, buckets)
+    if sampled.all():
+        return features
+    held, renumbered = sampled[features.rows], np.cumsum(sampled) - 1
+    return _Features(batch.filter(sampled), renumbered[features.rows[held]], features.buckets[held])
+
+
+def _features(batch: pa.RecordBatch, words: Words, weighting: Weighting, buckets: int) -> _Features:
+    grams = [ngrams(words, n) for n in weighting.word_runs] + [stems(words, n) for n in weighting.stem_bytes]
+    rows = np.concatenate([np.repeat(np.arange(len(batch)), np.diff(gram.offsets)) for gram in grams])
+    return _Features(batch, rows, slots(np.concatenate([gram.hashes for gram in grams]), buckets))
 
 
 def _weights_and_keys(features: _Features, fitted: _Pass) -> tuple[np.ndarray, np.ndarray]:
     """Each document's log weight without and with its noise; minus infinity if it has no words."""
     batch, rows, buckets = features
     counts, sums = (np.bincount(rows, values, len(batch)) for values in (None, fitted.log_ratios.value[buckets]))
-    scale = fitted.example_ngrams / np.maximum(counts, 1) if fitted.example_ngrams else 1.0
+    example_ngrams = fitted.weighting.example_ngrams
+    scale = example_ngrams / np.maximum(counts, 1) if example_ngrams else 1.0
     weights = np.where(counts > 0, sums * scale, -np.inf)
     return weights, weights + batch[fitted.noise].to_numpy()
 

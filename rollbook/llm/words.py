@@ -64,6 +64,13 @@ def ngrams(words: Words, n: int, whole_if_short: bool = False) -> Ngrams:
     return Ngrams(mix(rolled[ranges(firsts, counts)]), offsets_of(counts))
 
 
+def stems(words: Words, length: int) -> Ngrams:
+    """The first ``length`` bytes of each word that has as many, which its inflections and compounds share."""
+    long_enough = np.flatnonzero(words.ends - words.starts >= length)
+    hashes = _hashes(words.data, words.starts[long_enough], np.full(len(long_enough), length))
+    return Ngrams(~hashes, np.searchsorted(long_enough, words.offsets))
+
+
 def slots(hashes: np.ndarray, width: int) -> np.ndarray:
     """The slot of each hash in a table of ``width`` slots."""
     return ((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(width) >> np.uint64(32)).view(np.int64)

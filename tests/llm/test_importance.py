@@ -31,6 +31,16 @@ def test_junk_and_abuse_go_and_clean_documents_stay(spark, either_plan):
     assert shares["clean"] >= 0.99 and shares["junk"] <= 0.03 and shares["abuse"] <= 0.05
 
 
+def test_abuse_is_recognized_in_forms_that_no_example_has(spark):
+    # The insult and its endings are made up for the test.
+    rng = random.Random(2)
+    abusive = {key: rng.random() < 0.15 for key in range(1600)}
+    texts = [(key, prose(rng, 100) + f" numbskull{key}ish" * abusive[key]) for key in abusive]
+    kept = keep_resampled(documents(spark, texts), examples(spark, [(key, not abusive[key]) for key in range(800)]))
+    kept_ids = set(values_of(kept, "doc_id"))
+    assert np.mean([(key in kept_ids) != abusive[key] for key in range(800, 1600)]) >= 0.99
+
+
 def test_the_top_k_are_drawn_in_proportion_to_their_weights(spark):
     texts = ["left", "right"] * 10_000
     target = [(key, True) for key in range(8000) if key % 2 == 0 or key % 8 == 1]
