@@ -20,11 +20,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.llm.arrays import text_slices
-from rollbook.llm.frames import ROW_KEY, count_slots, join_findings, map_texts, row_key, utf8
+from rollbook.llm.frames import ROW_KEY, count_slots, drop_rows, join_findings, map_texts, row_key, utf8
 from rollbook.llm.words import ALPHANUMERIC, ngrams, slots, spelled, split_words
 from rollbook.operators.keys import lookup
 from rollbook.scratch import materialize
 
+WINDOW_WORDS = 10
+SHINGLE_WORDS = 3
+
 # The sizes of the two broadcast tables, which depend on neither the corpus nor the benchmark.
 _COUNTERS = 1 << 20
 _SCREEN_BITS = 1 << 25
@@ -36,9 +39,9 @@ _PROBES = "array<struct<token: bigint, position: bigint, first: bigint, context:
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    window_words: int = 10,
+    window_words: int = WINDOW_WORDS,
     containment: float = 1.0,
-    shingle_words: int = 3,
+    shingle_words: int = SHINGLE_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -55,6 +58,40 @@ def find_contamination(
     an item with a null id hits words without being listed. Other columns are ignored. An empty benchmark
     hits nothing, and an empty corpus gives an empty result.
     """
+    probed, occurrences = _search(docs, benchmark, id_col, text_col, window_words, containment, shingle_words)
+    covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)))
+    hits = occurrences.groupBy(*ROW_KEY).agg(
+        F.size(F.array_distinct(covered)).alias("n_hit"), F.sort_array(F.collect_set("item")).alias("items")
+    )
+    return join_findings(probed.drop("probes"), hits, ROW_KEY).select(
+        F.col("doc_id").alias(id_col),
+        "n_words",
+        F.zeroifnull("n_hit").cast("long").alias("n_hit"),
+        F.coalesce("items", F.array()).alias("items"),
+    )
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
+    """``docs`` without the rows in which :func:`find_contamination` finds a hit.
+
+    Each row is judged on its own text, even if its id is null or shared.
+    """
+    _, occurrences = _search(docs, benchmark, id_col, text_col, **options)
+    return drop_rows(docs, occurrences.select(*ROW_KEY).distinct(), id_col, text_col)
+
+
+def _search(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_col: str,
+    text_col: str,
+    window_words: int = WINDOW_WORDS,
+    containment: float = 1.0,
+    shingle_words: int = SHINGLE_WORDS,
+) -> tuple[DataFrame, DataFrame]:
+    """Every document as :func:`_probe` describes it, and the :func:`_occurrences` of windows in them."""
     if not 0 < containment <= 1 or min(window_words, shingle_words) < 1:
         raise ValueError("containment must lie in (0, 1], and window_words and shingle_words must be positive")
     broadcast = docs.sparkSession.sparkContext.broadcast
@@ -70,24 +107,7 @@ def find_contamination(
     frequencies = broadcast(count_slots(texts.select("text"), shingle_slots, _COUNTERS))
     prefixes = materialize(_prefixes(items, frequencies, window_words, shingle_words, containment), "prefixes")
     probed = materialize(_probe(texts, broadcast(_screen(prefixes)), widths, window_words), "probes")
-
-    covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)))
-    hits = _occurrences(probed, prefixes).groupBy(*ROW_KEY)
-    hits = hits.agg(
-        F.size(F.array_distinct(covered)).alias("n_hit"), F.sort_array(F.collect_set("item")).alias("items")
-    )
-    return join_findings(probed.drop("probes"), hits, ROW_KEY).select(
-        F.col("doc_id").alias(id_col),
-        "n_words",
-        F.zeroifnull("n_hit").cast("long").alias("n_hit"),
-        F.coalesce("items", F.array()).alias("items"),
-    )
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the ids for which :func:`find_contamination` finds a hit. Rows with a null id stay."""
-    found = find_contamination(docs, benchmark, id_col=id_col, **options)
-    return join_findings(docs, found.where(F.col("n_hit") > 0).select(id_col), [id_col], "left_anti").select(docs["*"])
+    return probed, _occurrences(probed, prefixes)
 
 
 def _shingle_widths(items: DataFrame, shingle_words: int) -> list[int]:

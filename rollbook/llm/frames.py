@@ -60,6 +60,12 @@ def join_findings(texts: DataFrame, findings: DataFrame, keys: Sequence[str], ho
     return texts.join(stored.hint("broadcast" if measured["size"] <= BROADCAST_BYTES else "merge"), list(keys), how)
 
 
+def drop_rows(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs``, with all its columns, without the rows whose :func:`row_key` is among those of ``dropped``."""
+    rows = docs.select(*row_key(id_col, text_col), F.struct("*").alias("row"))
+    return join_findings(rows, dropped.select(*ROW_KEY), ROW_KEY, "left_anti").select("row.*")
+
+
 def count_slots(texts: DataFrame, slots_of: Callable[[pa.RecordBatch], np.ndarray], width: int) -> np.ndarray:
     """How often each of ``width`` slots is named by ``slots_of``, over all rows of ``texts``.
 

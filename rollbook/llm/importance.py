@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import run_bounds, text_slices
-from rollbook.llm.frames import ROW_KEY, count_slots, join_findings, map_texts, row_key, utf8
+from rollbook.llm.frames import ROW_KEY, count_slots, drop_rows, join_findings, map_texts, row_key, utf8
 from rollbook.llm.words import WITH_PUNCTUATION, Words, ngrams, slots, split_words, stems
 from rollbook.operators.ordering import assign_ids
 from rollbook.scratch import materialize_measured
@@ -64,6 +64,8 @@ RARE_MARKERS = Weighting(
     word_runs=(1,),
     stem_bytes=range(4, 9),
 )
+PASSES = WHOLE_STYLE, RARE_MARKERS
+BUCKETS = 1 << 20
 
 
 class _Pass(NamedTuple):
@@ -87,8 +89,8 @@ def importance_resample(
     docs: DataFrame,
     examples: DataFrame,
     k: int | None = None,
-    passes: Sequence[Weighting] = (WHOLE_STYLE, RARE_MARKERS),
-    buckets: int = 1 << 20,
+    passes: Sequence[Weighting] = PASSES,
+    buckets: int = BUCKETS,
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -106,6 +108,32 @@ def importance_resample(
     them. A row with a null id is scored but is never an example. Examples that are null or unknown have
     no effect, and contradicting ones are unwanted. Other columns are ignored; an empty table gives no rows.
     """
+    sample = _resampled(docs, examples, id_col, text_col, k, passes, buckets, seed)
+    return sample.select(F.col("doc_id").alias(id_col), "kept", "last_pass", "log_weight", "rank")
+
+
+def keep_resampled(
+    docs: DataFrame, examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
+    """``docs`` without the rows that :func:`importance_resample` rejects.
+
+    Each row is judged on its own text, even if its id is null or shared. Repeated rows stay or go together.
+    """
+    sample = _resampled(docs, examples, id_col, text_col, **options)
+    return drop_rows(docs, sample.where(~F.col("kept")), id_col, text_col)
+
+
+def _resampled(
+    docs: DataFrame,
+    examples: DataFrame,
+    id_col: str,
+    text_col: str,
+    k: int | None = None,
+    passes: Sequence[Weighting] = PASSES,
+    buckets: int = BUCKETS,
+    seed: int = 0,
+) -> DataFrame:
+    """Each row's key and id, with its weight, rank and verdict in the last pass that saw it."""
     verdicts = examples.groupBy(F.col(id_col).cast("long").alias("doc_id")).agg(F.bool_and("wanted").alias("wanted"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), *row_key(id_col, text_col), utf8(text_col))
     texts, earlier, rejected = join_findings(texts, verdicts, ["doc_id"]), [], []
@@ -123,14 +151,7 @@ def importance_resample(
             cutoff = sample.where("kept").agg(F.min("key")).first()[0] if size else np.inf
             rejected.append(sample.where(F.col("key") < cutoff))
             earlier = [*earlier, current._replace(cutoff=cutoff)]
-    everything = reduce(DataFrame.unionByName, rejected, sample)
-    return everything.select(F.col("doc_id").alias(id_col), "kept", "last_pass", "log_weight", "rank")
-
-
-def keep_resampled(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the ids that :func:`importance_resample` rejects. Rows with a null id stay."""
-    rejected = importance_resample(docs, examples, id_col=id_col, **options).where(~F.col("kept")).select(id_col)
-    return join_findings(docs, rejected, [id_col], "left_anti").select(docs["*"])
+    return reduce(DataFrame.unionByName, rejected, sample)
 
 
 def _fit_log_ratios(texts: DataFrame, earlier: Sequence[_Pass], weighting: Weighting, buckets: int) -> np.ndarray:

@@ -211,18 +211,25 @@ class JaccardJoin:
         return cells.applyInArrow(verify, "a bigint, b bigint, jaccard double")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """Keep the document with the smallest id of each class of :class:`JaccardJoin`, with all its columns.
 
-    Rows with a null id stay. Rows that share an id stay or go together.
+    Of rows with the same id and text, one stays. Different texts of one id stay or go together, and rows with
+    a null id stay.
     """
 
-    def copies() -> DataFrame:
-        classes = JaccardJoin(docs, id_col=id_col, **options).classes()
-        return classes.where(F.col(id_col) != F.col("component_id")).select(id_col)
-
-    dropped = materialize_and_release(docs.sparkSession, copies, "copies")
-    return join_findings(docs, dropped, [id_col], "left_anti").select(docs["*"])
+    def surplus_ids() -> DataFrame:
+        classes = JaccardJoin(docs, id_col=id_col, text_col=text_col, **options).classes().dropna(subset=id_col)
+        ids = classes.groupBy(id_col).agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
+        return ids.withColumn("is_copy", F.col(id_col) != F.col("first")).where(F.col("is_copy") | (F.col("rows") > 1))
+
+    surplus = materialize_and_release(docs.sparkSession, surplus_ids, "copies")
+    single = join_findings(docs, surplus.select(id_col), [id_col], "left_anti").select(docs["*"])
+    repeated = surplus.where(~F.col("is_copy")).select(id_col)
+    if repeated.isEmpty():
+        return single
+    repeats = join_findings(docs, repeated, [id_col], "left_semi").select(docs["*"])
+    return single.union(repeats.dropDuplicates([id_col, text_col]))
 
 
 def hamming_lower_bound(x: np.ndarray, y: np.ndarray, depth: int) -> int:

@@ -30,12 +30,12 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what importance resampling rejects: junk, toxic documents, and null or blank texts. Null ids stay."""
+    """Drop what importance resampling rejects: junk, toxic documents, and null or blank texts, whatever their id."""
     return keep_resampled(docs, quality_examples(spark, data_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id among copies and near copies. Null ids, blank texts and repeats of a kept id stay."""
+    """Keep the smallest id among copies and near copies, and a repeated row once. Null ids and blank texts stay."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -49,7 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the ids whose text holds ten consecutive words of a benchmark item. Null ids and null texts stay."""
+    """Drop the rows with ten consecutive words of a benchmark item, whatever their id. Null texts stay."""
     return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 

@@ -51,3 +51,10 @@ def test_contaminated_documents_go_and_the_rest_keep_their_columns(spark):
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
     assert rows_of(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])), "n_hit") == {(0,): 1}
+
+
+def test_rows_with_a_null_or_shared_id_are_dropped_by_their_own_text(spark):
+    docs = documents(spark, [(None, "so red fox ran"), (None, "clean"), (1, "Red fox"), (1, "also clean"), (2, None)])
+    kept = drop_contaminated(docs, benchmark(spark, [(7, "red fox")]))
+    assert kept.columns == docs.columns
+    assert rows_of(kept, "doc_id", "text") == {(None, "clean"): 1, (1, "also clean"): 1, (2, None): 1}

@@ -59,6 +59,12 @@ def test_odd_rows_and_independence_of_partitioning(spark):
     assert rows_of(importance_resample(documents(spark, rows).repartition(5), known)) == rows_of(sample)
 
 
+def test_rows_with_a_null_or_shared_id_are_kept_by_their_own_text(spark):
+    docs = documents(spark, [(None, "a b"), (None, " "), (1, "a b"), (1, None)])
+    kept = keep_resampled(docs, examples(spark, [(1, True)]))
+    assert rows_of(kept, "doc_id", "text") == {(None, "a b"): 1, (1, "a b"): 1}
+
+
 def test_empty_tables(spark):
     assert importance_resample(documents(spark, []), examples(spark, [(1, True)])).count() == 0
     assert values_of(importance_resample(documents(spark, [(1, "a")]), examples(spark, [])), "kept") == [True]

@@ -60,9 +60,9 @@ def test_null_and_repeated_ids(spark):
 
 def test_one_document_of_each_class_stays_with_all_columns(spark):
     text = prose(random.Random(2), 100)
-    docs = documents(spark, [(3, text), (1, text + " more"), (2, "other"), (4, None), (5, None)])
+    docs = documents(spark, [*[(3, text), (1, text + " more")] * 2, (2, "other"), (2, "else"), (4, None), (5, None)])
     kept = drop_near_duplicates(docs)
-    assert (kept.columns, values_of(kept, "doc_id")) == (docs.columns, [1, 2, 4, 5])
+    assert (kept.columns, values_of(kept, "doc_id")) == (docs.columns, [1, 2, 2, 4, 5])
 
 
 def test_empty_table(spark):

@@ -130,7 +130,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small_dir, tokenizer_dir
     ("stage", "remaining"),
     [
         (stages.filter_quality, [None, -3, -3, -4]),
-        (stages.keep_one_of_each_group, [-1, -2, None, -3, -3, -4]),
+        (stages.keep_one_of_each_group, [-1, -2, None, -3, -4]),
         (stages.cut_repeated_passages, [-1, -2, None, -3, -3, -4]),
         (stages.drop_benchmark_leaks, [-1, -2, None, -3, -3, -4]),
         (stages.pack_sequences, [-1, -2, None, -3, -3, *[-4] * 98]),
