@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rollbook.operators.keys import estimated_bytes
 from rollbook.schema import METRICS, QUALITY_RESULTS, USERS, USERS_TRANSFORMED, TableSpec
-from rollbook.scratch import scratch_path
+from rollbook.scratch import materialize, scratch_path
 from rollbook.sources import files
 from rollbook.sources.parquet_table import FolderStore
 
@@ -36,12 +37,29 @@ SCHEMAS: dict[str, StructType | str] = {
     "data_quality_results": QUALITY_RESULTS.schema,
 }
 
+# Parquet's usual row group, which no two tasks can share, and the least part of one that is worth a task.
+_ROW_GROUP_BYTES = 128 << 20
+_PART_BYTES = 512 << 10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The extract ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """The same rows, for work that costs far more than reading them.
+
+    A table in one small file would leave all cores but one idle, so it is written again in several parts.
+    Any other table is read where it lies.
+    """
+    size = estimated_bytes(table)
+    parts = min(table.sparkSession.sparkContext.defaultParallelism, size // _PART_BYTES)
+    if parts < 2 or size > _ROW_GROUP_BYTES or len(table.inputFiles()) != 1:
+        return table
+    return materialize(table.repartition(parts), "spread")
+
+
 def write_dataset(spark: SparkSession, tables: Mapping[str, DataFrame], data_dir: str) -> None:
     """Write tables by name as a new dataset, which appears with all of them or not at all."""
     with files.published_folder(spark, data_dir) as draft:
