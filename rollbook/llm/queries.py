@@ -14,6 +14,7 @@ from rollbook.llm.packing import cut_pieces, pack_pieces
 from rollbook.llm.site_templates import extract_main_text
 from rollbook.llm.suffix_dedup import bytes_outside, find_repeated_spans
 from rollbook.llm.token_counts import count_tokens
+from rollbook.sources.dataset import spread
 
 COUNTING_VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
@@ -27,6 +28,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of ``documents``, in enough parts to keep the cores busy."""
+    return spread(read_corpus_table(spark, data_dir, "documents"))
+
+
 def quality_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document in ``labels``, whether it is ``wanted``: of good quality and not toxic."""
     wanted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
@@ -40,18 +46,18 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: whether resampling towards the good, non-toxic labelled documents keeps it."""
-    return importance_resample(read_corpus_table(spark, data_dir, "documents"), quality_examples(spark, data_dir))
+    return importance_resample(read_documents(spark, data_dir), quality_examples(spark, data_dir))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: its bytes, its tokens, and whether they are over ``TOKEN_LIMIT``."""
-    counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), COUNTING_VOCABULARY)
+    counted = count_tokens(read_documents(spark, data_dir), COUNTING_VOCABULARY)
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each piece of each document: a checksum of its ids and its place in a sequence of ``SEQUENCE_TOKENS``."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     pieces = cut_pieces(documents, PACKING_VOCABULARY, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
@@ -64,7 +70,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: how many of its words lie in ten-word windows of benchmark items, and of which items."""
-    found = find_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    found = find_contamination(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -105,12 +111,12 @@ FROM split LEFT JOIN hits USING (id) WHERE NOT is_item
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: its four-word shingles and its class under a Jaccard similarity of 0.85."""
-    return JaccardJoin(read_corpus_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85).classes()
+    return JaccardJoin(read_documents(spark, data_dir), shingle_words=4, threshold=0.85).classes()
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: the bytes and spans that repeated 200-byte strings cover, and a digest of the rest."""
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     marked = find_repeated_spans(documents, min_bytes=200)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return marked.select(

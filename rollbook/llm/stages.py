@@ -22,6 +22,7 @@ from rollbook.llm.queries import (
     SEQUENCE_TOKENS,
     quality_examples,
     read_corpus_table,
+    read_documents,
 )
 from rollbook.llm.suffix_dedup import remove_repeated_spans
 from rollbook.scratch import materialize
@@ -60,7 +61,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
     """Apply named stages to the dataset's ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     for name, stage in stages:
         docs = materialize(stage(spark, docs, data_dir), name)
     return docs
