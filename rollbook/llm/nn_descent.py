@@ -9,8 +9,9 @@ Lists are rows of ``source``, ``target`` and ``cosine``. Vectors that lie close
 and compared in *tiles*, so a candidate's vector is sent once per tile instead of once per pair.
 
 A list that fills with links is doubled, up to a bound. A vector whose list is full even then lies in a
-*crowd*. Its list keeps its weakest links, as those are the ones that lead to other crowds, and its links
-are counted exactly, block against block, without ever being written out as pairs.
+*crowd*. Its list keeps its weakest links, as those are the ones that lead the search to other crowds. All
+links between crowded vectors are then found exactly, block against block, whatever the lists have kept.
+They are counted and join components without ever being written out as pairs.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ _TREE_DEPTH = 48
 # The first lists come from as many trees as so many iterations plant.
 _SEEDING_ITERATIONS = 3
 _CROWD_BLOCK = 1024
+# In radians, well above the rounding error of an arc cosine, so that rounding never rules out a pair of blocks.
+_ANGLE_SLACK = 1e-5
 # Beside its nearest neighbour, each vector looks at the lists of so many sampled ones in an iteration.
 _SAMPLED_NEIGHBOURS = 2
 # The graph has settled when an iteration adds less than this share to its links and to its linked vectors.
@@ -47,6 +50,7 @@ _SETTLED = 0.001
 
 _CONTENT = ["space", "digest", "check"]
 _EDGES = "source bigint, target bigint, cosine double"
+_BALLS = "space bigint, block bigint, vector array<double>, radius double"
 
 log = logging.getLogger(__name__)
 
@@ -87,10 +91,15 @@ class NeighbourGraph:
         listed = edges.groupBy(F.col("source").alias("node"), "crowded").agg(F.sum("b_copies").alias("listed"))
         linked = self.nodes.join(listed, "node", "left").where(F.col("listed").isNotNull() | (F.col("copies") > 1))
         linked = to_component(linked.withColumn("component", F.col("id")), "component", connected_components(edges))
-        linked = materialize(linked, "linked")
-
-        from_outside = edges.where(~F.col("crowded")).select("target", "a_copies")
-        counted = _links_within_crowds(linked.where("crowded"), self.rule.threshold).union(from_outside)
+        linked, measured = materialize_measured(linked, "linked", crowded=F.count_if("crowded"))
+
+        counted = edges.where(~F.col("crowded")).select("target", "a_copies").toDF("node", "links")
+        if measured["crowded"]:
+            exact = _links_among_crowds(linked.where("crowded"), self.rule.threshold)
+            exact, measured = materialize_measured(exact, "crowds", bridges=F.count_if(F.col("a") != F.col("b")))
+            counted = counted.union(exact.select("node", "links"))
+            if measured["bridges"]:
+                linked = to_component(linked, "component", connected_components(exact))
         counted = counted.groupBy("node").agg(F.sum("links").alias("counted"))
         others = F.when(F.col("crowded"), F.col("counted")).otherwise(F.zeroifnull("listed"))
         found = linked.join(counted, "node", "left").withColumn("n_links", F.col("copies") - 1 + others)
@@ -130,7 +139,7 @@ def nn_descent(
     """Link the vectors whose cosine, in double precision, is ``threshold`` or more.
 
     A list holds ``neighbours`` entries. One that is saturated with links is doubled, up to ``max_neighbours``;
-    beyond that its vector's links are counted exactly within its component. Each iteration plants ``trees`` trees.
+    the links among all vectors beyond that are found exactly. Each iteration plants ``trees`` trees.
     A sample of ``audited`` vectors is compared with all others by brute force. Iterations go on until the graph
     has settled and the sample's recall is ``min_recall``; after ``max_iterations`` they end with a warning.
 
@@ -289,28 +298,67 @@ def _best_lists(candidates: DataFrame, rule: _ListRule) -> DataFrame:
     return ranked.where(F.col("rank") <= capacity).withColumn("crowded", F.col("links") >= rule.longest).drop("links")
 
 
-def _links_within_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
-    """Partial counts of each ``node``'s ``links`` to the rows of the other crowded vectors of its component."""
+def _links_among_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
+    """Partial counts of each ``node``'s ``links`` to the rows of all other crowded vectors of its space.
+
+    A block is cut from one ``component`` of the lists, so it is tight and already connected. One edge between
+    the components ``a`` and ``b`` therefore spans all the links between two blocks.
+    """
 
     def count(key: tuple, cell: pa.Table) -> pa.Table:
         (cell,) = cell.combine_chunks().to_batches()
-        units, blocks = _unit_vectors(cell), cell["block"].to_numpy()
-        across = ~np.eye(len(cell), dtype=bool) if key[1] == key[2] else blocks[:, None] != blocks
+        units, blocks, components = _unit_vectors(cell), cell["block"].to_numpy(), cell["component"].to_numpy()
+        across = ~np.eye(len(cell), dtype=bool) if key[0] == key[1] else blocks[:, None] != blocks
         links = ((units @ units.T >= threshold) & across) @ cell["copies"].to_numpy()
-        return pa.table({"node": cell["node"], "links": links})
-
-    sizes = crowded.groupBy("component").count()
-    blocks = F.ceil(F.col("count") / _CROWD_BLOCK)
-    dealt = lookup(crowded, sizes, ["component"], "inner", counts=sizes).select(
-        F.xxhash64("space", "component").alias("crowd"),
-        "node",
-        "copies",
-        "vector",
-        F.pmod(F.xxhash64("node"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("facing"),
+        ends = {"a": components, "b": np.full(len(cell), components.min())}
+        return pa.table({"node": cell["node"], "links": links, **ends}).filter(links > 0)
+
+    order = ["space", "component", "node"]
+    placed = crowded.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = placed.withColumn("stretch", F.floor(F.monotonically_increasing_id() / _CROWD_BLOCK))
+    block = F.xxhash64("space", "component", "stretch").alias("block")
+    members = materialize(placed.select(*order, "copies", "vector", block), "blocks")
+    either_block = F.explode(F.array_distinct(F.array("low", "high")))
+    sides = _blocks_in_reach(members, threshold).withColumn("block", either_block)
+    cells = members.join(sides, "block").groupBy("low", "high")
+    return cells.applyInArrow(count, "node bigint, links bigint, a bigint, b bigint")
+
+
+def _blocks_in_reach(members: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of blocks of one space, ``low`` <= ``high``, between which there can be a link.
+
+    Angles obey the triangle inequality, so there is none if the centres lie further apart than both radii
+    and the angle of the threshold together. Centres are compared in *shelves*, each against each.
+    """
+
+    def enclose(block: pa.Table) -> pa.Table:
+        (block,) = block.combine_chunks().to_batches()
+        units = _unit_vectors(block)
+        total = units.sum(axis=0)
+        centre = total / length if (length := np.linalg.norm(total)) > 1 else units[0]
+        radius = np.arccos(np.clip((units @ centre).min(), -1, 1))
+        names = {name: block[name][:1] for name in ("space", "block")}
+        return pa.table({**names, "vector": [centre], "radius": [radius]})
+
+    def in_reach(key: tuple, cell: pa.Table) -> pa.Table:
+        (cell,) = cell.combine_chunks().to_batches()
+        blocks, shelves, radii = (cell[name].to_numpy() for name in ("block", "shelf", "radius"))
+        centres = _unit_vectors(cell)
+        gaps = np.arccos(np.clip(centres @ centres.T, -1, 1)) - radii[:, None] - radii
+        due = (blocks[:, None] <= blocks) & ((shelves[:, None] != shelves) | (key[1] == key[2]))
+        low, high = np.nonzero(due & (gaps <= np.arccos(threshold) + _ANGLE_SLACK))
+        return pa.table({"low": blocks[low], "high": blocks[high]})
+
+    balls = materialize(members.groupBy("block").applyInArrow(enclose, _BALLS), "balls")
+    sizes = balls.groupBy("space").count()
+    shelves = F.ceil(F.col("count") / _CROWD_BLOCK)
+    dealt = lookup(balls, sizes, ["space"], "inner", counts=sizes).select(
+        *balls.columns,
+        F.pmod("block", shelves).alias("shelf"),
+        F.explode(F.sequence(F.lit(0), shelves - 1)).alias("facing"),
     )
-    cells = dealt.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-    return cells.groupBy("crowd", "low", "high").applyInArrow(count, "node bigint, links bigint")
+    cells = dealt.withColumns({"first": F.least("shelf", "facing"), "second": F.greatest("shelf", "facing")})
+    return cells.groupBy("space", "first", "second").applyInArrow(in_reach, "low bigint, high bigint")
 
 
 def _due_link_counts(nodes: DataFrame, rule: _ListRule, audited: int) -> DataFrame:

@@ -22,6 +22,14 @@ def expected_classes(rows, threshold):
     return Counter((key, degrees[key], smallest[key], key == smallest[key]) for key, _, _ in rows)
 
 
+def tight_variants():
+    """Four variants of 40 vectors, from two independent edits. A vector's weakest links all go to the opposite one."""
+    centres = np.zeros((4, 24))
+    centres[:, :3] = [[1, 0, 0], [1, 0.15, 0], [1, 0, 0.15], [1, 0.15, 0.15]]
+    points = np.repeat(centres, 40, axis=0) + 0.001 * np.random.default_rng(4).standard_normal((160, 24))
+    return [(key, vector, 0) for key, vector in enumerate(points.tolist())]
+
+
 def test_links_are_those_of_brute_force(spark, either_plan):
     """Pairs near the threshold, a chain, a crowd larger than any leaf or list, and exact copies."""
     rng = np.random.default_rng(1)
@@ -49,6 +57,26 @@ def test_two_tight_crowds_that_barely_touch_are_one_component_without_all_their_
     assert graph.edges.count() <= 32 * 600
 
 
+def test_variants_that_fill_each_others_lists_are_one_component(spark):
+    rows = tight_variants()
+    found = nn_descent(vectors(spark, rows), 0.93).classes()
+    assert rows_of(found, "n_links", "component_id") == {(159, 0): 160}
+    assert rows_of(found) == expected_classes(rows, 0.93)
+
+
+def test_a_strong_link_that_both_lists_drop_joins_its_crowds(spark, monkeypatch, as_if_large):
+    """Two crowds with one link between them, a crowd out of reach, exact copies, and a crowd of another label."""
+    monkeypatch.setattr("rollbook.llm.nn_descent._CROWD_BLOCK", 7)
+    angles = np.radians([*[0] * 40, 20, 25, *[45] * 40, *[120] * 40])
+    points = 0.001 * np.random.default_rng(5).standard_normal((len(angles), 24))
+    points[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    rows = [(key, vector, 0) for key, vector in enumerate([*points.tolist(), *points[39:42].tolist()])]
+    rows += [(200 + key, vector, 1) for key, vector, _ in rows[:40]]
+    found = nn_descent(vectors(spark, rows), 0.93, label_col="label").classes()
+    assert rows_of(found, "component_id") == {(0,): 85, (82,): 40, (200,): 40}
+    assert rows_of(found) == expected_classes(rows, 0.93)
+
+
 def test_the_audit_reports_a_search_that_was_stopped_early(spark, caplog):
     crowd = np.random.default_rng(2).standard_normal((4000, 32)).tolist()
     graph = nn_descent(
