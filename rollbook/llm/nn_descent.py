@@ -65,12 +65,15 @@ class _ListRule(NamedTuple):
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """The result of :func:`nn_descent`. ``recall`` is the mean share of its due links that an audited list has."""
+    """The result of :func:`nn_descent`.
+
+    ``recall`` is the mean share of an audited vector's true links that :meth:`classes` counts and has in its component.
+    """
 
     rows: DataFrame
     nodes: DataFrame
     edges: DataFrame
-    rule: _ListRule
+    found: DataFrame
     id_col: str
     recall: float
 
@@ -80,30 +83,15 @@ class NeighbourGraph:
         Of the links between two vectors that both lie in a crowd, these are only the ones that their lists keep.
         """
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        return self._named_edges().groupBy(*ends).agg(F.max("cosine").alias("cosine"))
+        return _named_edges(self.edges, self.nodes).groupBy(*ends).agg(F.max("cosine").alias("cosine"))
 
     def classes(self) -> DataFrame:
         """One row per input row: its id, ``n_links`` to other rows, ``component_id`` and whether it is ``kept``.
 
         The component is the smallest id reachable by links, and that row is the one to keep.
         """
-        edges = materialize(self._named_edges().drop("cosine"), "links")
-        listed = edges.groupBy(F.col("source").alias("node"), "crowded").agg(F.sum("b_copies").alias("listed"))
-        linked = self.nodes.join(listed, "node", "left").where(F.col("listed").isNotNull() | (F.col("copies") > 1))
-        linked = to_component(linked.withColumn("component", F.col("id")), "component", connected_components(edges))
-        linked, measured = materialize_measured(linked, "linked", crowded=F.count_if("crowded"))
-
-        counted = edges.where(~F.col("crowded")).select("target", "a_copies").toDF("node", "links")
-        if measured["crowded"]:
-            exact = _links_among_crowds(linked.where("crowded"), self.rule.threshold)
-            exact, measured = materialize_measured(exact, "crowds", bridges=F.count_if(F.col("a") != F.col("b")))
-            counted = counted.union(exact.select("node", "links"))
-            if measured["bridges"]:
-                linked = to_component(linked, "component", connected_components(exact))
-        counted = counted.groupBy("node").agg(F.sum("links").alias("counted"))
-        others = F.when(F.col("crowded"), F.col("counted")).otherwise(F.zeroifnull("listed"))
-        found = linked.join(counted, "node", "left").withColumn("n_links", F.col("copies") - 1 + others)
-        found = materialize(found.select(*_content(), "component", "n_links", F.col("copies").alias("count")), "found")
+        found = self.found.select(*_content(), "component", "n_links", F.col("copies").alias("count"))
+        found = materialize(found, "classes")
         component = F.coalesce("component", "id")
         return lookup(self.rows, found.drop("count"), _CONTENT, counts=found).select(
             F.col("id").alias(self.id_col),
@@ -112,11 +100,6 @@ class NeighbourGraph:
             component.eqNullSafe(F.col("id")).alias("kept"),
         )
 
-    def _named_edges(self) -> DataFrame:
-        names = self.nodes.select("node", "id", "copies")
-        half_named = lookup(self.edges, names.toDF("target", "b", "b_copies"), ["target"], "inner")
-        return half_named.join(names.toDF("source", "a", "a_copies"), "source")
-
 
 class _Vectors(NamedTuple):
     nodes: np.ndarray
@@ -154,7 +137,9 @@ def nn_descent(
     rule = _ListRule(threshold, neighbours, max_neighbours)
     rows = _comparable(vectors, id_col, vector_col, label_col)
     nodes = _numbered(rows.where(F.col("space").isNotNull()))
-    truth = materialize(_due_link_counts(nodes, rule, audited), "audit")
+    whole = nodes.withColumn("component", F.lit(0))
+    sample = whole.orderBy(F.xxhash64("id", F.lit("audit"))).limit(audited)
+    truth = materialize(_true_link_counts(sample, whole, threshold).toDF("node", "expected"), "audit")
 
     def refined(candidates: DataFrame) -> tuple[DataFrame, dict]:
         is_link = F.col("cosine") >= threshold
@@ -173,11 +158,13 @@ def nn_descent(
         before, (lists, sizes) = sizes, refined(candidates)
         edges = lists.where(F.col("cosine") >= threshold)
         settled = all(sizes[name] <= (1 + _SETTLED) * before[name] for name in sizes)
-        if (settled or iteration == max_iterations) and (recall := _recall(edges, truth)) >= min_recall:
-            break
+        if settled or iteration == max_iterations:
+            found = _linked_nodes(edges, nodes, threshold)
+            if (recall := _recall(found, truth, threshold)) >= min_recall:
+                break
     else:
         log.warning("NN-descent ended after %d iterations with an audited recall of %.3f", max_iterations, recall)
-    return NeighbourGraph(rows.select("id", *_content()), nodes, edges, rule, id_col, recall)
+    return NeighbourGraph(rows.select("id", *_content()), nodes, edges, found, id_col, recall)
 
 
 def _comparable(vectors: DataFrame, id_col: str, vector_col: str, label_col: str | None) -> DataFrame:
@@ -298,6 +285,33 @@ def _best_lists(candidates: DataFrame, rule: _ListRule) -> DataFrame:
     return ranked.where(F.col("rank") <= capacity).withColumn("crowded", F.col("links") >= rule.longest).drop("links")
 
 
+def _named_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    names = nodes.select("node", "id", "copies")
+    half_named = lookup(edges, names.toDF("target", "b", "b_copies"), ["target"], "inner")
+    return half_named.join(names.toDF("source", "a", "a_copies"), "source")
+
+
+def _linked_nodes(edges: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The nodes that have links or copies, each with its final ``component`` and ``n_links``."""
+    edges = materialize(_named_edges(edges, nodes).drop("cosine"), "links")
+    listed = edges.groupBy(F.col("source").alias("node"), "crowded").agg(F.sum("b_copies").alias("listed"))
+    linked = nodes.join(listed, "node", "left").where(F.col("listed").isNotNull() | (F.col("copies") > 1))
+    linked = to_component(linked.withColumn("component", F.col("id")), "component", connected_components(edges))
+    linked, measured = materialize_measured(linked, "linked", crowded=F.count_if("crowded"))
+
+    counted = edges.where(~F.col("crowded")).select("target", "a_copies").toDF("node", "links")
+    if measured["crowded"]:
+        exact = _links_among_crowds(linked.where("crowded"), threshold)
+        exact, measured = materialize_measured(exact, "crowds", bridges=F.count_if(F.col("a") != F.col("b")))
+        counted = counted.union(exact.select("node", "links"))
+        if measured["bridges"]:
+            linked = to_component(linked, "component", connected_components(exact))
+    counted = counted.groupBy("node").agg(F.sum("links").alias("counted"))
+    others = F.when(F.col("crowded"), F.col("counted")).otherwise(F.zeroifnull("listed"))
+    found = linked.join(counted, "node", "left").withColumn("n_links", F.col("copies") - 1 + others)
+    return materialize(found.select(*nodes.columns, "component", "n_links"), "found")
+
+
 def _links_among_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
     """Partial counts of each ``node``'s ``links`` to the rows of all other crowded vectors of its space.
 
@@ -361,34 +375,43 @@ def _blocks_in_reach(members: DataFrame, threshold: float) -> DataFrame:
     return cells.groupBy("space", "first", "second").applyInArrow(in_reach, "low bigint, high bigint")
 
 
-def _due_link_counts(nodes: DataFrame, rule: _ListRule, audited: int) -> DataFrame:
-    """For each vector of the audit's sample that has links, how many are ``expected`` in its list by brute force."""
-    sample = nodes.orderBy(F.xxhash64("id", F.lit("audit"))).limit(audited).select("space", "node", "vector").toArrow()
-    by_space = {}
+def _true_link_counts(sample: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """By brute force, each sampled ``node``'s ``links`` to the rows of the other nodes of its ``component``, if any."""
+    sample, by_space = sample.select("space", "node", "component", "vector").toArrow(), {}
     for space in sample["space"].unique().to_pylist():
         (part,) = sample.filter(sample["space"].to_numpy() == space).combine_chunks().to_batches()
-        by_space[space] = np.array(part["node"]), _unit_vectors(part)
+        by_space[space] = np.array(part["node"]), np.array(part["component"]), _unit_vectors(part)
     queries = nodes.sparkSession.sparkContext.broadcast(by_space)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.sort_by("space")
             spaces = batch["space"].to_numpy()
             for start, end in pairwise(np.union1d(run_bounds(spaces), np.arange(0, len(batch), _CANDIDATES_AT_A_TIME))):
                 if spaces[start] in queries.value:
-                    (sources, units), part = queries.value[spaces[start]], batch.slice(start, end - start)
+                    (sources, components, units), part = queries.value[spaces[start]], batch.slice(start, end - start)
                     is_other = sources[:, None] != np.array(part["node"])
-                    links = (units @ _unit_vectors(part).T >= rule.threshold) & is_other
-                    yield pa.record_batch({"source": sources, "links": links.sum(axis=1)})
+                    together = components[:, None] == np.array(part["component"])
+                    links = (units @ _unit_vectors(part).T >= threshold) & is_other & together
+                    yield pa.record_batch({"node": sources, "links": links @ np.array(part["copies"])})
 
-    counts = nodes.mapInArrow(count, "source bigint, links bigint").where(F.col("links") > 0)
-    return counts.groupBy("source").agg(F.least(F.sum("links"), F.lit(rule.longest)).alias("expected"))
+    counts = nodes.mapInArrow(count, "node bigint, links bigint").where(F.col("links") > 0)
+    return counts.groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def _recall(edges: DataFrame, truth: DataFrame) -> float:
-    """The mean share of an audited vector's links that were found, or 1. The sample bounds the size of ``truth``."""
-    found = edges.join(F.broadcast(truth), "source").agg(F.sum(1 / F.col("expected"))).first()[0] or 0.0
+def _recall(found: DataFrame, truth: DataFrame, threshold: float) -> float:
+    """The mean share of an audited vector's ``expected`` links that the result has, or 1.
+
+    A vector is credited with the links counted for it, but with no more than it has true neighbours in its
+    own component. The sample bounds the size of ``truth``.
+    """
     linked = truth.count()
-    return round(found / linked, 9) if linked else 1.0
+    if not linked:
+        return 1.0
+    audited = found.join(F.broadcast(truth), "node")
+    in_component = _true_link_counts(audited, found, threshold)
+    share = F.least(F.zeroifnull(F.col("n_links") - F.col("copies") + 1), "links") / F.col("expected")
+    return round((audited.join(F.broadcast(in_component), "node").agg(F.sum(share)).first()[0] or 0.0) / linked, 9)
 
 
 def _unit_vectors(batch: pa.RecordBatch) -> np.ndarray:

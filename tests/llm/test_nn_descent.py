@@ -3,8 +3,10 @@
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from rollbook.llm.nn_descent import nn_descent
+from rollbook.llm.nn_descent import _best_lists, nn_descent
 from tests.helpers import rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import table
@@ -85,6 +87,23 @@ def test_the_audit_reports_a_search_that_was_stopped_early(spark, caplog):
     assert 0 < graph.recall < 1 and "audited recall" in caplog.text
 
 
+def test_the_audit_sees_links_lost_beyond_the_length_of_a_list(spark, monkeypatch, caplog):
+    def never_crowded(candidates, rule):
+        return _best_lists(candidates, rule).withColumn("crowded", F.lit(False))
+
+    monkeypatch.setattr("rollbook.llm.nn_descent._best_lists", never_crowded)
+    graph = nn_descent(vectors(spark, tight_variants()), 0.93, max_iterations=1)
+    assert graph.recall == pytest.approx(32 / 159) and "audited recall" in caplog.text
+
+
+def test_the_audit_sees_neighbours_left_in_another_component(spark, monkeypatch):
+    monkeypatch.setattr(
+        "rollbook.llm.nn_descent.connected_components", lambda _: table(spark, [(1, 0)], "node long, component long")
+    )
+    rows = [(key, [1.0, key / 100], 0) for key in range(3)]
+    assert nn_descent(vectors(spark, rows), 0.93, max_iterations=1).recall == pytest.approx(1 / 3)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(key, vector, 1) for key, vector in enumerate(odd * 2)]
