@@ -12,7 +12,7 @@ from rollbook.operators.admission import insert_if_absent, insert_one_by_one, la
 from rollbook.operators.components import connected_components
 from rollbook.operators.email_waves import plan_email_changes
 from rollbook.operators.keys import candidate_rows, lookup
-from rollbook.operators.matching import first_come_matching
+from rollbook.operators.matching import _walk, first_come_matching
 from rollbook.operators.ordering import OrderedGroups, assign_ids, following, latest, previous, running_sum
 from rollbook.sources.dataset import SCHEMAS
 from rollbook.sources.literal import seed_rows
@@ -120,6 +120,25 @@ def test_first_come_matching_of_long_chains(spark):
     assert rows_of(served, "n", "u", "e") == Counter(by_hand.insert_one_by_one(people, []))
 
 
+def test_a_large_tangle_with_a_hot_key_is_never_walked_whole(spark, monkeypatch):
+    """A chain holds up a hot key, whose claims are most of the tangle. A short chain lies apart."""
+    keys = [(f"u{(n + 1) // 2}", f"e{n // 2}") for n in range(200)]
+    keys += [("u100", f"f{n}") for n in range(980)] + [(f"v{(n + 1) // 2}", f"g{n // 2}") for n in range(20)]
+    walked = []
+
+    def recording(tangles, *columns):
+        walked.extend(rows_of(tangles, "group_id").values())
+        return _walk(tangles, *columns)
+
+    monkeypatch.setattr("rollbook.operators.matching._walk", recording)
+    monkeypatch.setattr("rollbook.operators.matching._MIN_SHARE", 1, raising=False)
+    people = [{"row_id": n, "first_name": u, "last_name": None, "email": e} for n, (u, e) in enumerate(keys)]
+    claims = seed_rows(spark, [(n, *pair) for n, pair in enumerate(keys)], "n bigint, u string, e string")
+    served = first_come_matching(claims, "u", "e", "n")
+    assert rows_of(served, "n", "u", "e") == Counter(by_hand.insert_one_by_one(people, []))
+    assert max(walked) < len(keys) / 7 and sum(walked) < len(keys) / 3
+
+
 def test_email_waves_of_long_chains_rings_and_shared_addresses(spark):
     holds = {user: f"a{user}" for user in range(400)}
     wants = {user: f"a{user + 1}" for user in [*range(150), *range(200, 240), *range(300, 320), *range(350, 390)]}
