@@ -96,3 +96,16 @@ def stopping(store, name, when):
 def plan_of(frame):
     """The physical plan as ``explain("formatted")`` prints it."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def shuffled_bytes(spark):
+    """How many bytes the local session's tasks have written to shuffles so far."""
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter("shuffleBytesWritten").getCount()
+
+
+def shuffle_size(frame):
+    """How many bytes it takes to shuffle ``frame`` once."""
+    before = shuffled_bytes(frame.sparkSession)
+    frame.repartition(8).write.format("noop").mode("append").save()
+    return shuffled_bytes(frame.sparkSession) - before
