@@ -128,7 +128,7 @@ class DailyLoad:
             return inserted
         has_begun = self.store(QUARANTINE).rows_written(self.label) is not None
         inputs = self._unchanged_inputs() if has_begun else self._list_inputs()
-        batch = with_username(read_people(self.spark, inputs, self.csv_options))
+        batch = read_people(self.spark, inputs, self.csv_options, with_username)
         return load_users(self.store, batch, F.col(PLACE), self.label, self.run_ts, self.target)
 
     def validate(self) -> None:

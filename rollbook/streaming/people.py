@@ -75,7 +75,7 @@ def load_new_files(
         inputs = [entry for entry in files.list_input(spark, input_dir) if entry.path in arrived]
         users, closed = store(USERS), store(CLOSED_USERNAMES)
         if inputs and users.rows_written(label) is None:
-            batch = audit_timestamps(with_username(read_people(spark, inputs, csv_options)), F.col("arrived_at"))
+            batch = audit_timestamps(read_people(spark, inputs, csv_options, with_username), F.col("arrived_at"))
             earlier = closed.read().where(
                 F.col("batch").startswith(label.rpartition("/")[0]) & (F.col("batch") != label)
             )
