@@ -70,11 +70,11 @@ def lookup(
     salts = _salts_of_hot_keys(sampled(rows) if counts is None else counts, key_hash)
     if not salts:
         return rows.join(per_key, list(keys), how)
-    hot = F.broadcast(seed_rows(rows.sparkSession, salts.items(), "_hash bigint, _salts int"))
+    hot = F.broadcast(seed_rows(rows.sparkSession, salts.items(), "_hot_hash bigint, _salts int"))
     salt_count = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, key_hash == F.col("_hash"), "left").withColumn(_SALT, salt).drop(*hot.columns)
+        return side.join(hot, key_hash == F.col("_hot_hash"), "left").withColumn(_SALT, salt).drop(*hot.columns)
 
     spread = salted(rows, F.pmod(F.hash(*rows.columns), salt_count))
     repeated = salted(per_key, F.explode(F.sequence(F.lit(0), salt_count - 1)))
